@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracewise.operators import audit, cohort, reconcile as rec, writeback
+from tracewise.operators import audit, cohort, quality, reconcile as rec, writeback
 from tracewise.session import work_dir
 from tracewise.sources import responses, schemas, snapshots as snap
 from tracewise.sources.tables import TableSet, read_written, registry_scan as scan_registry
@@ -293,3 +293,52 @@ def deaths_entered_since_snapshot(spark: SparkSession, base_dir: str) -> DataFra
     run_date = t["audit_snapshots"].select(F.max("run_date")).scalar()
     return writeback.deaths_entered_since_snapshot(_latest_snapshot(t), run_date,
                                                    t["patient_demographics"])
+
+
+# ---- quality checks and summaries ----------------------------------------
+
+def cohort_identifier_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.cohort_identifier_gaps(cohort_extract(spark, base_dir))
+
+
+def cohort_duplicate_patients(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.cohort_duplicate_patients(cohort_extract(spark, base_dir))
+
+
+def shared_nhs_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.shared_nhs_numbers(_t(spark, base_dir)["patient_numbers"])
+
+
+def conflicting_manual_demographics(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.conflicting_manual_demographics(_t(spark, base_dir)["patient_demographics"])
+
+
+def cross_source_dob_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.cross_source_dob_mismatch(_t(spark, base_dir)["patient_demographics"])
+
+
+def registry_integrity_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.registry_integrity_check(_t(spark, base_dir).registry())
+
+
+def cohort_by_postcode_area(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.cohort_by_postcode_area(cohort_extract(spark, base_dir))
+
+
+def national_number_format_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.national_number_format_check(_t(spark, base_dir)["patient_numbers"])
+
+
+def findings_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.findings_summary(all_findings(spark, base_dir))
+
+
+def hospital_finding_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    traced = _traced(_t(spark, base_dir))
+    return quality.hospital_finding_rates(traced, rec.findings_in_context(traced))
+
+
+def response_file_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return quality.response_file_stats(t["trace_response_lines"], _records(t),
+                                       _latest_snapshot(t))
