@@ -62,7 +62,7 @@ def request_projection(snapshot: DataFrame) -> DataFrame:
 
 
 def number_rows(df: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
-    """Add ``position``, 1 to N, following ``order`` over the whole DataFrame.
+    """Add ``position``, 1 to N, following ``order`` (NULLs last) over the whole DataFrame.
 
     Rows are range-partitioned and sorted on ``order``; each task numbers
     its own rows, and a running total of the per-partition counts (one row
@@ -73,7 +73,8 @@ def number_rows(df: DataFrame, order: list[str], partitions: int | None = None)
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    keys = [F.col(c).asc_nulls_last() for c in order]
+    ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     tagged = ordered.withColumn("_row_tag", F.monotonically_increasing_id()).checkpoint()
     part = F.shiftright(F.col("_row_tag"), 33)
     tagged = tagged.withColumn("_part", part).withColumn(
@@ -270,3 +271,11 @@ SELECT patient_id,
        CASE WHEN in_old AND in_new THEN diff END AS changed_columns
 FROM j WHERE NOT (in_old AND in_new) OR len(diff) > 0
 """
+
+BATCH_SUMMARY_SQL = f"""
+WITH req AS ({REQUEST_FIELDS_SQL}),
+n AS (SELECT id, row_number() OVER (ORDER BY id NULLS LAST) AS p FROM req)
+SELECT CAST((p - 1) // 450000 + 1 AS INTEGER) AS batch_no, CAST(40305 AS BIGINT) AS request_number,
+       count(*) AS row_count, arg_min(id, p) AS first_id, arg_max(id, p) AS last_id
+FROM n GROUP BY 1
+"""

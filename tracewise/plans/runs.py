@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracewise.operators import audit, cohort, quality, reconcile as rec, writeback
+from tracewise.plans import jobs
 from tracewise.session import work_dir
 from tracewise.sources import responses, schemas, snapshots as snap
 from tracewise.sources.tables import TableSet, read_written, registry_scan as scan_registry
@@ -342,3 +343,41 @@ def response_file_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return quality.response_file_stats(t["trace_response_lines"], _records(t),
                                        _latest_snapshot(t))
+
+
+# ---- end-to-end jobs -----------------------------------------------------
+
+def trace_request_job(spark: SparkSession, base_dir: str, run_date=None,
+                      request_number: int = DEFAULT_REQUEST_NUMBER,
+                      max_rows: int = audit.MAX_REQUEST_ROWS) -> DataFrame:
+    """Stage one into a store seeded with the existing runs; returns the request.
+
+    By default the run is dated by the run clock, a new run beside the others.
+    """
+    t = _t(spark, base_dir)
+    run_date = run_date or DEFAULT_RUN_TIME.date()
+    store = work_dir(spark, "snapshot-store")
+    snap.import_snapshots(t["audit_snapshots"], store)
+    return jobs.trace_request_job(t.registry(), store, work_dir(spark, "request"), run_date,
+                                  request_number, max_rows)
+
+
+def trace_reconcile_job(spark: SparkSession, base_dir: str,
+                        user_id: int = writeback.TRACE_USER_ID, now=DEFAULT_RUN_TIME,
+                        only_if_null: bool = True) -> DataFrame:
+    """Stage two into a new output folder; returns all findings as written."""
+    t = _t(spark, base_dir)
+    root = work_dir(spark, "reconcile")
+    return jobs.trace_reconcile_job(t["audit_snapshots"], t["trace_response_lines"],
+                                    t["patient_demographics"], root, f"{root}/registry",
+                                    user_id, now, only_if_null)
+
+
+def report_write(spark: SparkSession, base_dir: str, report_format: str = "parquet") -> DataFrame:
+    """Run stage two and count the rows and columns of each report as written."""
+    t = _t(spark, base_dir)
+    root = work_dir(spark, "reconcile")
+    jobs.trace_reconcile_job(t["audit_snapshots"], t["trace_response_lines"],
+                             t["patient_demographics"], root, f"{root}/registry",
+                             now=DEFAULT_RUN_TIME, report_format=report_format)
+    return jobs.report_counts(spark, root, report_format)

@@ -104,3 +104,11 @@ def read_written(spark: SparkSession, path: str, schema: T.StructType,
                               ignoreLeadingWhiteSpace=False,
                               ignoreTrailingWhiteSpace=False).csv(path)
     return reader.format(fmt).load(path)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their own
+# names) stating what the registry scan returns, used to test the plan.
+REGISTRY_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count, "
+    f"count(*) FILTER (WHERE {key} IS NULL) AS null_key_rows FROM {name}"
+    for name, (_, key) in schemas.REGISTRY.items())
