@@ -15,7 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracewise.operators import audit, cohort, quality, reconcile as rec, writeback
+from tracewise.operators import (approximate, audit, clusters, cohort, quality,
+                                 reconcile as rec, writeback)
 from tracewise.plans import jobs
 from tracewise.session import work_dir
 from tracewise.sources import responses, schemas, snapshots as snap
@@ -381,3 +382,25 @@ def report_write(spark: SparkSession, base_dir: str, report_format: str = "parqu
                              t["patient_demographics"], root, f"{root}/registry",
                              now=DEFAULT_RUN_TIME, report_format=report_format)
     return jobs.report_counts(spark, root, report_format)
+
+
+# ---- approximate summaries and identity clusters --------------------------
+
+def approx_patients_per_hospital(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return approximate.approx_patients_per_hospital(t["patient_numbers"], t["care_groups"])
+
+
+def frequent_postcodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approximate.frequent_postcodes(_t(spark, base_dir)["patient_addresses"])
+
+
+def approx_cohort_age_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Age quartiles of the cohort per hospital on the latest snapshot's run date."""
+    t = _t(spark, base_dir)
+    reference_date = t["audit_snapshots"].select(F.max("run_date")).scalar()
+    return approximate.approx_age_quartiles(cohort.cohort_extract(t.registry()), reference_date)
+
+
+def identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return clusters.identity_clusters(_t(spark, base_dir)["patient_numbers"])
