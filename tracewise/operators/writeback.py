@@ -52,7 +52,8 @@ def _timestamp(now) -> F.Column:
 
 def apply_death_dates(demographics: DataFrame, changes: DataFrame,
                       user_id: int = TRACE_USER_ID, now=None,
-                      only_if_null: bool = True, source_type: str = MANUAL) -> DataFrame:
+                      only_if_null: bool = True, source_type: str = MANUAL,
+                      stamp_column: str | None = None) -> DataFrame:
     """The demographics table after applying ``changes``.
 
     A row changes when its source is ``source_type``, its patient is in the
@@ -61,13 +62,16 @@ def apply_death_dates(demographics: DataFrame, changes: DataFrame,
     added; with ``only_if_null`` a second application changes nothing.
     The change set is one row per patient and usually small, so adaptive
     execution broadcasts it at run time; otherwise it is a shuffle join.
+    ``stamp_column`` names a column of ``changes`` holding each change's
+    own edit time, used instead of ``now``.
     """
-    ch = changes.select("patient_id", F.col("date_of_death").alias("_new_dod"))
+    stamps = [F.col(stamp_column).alias("_stamp")] if stamp_column else []
+    ch = changes.select("patient_id", F.col("date_of_death").alias("_new_dod"), *stamps)
     joined = demographics.join(ch, "patient_id", "left")
     hit = (F.col("source_type") == F.lit(source_type)) & F.col("_new_dod").isNotNull()
     if only_if_null:
         hit = hit & F.col("date_of_death").isNull()
-    stamp = _timestamp(now)
+    stamp = F.col("_stamp") if stamp_column else _timestamp(now)
     return joined.select(
         "patient_id", "first_name", "last_name", "date_of_birth",
         F.when(hit, F.col("_new_dod")).otherwise(F.col("date_of_death")).alias("date_of_death"),
