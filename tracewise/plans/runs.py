@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracewise.operators import (approximate, audit, clusters, cohort, quality,
-                                 reconcile as rec, writeback)
+                                 reconcile as rec, triage, writeback)
 from tracewise.plans import jobs
 from tracewise.session import work_dir
 from tracewise.sources import responses, schemas, snapshots as snap
@@ -404,3 +404,30 @@ def approx_cohort_age_quantiles(spark: SparkSession, base_dir: str) -> DataFrame
 
 def identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     return clusters.identity_clusters(_t(spark, base_dir)["patient_numbers"])
+
+
+# ---- triage ---------------------------------------------------------------
+
+def _runs_newest_first(t: TableSet) -> list:
+    return [r[0] for r in t["audit_snapshots"].select("run_date").distinct()
+            .orderBy(F.col("run_date").desc()).limit(2).collect()]
+
+
+def triage_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Findings of the previous snapshot run, labelled by the latest run's registry."""
+    t = _t(spark, base_dir)
+    latest_date, earlier_date = _runs_newest_first(t)
+    earlier = snap.snapshot_read(t["audit_snapshots"], earlier_date)
+    later = snap.snapshot_read(t["audit_snapshots"], latest_date)
+    earlier_findings = triage.discrepancies(
+        rec.findings_in_context(rec.traced_data(_projection(t), earlier)))
+    return triage.past_outcomes(earlier_findings, later)
+
+
+def finding_triage_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest-run findings ranked by how likely the registry is wrong, from a
+    model trained on the previous run's outcomes."""
+    t = _t(spark, base_dir)
+    model = triage.train_triage_model(triage_training_set(spark, base_dir))
+    current = triage.discrepancies(rec.findings_in_context(_traced(t)))
+    return triage.rank_findings(model, current)
