@@ -100,7 +100,7 @@ def test_stage_two_rerun_skips_done_steps_and_equals_clean_run(spark, small_dir)
     # A stopped first attempt: one report written twice over, no ledger entry.
     partial = spark.createDataFrame([(1, "x")], "patient_id bigint, comment string")
     partial.write.parquet(out.report(rec.DOB_DIFF))
-    spark.createDataFrame([("rejects",)], "step string").write.parquet(out.ledger)
+    jobs.record_step(spark, out, "rejects")
     jobs.trace_reconcile_job(
         read_table(spark, small_dir, "audit_snapshots"),
         read_table(spark, small_dir, "trace_response_lines"),

@@ -29,7 +29,9 @@ def csv_fields(line: Column) -> Column:
     Fields are separated by commas outside double quotes; a quoted field
     loses its enclosing quotes and a doubled quote inside it stands for one
     quote.  Empty fields stay empty text, so ``size`` of the result is the
-    record's field count.
+    record's field count.  Lines without a quote, the usual case, are split
+    on the literal comma; only quoted lines go through the regular
+    expression and the per-field unquoting.
     """
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
 
@@ -38,7 +40,8 @@ def csv_fields(line: Column) -> Column:
         inner = f.substr(F.lit(2), F.length(f) - F.lit(2))
         return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
 
-    return F.transform(raw, unquote)
+    return F.when(F.instr(line, '"') > 0, F.transform(raw, unquote)).otherwise(
+        F.split(line, ",", -1))
 
 
 def join_names(first: Column, last: Column) -> Column:

@@ -190,7 +190,7 @@ def response_file_stats(lines: DataFrame, records: DataFrame, snapshot: DataFram
     ``snapshot`` the run's text rows.  Each line is classified once and one
     grouped aggregation counts the classes.
     """
-    lines = lines.select("file_name", "line_no", "line").dropDuplicates(["file_name", "line_no"])
+    lines = lines.select("file_name", "line_no", "line").distinct()
     framed = lines.join(file_bounds(lines), "file_name")
     inner = (F.col("line_no") > F.col("first_line")) & (F.col("line_no") < F.col("last_line"))
     line_stats = framed.groupBy("file_name").agg(

@@ -17,6 +17,7 @@ published at most once.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -87,55 +88,91 @@ def _completed_steps(spark: SparkSession, ledger: str) -> set[str]:
         return set()
 
 
-def _step(spark: SparkSession, outputs: ReconcileOutputs, done: set[str], name: str,
-          action: Callable[[], None]) -> None:
-    """Run ``action`` unless the ledger says it completed, then record it."""
-    if name in done:
-        return
-    action()
-    spark.createDataFrame([(name,)], "step string").write.mode("append").parquet(outputs.ledger)
-    done.add(name)
+def record_step(spark: SparkSession, outputs: ReconcileOutputs, name: str) -> None:
+    """Record in the ledger that step ``name`` has completed."""
+    (spark.createDataFrame([(name,)], "step string")
+     .withColumn("completed_at", F.current_timestamp())
+     .write.mode("overwrite").partitionBy("step")
+     .option("partitionOverwriteMode", "dynamic").parquet(outputs.ledger))
+
+
+def _run_steps(spark: SparkSession, outputs: ReconcileOutputs, done: set[str],
+               steps: dict[str, Callable[[], None]], parallelism: int) -> None:
+    """Run the steps not yet in the ledger, as concurrent Spark jobs.
+
+    Each finished step records itself in its own ledger partition
+    (``step=<name>``), so concurrent steps never write to the same folder.
+    The first failure is raised after the running steps have finished.
+    """
+    pending = {name: action for name, action in steps.items() if name not in done}
+
+    def run(name: str) -> str:
+        pending[name]()
+        record_step(spark, outputs, name)
+        return name
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = [pool.submit(run, name) for name in pending]
+        errors = []
+        for future in futures:
+            try:
+                done.add(future.result())
+            except Exception as exc:
+                errors.append(exc)
+    if errors:
+        raise errors[0]
 
 
 def trace_reconcile_job(snapshots: DataFrame, lines: DataFrame, demographics: DataFrame,
                         out_dir: str, registry_out: str,
                         user_id: int = writeback.TRACE_USER_ID, now=None,
-                        only_if_null: bool = True, report_format: str = "parquet") -> DataFrame:
+                        only_if_null: bool = True, report_format: str = "parquet",
+                        parallelism: int = 4) -> DataFrame:
     """Stage two: reconcile the reply against the latest snapshot run.
 
     ``snapshots`` holds all runs; ``lines`` the reply's text lines; the
     corrected demographics are written to ``registry_out`` after every
     report.  Returns all findings as written.
+
+    The reply is parsed once and shared by the quarantine, unmatched and
+    traced-data steps; the findings are derived once from the written
+    traced data and shared by the findings table and the six reports.
+    Independent steps run as concurrent jobs (``parallelism`` at a time).
     """
     spark = lines.sparkSession
     out = ReconcileOutputs(out_dir)
     done = _completed_steps(spark, out.ledger)
     latest = snap.snapshot_read(snapshots)
-    records = responses.response_records(lines)
-    projection = responses.response_projection(records)
 
-    _step(spark, out, done, "rejects",
-          lambda: write_table(responses.response_rejects(records), out.path("rejects")))
-    _step(spark, out, done, "unmatched",
-          lambda: write_table(rec.unmatched_responses(projection, latest), out.path("unmatched")))
-    _step(spark, out, done, TRACED_DATA,
-          lambda: write_table(rec.traced_data(projection, latest), out.report(TRACED_DATA),
-                              report_format))
+    first_steps = ["rejects", "unmatched", TRACED_DATA]
+    if any(step not in done for step in first_steps):
+        records = responses.response_records(lines).persist()
+        projection = responses.response_projection(records)
+        _run_steps(spark, out, done, {
+            "rejects": lambda: write_table(responses.response_rejects(records),
+                                           out.path("rejects")),
+            "unmatched": lambda: write_table(rec.unmatched_responses(projection, latest),
+                                             out.path("unmatched")),
+            TRACED_DATA: lambda: write_table(rec.traced_data(projection, latest),
+                                             out.report(TRACED_DATA), report_format),
+        }, parallelism)
+        records.unpersist()
 
     # Every later output derives from the written traced data, which cuts
     # the lineage back to the reply and the snapshot.
     traced = read_written(spark, out.report(TRACED_DATA), traced_schema(), report_format)
-    in_context = rec.findings_in_context(traced)
-    _step(spark, out, done, "findings",
-          lambda: write_table(in_context.select(*rec.FINDING_COLUMNS), out.path("findings")))
+    in_context = rec.findings_in_context(traced).persist()
+    reports = {"findings": lambda: write_table(in_context.select(*rec.FINDING_COLUMNS),
+                                               out.path("findings"))}
     for category in rec.CATEGORIES:
-        _step(spark, out, done, category,
-              lambda c=category: write_table(rec.category_report(in_context, c),
-                                             out.report(c), report_format))
+        reports[category] = (lambda c=category: write_table(
+            rec.category_report(in_context, c), out.report(c), report_format))
+    _run_steps(spark, out, done, reports, parallelism)
+    in_context.unpersist()
 
     changes = writeback.death_date_changes(traced)
     corrected = writeback.apply_death_dates(demographics, changes, user_id, now, only_if_null)
-    _step(spark, out, done, "writeback", lambda: write_table(corrected, registry_out))
+    _run_steps(spark, out, done, {"writeback": lambda: write_table(corrected, registry_out)}, 1)
     return spark.read.parquet(out.path("findings"))
 
 

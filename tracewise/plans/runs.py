@@ -351,14 +351,14 @@ def response_file_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 def trace_request_job(spark: SparkSession, base_dir: str, run_date=None,
                       request_number: int = DEFAULT_REQUEST_NUMBER,
                       max_rows: int = audit.MAX_REQUEST_ROWS) -> DataFrame:
-    """Stage one into a store seeded with the existing runs; returns the request.
+    """Stage one into a new snapshot store; returns the request as written.
 
-    By default the run is dated by the run clock, a new run beside the others.
+    By default the run is dated by the run clock.  The request is built from
+    that run's partition alone, so earlier runs need not be in the store.
     """
     t = _t(spark, base_dir)
     run_date = run_date or DEFAULT_RUN_TIME.date()
     store = work_dir(spark, "snapshot-store")
-    snap.import_snapshots(t["audit_snapshots"], store)
     return jobs.trace_request_job(t.registry(), store, work_dir(spark, "request"), run_date,
                                   request_number, max_rows)
 

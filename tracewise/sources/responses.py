@@ -55,10 +55,12 @@ def is_blank(line) -> F.Column:
 def response_records(lines: DataFrame) -> DataFrame:
     """One row per record: header, trailer and blank lines removed, fields split.
 
-    Repeated copies of one ``(file_name, line_no)`` count once.  Returns
+    Repeated copies of one ``(file_name, line_no)`` count once; copies are
+    whole-row equal, so a plain ``distinct`` (hash aggregation on the three
+    columns, combined map-side) removes them.  Returns
     ``file_name, line_no, field_count, fields, line``.
     """
-    lines = lines.select("file_name", "line_no", "line").dropDuplicates(["file_name", "line_no"])
+    lines = lines.select("file_name", "line_no", "line").distinct()
     body = (lines.join(file_bounds(lines), "file_name")
             .where((F.col("line_no") > F.col("first_line"))
                    & (F.col("line_no") < F.col("last_line")))
