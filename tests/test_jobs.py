@@ -130,3 +130,16 @@ def test_empty_reply_gives_seven_empty_reports_with_columns(spark, small_dir):
               for r in jobs.report_counts(spark, root, "csv").collect()}
     expected = {name: (0, len(cols)) for name, cols in jobs.report_schemas().items()}
     assert counts == expected
+
+
+def test_csv_snapshot_store_keeps_text(spark):
+    store = _tmp() + "/store"
+    # Made-up values with leading spaces, quotes and commas.
+    cohort = spark.createDataFrame(
+        [(1, " 0000000001", None, None, 'Ann "Jo"', "Lee, Jr ", None, None, None, "", "A, B")],
+        schemas.COHORT)
+    snap.snapshot_write(cohort, store, "2026-09-07", fmt="csv")
+    row = snap.snapshot_read(snap.open_store(spark, store, fmt="csv")).first()
+    assert (row.nhs_no, row.first_name, row.last_name, row.postcode, row.hospital) == \
+        (" 0000000001", 'Ann "Jo"', "Lee, Jr ", None, "A, B")
+    assert row.birth_date is None and row.gender is None

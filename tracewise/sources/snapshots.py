@@ -77,10 +77,12 @@ def import_snapshots(snapshots: DataFrame, store_path: str, fmt: str = "parquet"
     """Load existing snapshot rows (all runs) into a partitioned store.
 
     Used once when moving an unpartitioned snapshot table into the store;
-    partitions of the runs present in ``snapshots`` are replaced.
+    partitions of the runs present in ``snapshots`` are replaced.  Rows are
+    not regrouped by run first: that would send a whole run to one task.
+    Each task writes its own files for the runs it holds.
     """
     text = snapshots.select(*schemas.SNAPSHOT_COLUMNS, "run_date")
-    writer = (text.repartition("run_date").write.mode("overwrite")
+    writer = (text.write.mode("overwrite")
               .option("partitionOverwriteMode", "dynamic").partitionBy("run_date"))
     if fmt == "csv":
         writer.options(header=True, escape='"', emptyValue='""',
