@@ -6,11 +6,13 @@ micro-batch first stages its lines, then looks for reply files that are
 now complete: the trailer record has arrived and so has every line before
 it.  Only complete files are parsed and reconciled, each exactly once.
 
-Every table written by a micro-batch goes to that batch's own partition
-(``batch_id=<n>``) with dynamic partition overwrite.  A batch retried
-after a failure rewrites the same partitions rather than adding to them,
-and the stream's checkpoint makes a restarted query resume at the first
-uncommitted batch, so no output is lost or repeated.
+Every table a micro-batch adds to goes to that batch's own partition
+(``batch_id=<n>``) with dynamic partition overwrite; the corrected
+demographics table is rewritten by patient hash bucket, again by dynamic
+partition overwrite, from inputs that do not include itself.  A batch
+retried after a failure therefore rewrites the same partitions rather than
+adding to them, and the stream's checkpoint makes a restarted query resume
+at the first uncommitted batch, so no output is lost or repeated.
 """
 
 from __future__ import annotations
@@ -140,18 +142,27 @@ def stream_findings(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_partitions(spark, StreamTables(out_dir).findings, _FINDINGS).drop("batch_id")
 
 
+def patient_bucket(buckets: int) -> F.Column:
+    """Hash bucket of ``patient_id``, the unit the corrected table is rewritten in."""
+    return F.pmod(F.xxhash64(F.col("patient_id")), F.lit(buckets)).cast("int")
+
+
 def streamed_death_date_writeback(line_stream: DataFrame, snapshot: DataFrame,
                                   demographics: DataFrame, out_dir: str, checkpoint_dir: str,
-                                  user_id: int = writeback.TRACE_USER_ID) -> StreamingQuery:
+                                  user_id: int = writeback.TRACE_USER_ID,
+                                  buckets: int = 64) -> StreamingQuery:
     """Start applying learned dates of death as reply files complete.
 
     The change set is upserted per micro-batch: a patient's entry changes
     only when an earlier valid date arrives, stamped with that batch's
-    time.  Each batch then publishes a new version of the corrected table,
-    ``demographics`` with the whole change set applied to manual rows that
-    have no date of death, so dates entered by others are never replaced and
-    a date this job wrote is replaced when an earlier one arrives.  A batch
-    that improves nothing publishes no new version.
+    time.  The corrected table is ``demographics`` with the whole change
+    set applied to manual rows that have no date of death, so dates entered
+    by others are never replaced and a date this job wrote is replaced when
+    an earlier one arrives.  It is stored in ``buckets`` hash buckets of
+    ``patient_id``: the first batch writes every bucket and each later batch
+    rewrites only the buckets of patients whose change improved.  Every
+    version is computed from ``demographics`` and the change set, never from
+    the table being rewritten, so a retried batch writes the same rows.
     """
     tables = StreamTables(out_dir)
     spark = line_stream.sparkSession
@@ -168,13 +179,23 @@ def streamed_death_date_writeback(line_stream: DataFrame, snapshot: DataFrame,
                     .select("patient_id", "date_of_death",
                             F.localtimestamp().alias("applied_at")))
         write_batch_partition(improved, tables.changes, batch_id)
-        published = read_partitions(spark, tables.registry, schemas.PATIENT_DEMOGRAPHICS,
-                                    batch_id, before=True)
-        if published.isEmpty() or not improved.isEmpty():
-            changes = current_changes(read_partitions(spark, tables.changes, _CHANGES, batch_id))
-            corrected = writeback.apply_death_dates(demographics, changes, user_id,
-                                                    stamp_column="applied_at")
-            write_batch_partition(corrected, tables.registry, batch_id)
+        changes = current_changes(read_partitions(spark, tables.changes, _CHANGES, batch_id))
+        corrected = writeback.apply_death_dates(demographics, changes, user_id,
+                                                stamp_column="applied_at")
+        corrected = corrected.withColumn("bucket", patient_bucket(buckets))
+        published = read_partitions(spark, tables.files_done, T.StructType(
+            [T.StructField("file_name", T.StringType())]), batch_id, before=True)
+        if batch_id == 0 or published.isEmpty():
+            to_write = corrected
+        else:
+            # One row per touched bucket at most: a bounded list.
+            touched = [r[0] for r in read_partitions(spark, tables.changes, _CHANGES, batch_id)
+                       .where(F.col("batch_id") == batch_id)
+                       .select(patient_bucket(buckets)).distinct().collect()]
+            to_write = corrected.where(F.col("bucket").isin(touched)) if touched else None
+        if to_write is not None:
+            (to_write.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("bucket").parquet(tables.registry))
         write_batch_partition(lines.select("file_name").distinct(), tables.files_done, batch_id)
         lines.unpersist()
 
@@ -192,7 +213,7 @@ def current_changes(change_rows: DataFrame) -> DataFrame:
 
 
 def latest_registry_version(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The corrected demographics table as published by the newest micro-batch."""
-    versions = read_partitions(spark, StreamTables(out_dir).registry, schemas.PATIENT_DEMOGRAPHICS)
-    newest = versions.select(F.max("batch_id")).scalar()
-    return versions.where(F.col("batch_id") == newest).drop("batch_id")
+    """The corrected demographics table as the stream has published it so far."""
+    full = T.StructType(schemas.PATIENT_DEMOGRAPHICS.fields
+                        + [T.StructField("bucket", T.IntegerType())])
+    return spark.read.schema(full).parquet(StreamTables(out_dir).registry).drop("bucket")
