@@ -42,17 +42,43 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return enforce_schema(spark.read.parquet(table_path(base_dir, name)), declared, name)
 
 
+def read_jdbc_table(spark: SparkSession, url: str, name: str,
+                    options: dict[str, str] | None = None,
+                    partition_column: str | None = None, lower_bound: int | None = None,
+                    upper_bound: int | None = None, num_partitions: int | None = None,
+                    table: str | None = None) -> DataFrame:
+    """Read a registry table from a database and enforce its declared schema.
+
+    With ``partition_column`` (a numeric key such as ``patient_id``) and its
+    bounds, Spark issues ``num_partitions`` range queries in parallel
+    instead of one.  Timestamps are read without a time zone, as declared.
+    """
+    reader = (spark.read.format("jdbc").option("url", url)
+              .option("dbtable", table or name).option("preferTimestampNTZ", "true"))
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    if partition_column:
+        reader = reader.options(partitionColumn=partition_column, lowerBound=str(lower_bound),
+                                upperBound=str(upper_bound), numPartitions=str(num_partitions))
+    return enforce_schema(reader.load(), schemas.ALL_TABLES[name], name)
+
+
 class TableSet:
-    """Lazily opened tables of one folder, each read with its declared schema."""
+    """Lazily opened tables, each read with its declared schema.
+
+    By default ``<base_dir>/<name>.parquet``; ``reader(spark, name)`` reads
+    from elsewhere, for example :func:`read_jdbc_table`.
+    """
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str | None = None, reader=None):
         self.spark = spark
         self.base_dir = base_dir
+        self._reader = reader or (lambda session, name: read_table(session, base_dir, name))
         self._cache: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.base_dir, name)
+            self._cache[name] = self._reader(self.spark, name)
         return self._cache[name]
 
     def registry(self) -> dict[str, DataFrame]:
