@@ -141,9 +141,14 @@ def rules(names: list[str] | None = None) -> list[Column]:
 
 
 def findings_in_context(traced: DataFrame, rule_columns: list[Column] | None = None) -> DataFrame:
-    """Every rule hit of every traced row, next to that row's columns."""
-    hits = F.filter(F.array(*(rule_columns or rules())), lambda h: h.isNotNull())
-    return traced.select("*", F.inline(hits))
+    """Every rule hit of every traced row, next to that row's columns.
+
+    Each rule yields a struct or NULL; ``inline`` turns a NULL into a row of
+    NULLs, which the filter on ``category`` (never NULL in a hit) drops.
+    Generator and filter both run in generated code.
+    """
+    hits = F.array(*(rule_columns or rules()))
+    return traced.select("*", F.inline(hits)).where(F.col("category").isNotNull())
 
 
 def findings(traced: DataFrame, rule_names: list[str] | None = None) -> DataFrame:
