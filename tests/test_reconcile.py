@@ -176,3 +176,24 @@ def test_matched_plus_unmatched_equals_accepted(spark, small_dir):
     assert (rec.match_response(proj, snap).count()
             + rec.unmatched_responses(proj, snap).count()) == proj.count()
     assert proj.where(F.col("record_id").isNull()).count() == 0
+
+
+def test_reply_files_are_numbered_by_line_across_blocks(spark, tmp_path):
+    folder = tmp_path / "outbox"
+    folder.mkdir()
+    big = ["HDR,1"] + [record(str(i), first=f"N{i}") for i in range(3000)] + ["", "TRL,3000,END"]
+    small = ["HDR,2", record("x"), "TRL,1,END"]
+    (folder / "reply_a.csv").write_text("\n".join(big) + "\n")
+    (folder / "reply_b.csv").write_text("\r\n".join(small))
+    saved = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        lines = responses.read_reply_files(spark, str(folder))
+        got = {(r.file_name.rsplit("/", 1)[-1], r.line_no): r.line for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", saved)
+    expected = {("reply_a.csv", i): line for i, line in enumerate(big)}
+    expected.update({("reply_b.csv", i): line for i, line in enumerate(small)})
+    assert got == expected
+    records = responses.response_records(lines)
+    assert records.count() == 3001
