@@ -1,4 +1,4 @@
-"""Each query against its reference SQL, run by DuckDB over the same tables."""
+"""Each query against its expected-result SQL, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -72,6 +72,8 @@ CASES = {
     "findings_summary": (runs.findings_summary, quality.FINDINGS_PER_MESSAGE_SQL),
     "hospital_finding_rates": (runs.hospital_finding_rates, quality.HOSPITAL_FINDING_RATES_SQL),
     "response_file_stats": (runs.response_file_stats, quality.REPLY_FILE_STATS_SQL),
+    "unanswered_patients": (runs.unanswered_patients, quality.UNANSWERED_PATIENTS_SQL),
+    "trace_code_summary": (runs.trace_code_summary, quality.TRACE_CODE_COUNTS_SQL),
     "trace_request_job": (runs.trace_request_job, jobs.REQUEST_ROWS_SQL),
     "trace_reconcile_job": (runs.trace_reconcile_job, reconcile.ALL_FINDINGS_SQL),
     "report_write": (runs.report_write, jobs.REPORT_SIZES_SQL),
@@ -81,7 +83,8 @@ CASES = {
 # queries whose inputs they exercise most.
 ODD = ["cohort_extract", "latest_hospital", "all_findings", "apply_death_dates",
        "registry_integrity_check", "snapshot_run_diff", "response_file_stats",
-       "conflicting_manual_demographics", "shared_nhs_numbers", "cohort_duplicate_patients"]
+       "conflicting_manual_demographics", "shared_nhs_numbers", "cohort_duplicate_patients",
+       "unanswered_patients"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))

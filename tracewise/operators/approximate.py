@@ -102,13 +102,13 @@ def full_years(born: F.Column, on: F.Column) -> F.Column:
     return F.year(on) - F.year(born) - F.when(before_birthday, 1).otherwise(0)
 
 
-def approx_age_quartiles(extract: DataFrame, reference_date, accuracy: int = 10000) -> DataFrame:
-    """Approximate age quartiles per hospital on ``reference_date``.
+def approx_age_quartiles(extract: DataFrame, as_of, accuracy: int = 10000) -> DataFrame:
+    """Approximate age quartiles per hospital on the date ``as_of``.
 
     The population is the distinct (patient, hospital, birth date) rows with
     a birth date.  ``accuracy`` bounds the rank error to ``n / accuracy``.
     """
-    on = reference_date if isinstance(reference_date, F.Column) else F.lit(reference_date)
+    on = as_of if isinstance(as_of, F.Column) else F.lit(as_of)
     people = (extract.where(F.col("birth_date").isNotNull())
               .select("patient_id", "hospital", "birth_date").distinct()
               .withColumn("age", full_years(F.col("birth_date"), on.cast("date"))))

@@ -178,7 +178,7 @@ def snapshot_run_diff(snapshots: DataFrame) -> DataFrame:
             .where(F.col("change").isNotNull()))
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their own
+# Expected-result SQL (DuckDB dialect, tables registered as views under their own
 # names) stating what the snapshot operations return, used to test the plans.
 _LATEST_TEXT = """
 SELECT nullif(patient_id, '') AS patient_id, nullif(nhs_no, '') AS nhs_no,

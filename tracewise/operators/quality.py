@@ -17,7 +17,9 @@ from tracewise.functions import AUTOFILL_DAY, AUTOFILL_MONTH_AND_DAY, strict_int
 from tracewise.operators.cohort import (COHORT_EXTRACT_SQL, IDENTIFIER_GROUPS, MANUAL,
                                         source_filter)
 from tracewise.operators.reconcile import FINDINGS_CTE, LATEST_SNAPSHOT_CTE
-from tracewise.sources.responses import MIN_FIELDS, REPLY_RECORDS_CTE, file_bounds, is_blank
+from tracewise.operators.audit import last_row_per_key
+from tracewise.sources.responses import (MIN_FIELDS, REPLY_FIELDS_CTE, REPLY_RECORDS_CTE,
+                                         file_bounds, is_blank)
 
 NATIONAL_GROUP = IDENTIFIER_GROUPS["nhs_no"]
 
@@ -182,6 +184,31 @@ def hospital_finding_rates(traced: DataFrame, findings_in_context: DataFrame) ->
         (pwf / F.col("traced_patients")).cast("double").alias("rate"))
 
 
+def unanswered_patients(snapshot: DataFrame, projection: DataFrame) -> DataFrame:
+    """Snapshot patients without an accepted reply record, to chase or resend.
+
+    ``snapshot`` is the run's text rows; each patient appears once, with
+    the context of its collapsed snapshot row.  Records too short to be
+    accepted do not count as answers.
+    """
+    answered = projection.select(F.col("record_id").alias("patient_id")).where(
+        F.col("patient_id").isNotNull()).distinct()
+    patients = last_row_per_key(snapshot.where(F.col("patient_id").isNotNull()))
+    return patients.join(answered, "patient_id", "left_anti").select(
+        F.col("patient_id").try_cast("bigint").alias("patient_id"), "nhs_no", "first_name",
+        "last_name", "hospital")
+
+
+def trace_code_summary(projection: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Accepted records per reply file and trace code, and how many matched."""
+    ids = snapshot.select(F.col("patient_id").alias("record_id")).where(
+        F.col("record_id").isNotNull()).distinct().withColumn("_known", F.lit(True))
+    return (projection.join(ids, "record_id", "left")
+            .groupBy("file_name", "trace_code").agg(
+                F.count(F.lit(1)).alias("records"),
+                F.count_if(F.col("_known").isNotNull()).alias("matched")))
+
+
 def response_file_stats(lines: DataFrame, records: DataFrame, snapshot: DataFrame,
                         min_fields: int = MIN_FIELDS) -> DataFrame:
     """Per reply file: lines, blanks, records, rejects, matches, repeats, trailer count.
@@ -225,7 +252,7 @@ def response_file_stats(lines: DataFrame, records: DataFrame, snapshot: DataFram
         "trailer_count")
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their own
+# Expected-result SQL (DuckDB dialect, tables registered as views under their own
 # names) stating what each check returns, used to test the plans.
 
 IDENTIFIER_GAPS_SQL = f"""
@@ -360,3 +387,18 @@ SELECT l.file_name, l.lines, l.blank_lines, coalesce(r.records, 0) AS records,
        CAST(l.trailer_count AS BIGINT) AS trailer_count
 FROM l LEFT JOIN r USING (file_name) LEFT JOIN a USING (file_name)
 """
+
+UNANSWERED_PATIENTS_SQL = f"""
+WITH {REPLY_FIELDS_CTE}, {LATEST_SNAPSHOT_CTE}
+SELECT CAST(patient_id AS BIGINT) AS patient_id, nhs_no, first_name, last_name, hospital
+FROM one_per_patient
+WHERE patient_id NOT IN (SELECT record_id FROM proj WHERE record_id IS NOT NULL)
+"""
+
+TRACE_CODE_COUNTS_SQL = f"""
+WITH {REPLY_FIELDS_CTE}, {LATEST_SNAPSHOT_CTE}
+SELECT file_name, trace_code, count(*) AS records,
+       count(*) FILTER (WHERE record_id IN (SELECT patient_id FROM snap
+                                            WHERE patient_id IS NOT NULL)) AS matched
+FROM proj GROUP BY file_name, trace_code
+"""

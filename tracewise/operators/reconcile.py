@@ -188,7 +188,7 @@ def category_report(in_context: DataFrame, category: str) -> DataFrame:
             .select(*_CONTEXT, *middle, F.col("message").alias("comment")))
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their own
+# Expected-result SQL (DuckDB dialect, tables registered as views under their own
 # names) stating what reconciliation returns, used to test the plans.
 
 LATEST_SNAPSHOT_CTE = """

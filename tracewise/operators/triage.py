@@ -1,7 +1,7 @@
 """Ranking findings by how likely they are genuine registry errors.
 
-Reviewers decide, for each discrepancy, whether the registry or the
-tracing service is wrong.  Past decisions are visible in the data: when a
+For each discrepancy the registry team decides whether the registry or
+the tracing service is wrong.  Past decisions are visible in the data: when a
 finding raised against an earlier snapshot run is followed, in the next
 run, by a registry value equal to the traced one, the registry was
 corrected and the finding was genuine; when the registry kept its value it

@@ -114,7 +114,7 @@ def deaths_entered_since_snapshot(snapshot: DataFrame, run_date, demographics: D
             .select("patient_id", "date_of_death", "last_modified"))
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their own
+# Expected-result SQL (DuckDB dialect, tables registered as views under their own
 # names) stating what the write-back steps return, used to test the plans.
 
 CHANGES_CTE = TRACED_CTE + """,

@@ -209,7 +209,7 @@ def read_corrected(spark: SparkSession, registry_out: str) -> DataFrame:
     return read_written(spark, registry_out, schemas.PATIENT_DEMOGRAPHICS)
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their own
+# Expected-result SQL (DuckDB dialect, tables registered as views under their own
 # names) stating what the jobs return, used to test the plans.
 REQUEST_ROWS_SQL = f"""
 WITH ex AS ({COHORT_EXTRACT_SQL})

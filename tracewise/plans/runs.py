@@ -340,6 +340,16 @@ def hospital_finding_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.hospital_finding_rates(traced, rec.findings_in_context(traced))
 
 
+def unanswered_patients(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return quality.unanswered_patients(_latest_snapshot(t), _projection(t))
+
+
+def trace_code_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return quality.trace_code_summary(_projection(t), _latest_snapshot(t))
+
+
 def response_file_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return quality.response_file_stats(t["trace_response_lines"], _records(t),
@@ -398,8 +408,8 @@ def frequent_postcodes(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_cohort_age_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Age quartiles of the cohort per hospital on the latest snapshot's run date."""
     t = _t(spark, base_dir)
-    reference_date = t["audit_snapshots"].select(F.max("run_date")).scalar()
-    return approximate.approx_age_quartiles(cohort.cohort_extract(t.registry()), reference_date)
+    as_of = t["audit_snapshots"].select(F.max("run_date")).scalar()
+    return approximate.approx_age_quartiles(cohort.cohort_extract(t.registry()), as_of)
 
 
 def identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -131,7 +131,7 @@ def response_projection(records: DataFrame, min_fields: int = MIN_FIELDS) -> Dat
         *[_field(i).alias(name) for name, i in TRACED_FIELDS.items()])
 
 
-# Reference SQL (DuckDB dialect) stating what parsing returns, used to test
+# Expected-result SQL (DuckDB dialect) stating what parsing returns, used to test
 # the plans.  ``REPLY_RECORDS_CTE`` defines ``records(file_name, line_no,
 # field_count, fields, line)``.
 REPLY_RECORDS_CTE = """

@@ -98,7 +98,7 @@ def open_store(spark: SparkSession, store_path: str, fmt: str = "parquet") -> Da
         *schemas.SNAPSHOT_COLUMNS, "run_date")
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their own
+# Expected-result SQL (DuckDB dialect, tables registered as views under their own
 # names) stating what saving the cohort as the latest run stores.
 STORED_LATEST_RUN_SQL = f"""
 WITH ex AS ({COHORT_EXTRACT_SQL})

@@ -132,7 +132,7 @@ def read_written(spark: SparkSession, path: str, schema: T.StructType,
     return reader.format(fmt).load(path)
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their own
+# Expected-result SQL (DuckDB dialect, tables registered as views under their own
 # names) stating what the registry scan returns, used to test the plan.
 REGISTRY_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count, "

@@ -67,7 +67,7 @@ def latest_version(spark: SparkSession, out_dir: str) -> DataFrame:
     return versions.where(F.col("batch_id") == newest).drop("batch_id")
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their own
+# Expected-result SQL (DuckDB dialect, tables registered as views under their own
 # names) stating the final result of the stream, used to test it.
 CURRENT_MANUAL_ROWS_SQL = """
 SELECT patient_id, first_name, last_name, date_of_birth, date_of_death, gender,
