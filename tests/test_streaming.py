@@ -96,3 +96,25 @@ def test_current_demographics_ignore_late_older_edits(spark):
     got = {r.patient_id: (r.first_name, r.modified_date)
            for r in demo_stream.latest_version(spark, f"{root}/out").collect()}
     assert got == {1: ("New", dt.datetime(2024, 1, 1)), 2: (None, dt.datetime(2020, 1, 1))}
+
+
+def test_stream_of_reply_text_files(spark, tmp_path):
+    outbox = tmp_path / "outbox"
+    outbox.mkdir()
+    rows = _reply_rows()
+    texts = {}
+    for name, line_no, line in rows:
+        texts.setdefault(name, []).append(line)
+    for name, lines in texts.items():
+        (outbox / f"{name}.csv").write_text("\n".join(lines) + "\n")
+    snap = snapshot(spark, [("1", "N1"), ("2",), ("3",), ("4",)])
+    q = replies.streamed_response_reconcile(
+        replies.reply_file_stream(spark, str(outbox), 1), snap, str(tmp_path / "out"),
+        str(tmp_path / "ckpt"))
+    q.awaitTermination()
+    got = sorted((tuple(r) for r in replies.stream_findings(spark, str(tmp_path / "out"))
+                  .collect()), key=repr)
+    lines = spark.createDataFrame(rows, schemas.TRACE_RESPONSE_LINES)
+    batch = rec.all_findings(rec.traced_data(
+        responses.response_projection(responses.response_records(lines)), snap))
+    assert got == sorted((tuple(r) for r in batch.collect()), key=repr)

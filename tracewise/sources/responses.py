@@ -39,36 +39,47 @@ TRACED_FIELDS = {
 }
 
 
-def read_reply_files(spark: SparkSession, path: str) -> DataFrame:
-    """Reply files as text lines ``(file_name, line_no, line)``, ``line_no`` from 0.
+def text_lines(text: DataFrame) -> DataFrame:
+    """Tag each line of a text read with its file and block:
+    ``(file_name, _block, line)``.  Works on batch and streaming reads."""
+    return text.select(F.col("_metadata.file_path").alias("file_name"),
+                       F.col("_metadata.file_block_start").alias("_block"),
+                       F.col("value").alias("line"))
+
+
+def number_lines(tagged: DataFrame) -> DataFrame:
+    """``(file_name, line_no, line)`` from :func:`text_lines` output, ``line_no`` from 0.
 
     A large file is read in several blocks by several tasks.  Within a
     block a task reads lines in order, so ``monotonically_increasing_id``
     numbers them consecutively; per-block line counts (one row per block)
     summed in block order give each block's first line number.  The tagged
-    lines are checkpointed to the shared checkpoint folder, so a lost
-    executor cannot renumber them.  Lines break at newlines; a quoted field
-    holding a newline is not supported.
+    lines are checkpointed to the shared checkpoint folder first, so a lost
+    executor cannot renumber them.
     """
-    ensure_checkpoint_dir(spark)
-    tagged = (spark.read.text(path)
-              .select(F.col("_metadata.file_path").alias("file_name"),
-                      F.col("_metadata.file_block_start").alias("_block"),
-                      F.monotonically_increasing_id().alias("_seq"),
-                      F.col("value").alias("line"))
-              .checkpoint())
-    blocks = tagged.groupBy("file_name", "_block").agg(
+    ensure_checkpoint_dir(tagged.sparkSession)
+    seq = tagged.withColumn("_seq", F.monotonically_increasing_id()).checkpoint()
+    blocks = seq.groupBy("file_name", "_block").agg(
         F.min("_seq").alias("_first_seq"), F.count(F.lit(1)).alias("_n"))
     in_file = Window.partitionBy("file_name").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = blocks.select("file_name", "_block", "_first_seq",
                             F.coalesce(F.sum("_n").over(in_file), F.lit(0)).alias("_offset"))
-    return tagged.join(offsets, ["file_name", "_block"]).select(
+    return seq.join(offsets, ["file_name", "_block"]).select(
         "file_name",
         (F.col("_offset") + F.col("_seq") - F.col("_first_seq")).alias("line_no"),
         "line")
 
 
+def read_reply_files(spark: SparkSession, path: str) -> DataFrame:
+    """Reply files as text lines ``(file_name, line_no, line)``, ``line_no`` from 0.
+
+    Lines break at newlines; a quoted field holding a newline is not
+    supported.  See :func:`number_lines` for how lines are numbered.
+    """
+    return number_lines(text_lines(spark.read.text(path)))
+
+
 def file_bounds(lines: DataFrame) -> DataFrame:
     """First and last ``line_no`` of each file (its header and trailer).
 

@@ -44,13 +44,32 @@ _CHANGES = T.StructType([T.StructField("patient_id", T.LongType()),
 
 def reply_line_stream(spark: SparkSession, outbox: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """The outbox's reply lines ``(file_name, line_no, line)`` as a stream."""
+    """Reply lines ``(file_name, line_no, line)`` landing as Parquet, as a stream."""
     reader = spark.readStream.schema(schemas.TRACE_RESPONSE_LINES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(outbox)
 
 
+def reply_file_stream(spark: SparkSession, outbox: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Reply text files landing in the outbox, as a stream of tagged lines.
+
+    Each file arrives whole, so every micro-batch numbers its files' lines
+    (see ``number_lines``) before reconciling them.
+    """
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return responses.text_lines(reader.text(outbox))
+
+
+def _as_numbered_lines(batch: DataFrame) -> DataFrame:
+    if "line_no" in batch.columns:
+        return batch.select("file_name", "line_no", "line")
+    return responses.number_lines(batch)
+
+
 @dataclass
 class StreamTables:
     """Tables a reply stream maintains under one root folder."""
@@ -93,7 +112,8 @@ def newly_complete_lines(batch: DataFrame, batch_id: int, tables: StreamTables,
     """Stage a micro-batch's lines and return all lines of reply files that
     became complete with it and were not processed before."""
     spark = batch.sparkSession
-    write_batch_partition(batch.select("file_name", "line_no", "line"), tables.lines, batch_id)
+    batch = _as_numbered_lines(batch)
+    write_batch_partition(batch, tables.lines, batch_id)
     touched = batch.select("file_name").distinct()
     staged = (read_partitions(spark, tables.lines, schemas.TRACE_RESPONSE_LINES, batch_id)
               .join(touched, "file_name", "left_semi")
