@@ -143,3 +143,14 @@ def test_csv_snapshot_store_keeps_text(spark):
     assert (row.nhs_no, row.first_name, row.last_name, row.postcode, row.hospital) == \
         (" 0000000001", 'Ann "Jo"', "Lee, Jr ", None, "A, B")
     assert row.birth_date is None and row.gender is None
+
+
+def test_identical_hot_rows_are_numbered_across_partitions(spark):
+    # A third of the rows are one id with identical fields.
+    ids = [5] * 600 + list(range(1000, 2200))
+    batched = audit.assign_batches(_request(spark, ids), 3, max_rows=500)
+    rows = batched.select("id", "position").collect()
+    assert sorted(r.position for r in rows) == list(range(1, 1801))
+    by_position = [r.id for r in sorted(rows, key=lambda r: r.position)]
+    assert by_position == sorted(ids)
+    assert batched.where(F.col("id") == 5).select(F.spark_partition_id()).distinct().count() > 1

@@ -73,8 +73,12 @@ def number_rows(df: DataFrame, order: list[str], partitions: int | None = None)
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(c).asc_nulls_last() for c in order]
-    ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # A seeded random last key separates whole-row duplicates, whose order
+    # is immaterial, so that range partitioning can split even a key that
+    # holds a large share of all rows.
+    keys = [F.col(c).asc_nulls_last() for c in order] + [F.col("_tie")]
+    ordered = (df.withColumn("_tie", F.rand(17)).repartitionByRange(n, *keys)
+               .sortWithinPartitions(*keys).drop("_tie"))
     tagged = ordered.withColumn("_row_tag", F.monotonically_increasing_id()).checkpoint()
     part = F.shiftright(F.col("_row_tag"), 33)
     tagged = tagged.withColumn("_part", part).withColumn(
