@@ -2,9 +2,10 @@
 
 Reply lines are read as a stream from the outbox folder.  Lines of one
 reply file may arrive in any order and across micro-batches, so each
-micro-batch first stages its lines, then looks for reply files that are
-now complete: the trailer record has arrived and so has every line before
-it.  Only complete files are parsed and reconciled, each exactly once.
+micro-batch quarantines the short records among its new lines, stages the
+lines, then looks for reply files that are now complete: the trailer
+record has arrived and so has every line before it.  Only complete files
+are matched and reconciled, each exactly once.
 
 Every table a micro-batch adds to goes to that batch's own partition
 (``batch_id=<n>``) with dynamic partition overwrite; the corrected
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tracewise.functions import csv_fields
 from tracewise.operators import reconcile as rec, writeback
 from tracewise.sources import responses, schemas
 
@@ -113,6 +115,7 @@ def newly_complete_lines(batch: DataFrame, batch_id: int, tables: StreamTables,
     became complete with it and were not processed before."""
     spark = batch.sparkSession
     batch = _as_numbered_lines(batch)
+    quarantine_arrivals(batch, batch_id, tables, trailer_pattern)
     write_batch_partition(batch, tables.lines, batch_id)
     touched = batch.select("file_name").distinct()
     staged = (read_partitions(spark, tables.lines, schemas.TRACE_RESPONSE_LINES, batch_id)
@@ -130,11 +133,31 @@ def newly_complete_lines(batch: DataFrame, batch_id: int, tables: StreamTables,
     return staged.join(new_files, "file_name", "left_semi").select("file_name", "line_no", "line")
 
 
+def quarantine_arrivals(batch: DataFrame, batch_id: int, tables: StreamTables,
+                        trailer_pattern: str = TRAILER_PATTERN) -> None:
+    """Quarantine short records among a micro-batch's newly arrived lines.
+
+    A record line is neither a file's first line (line 0, the header) nor
+    its trailer nor blank, so it can be judged the moment it arrives.
+    Copies of lines staged by earlier micro-batches are skipped.
+    """
+    spark = batch.sparkSession
+    earlier = read_partitions(spark, tables.lines, schemas.TRACE_RESPONSE_LINES, batch_id,
+                              before=True).select("file_name", "line_no")
+    arrived = (batch.select("file_name", "line_no", "line").distinct()
+               .join(earlier, ["file_name", "line_no"], "left_anti")
+               .where((F.col("line_no") > 0) & ~F.col("line").rlike(trailer_pattern)
+                      & ~responses.is_blank(F.col("line"))))
+    fields = csv_fields(F.col("line"))
+    records = arrived.select("file_name", "line_no", F.size(fields).cast("int").alias("field_count"),
+                             "line")
+    write_batch_partition(responses.response_rejects(records), tables.rejects, batch_id)
+
+
 def _reconcile_batch(lines: DataFrame, snapshot: DataFrame, tables: StreamTables,
                      batch_id: int) -> DataFrame:
-    """Quarantine, match and reconcile complete files; returns their traced rows."""
+    """Match and reconcile complete files; returns their traced rows."""
     records = responses.response_records(lines)
-    write_batch_partition(responses.response_rejects(records), tables.rejects, batch_id)
     traced = rec.traced_data(responses.response_projection(records), snapshot)
     write_batch_partition(rec.all_findings(traced), tables.findings, batch_id)
     return traced
