@@ -46,8 +46,14 @@ def current_manual_demographics(edits: DataFrame, source_type: str = MANUAL) ->
 
 def latest_demographics_stream(edits: DataFrame, out_dir: str,
                                checkpoint_dir: str) -> StreamingQuery:
-    """Start maintaining the current rows; each micro-batch publishes the whole
-    result as a new version under ``out_dir``."""
+    """Start maintaining the current rows under ``out_dir``.
+
+    In update mode each micro-batch emits only the patients whose best row
+    changed, and writes them to its own partition (``batch_id=<n>``, dynamic
+    overwrite, so a retried batch replaces itself).  The table is a log of
+    changes; :func:`latest_version` reads the newest entry per patient, so
+    no micro-batch rewrites rows it did not change.
+    """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -55,16 +61,17 @@ def latest_demographics_stream(edits: DataFrame, out_dir: str,
          .partitionBy("batch_id").parquet(out_dir))
 
     return (current_manual_demographics(edits).writeStream
-            .outputMode("complete").foreachBatch(publish)
+            .outputMode("update").foreachBatch(publish)
             .option("checkpointLocation", checkpoint_dir)
             .trigger(availableNow=True).start())
 
 
 def latest_version(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest published version of the current rows."""
-    versions = spark.read.parquet(out_dir)
-    newest = versions.select(F.max("batch_id")).scalar()
-    return versions.where(F.col("batch_id") == newest).drop("batch_id")
+    """Each patient's newest published row (a grouped ``max_by`` over the log)."""
+    log = spark.read.parquet(out_dir)
+    newest = log.groupBy("patient_id").agg(
+        F.max_by(F.struct(*[F.col(c) for c in KEPT]), "batch_id").alias("_row"))
+    return newest.select("patient_id", *[F.col(f"_row.{c}").alias(c) for c in KEPT])
 
 
 # Expected-result SQL (DuckDB dialect, tables registered as views under their own
