@@ -197,3 +197,15 @@ def test_reply_files_are_numbered_by_line_across_blocks(spark, tmp_path):
     assert got == expected
     records = responses.response_records(lines)
     assert records.count() == 3001
+
+
+def test_run_clock_does_not_depend_on_session_time_zone(spark):
+    saved = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        demographics = spark.createDataFrame([demo(1, "A", "B")], schemas.PATIENT_DEMOGRAPHICS)
+        changes = spark.createDataFrame([(1, D(2020, 1, 1))], "patient_id bigint, date_of_death date")
+        row = writeback.apply_death_dates(demographics, changes, now=T(2026, 9, 21)).first()
+        assert row.modified_date == T(2026, 9, 21)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", saved)

@@ -43,11 +43,13 @@ def death_date_changes(traced: DataFrame) -> DataFrame:
 
 
 def _timestamp(now) -> F.Column:
+    """A wall-clock time without zone.  Built from text, so the session's
+    time zone cannot shift it."""
     if now is None:
         return F.localtimestamp()
     if isinstance(now, str):
         now = dt.datetime.fromisoformat(now)
-    return F.lit(now).cast("timestamp_ntz")
+    return F.lit(now.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def apply_death_dates(demographics: DataFrame, changes: DataFrame,
