@@ -92,19 +92,25 @@ def past_outcomes(earlier_findings: DataFrame, later_snapshot: DataFrame) -> Dat
 
 def triage_pipeline() -> Pipeline:
     """Feature encoding and a regularised logistic regression."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep")
-                for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL],
+                            handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC,
                                 outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
                                regParam=0.01, elasticNetParam=0.0)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def train_triage_model(labelled: DataFrame) -> PipelineModel:
-    return triage_pipeline().fit(finding_features(labelled))
+    """Fit the pipeline; the training rows are persisted while the indexer
+    and the optimiser pass over them."""
+    features = finding_features(labelled).persist()
+    try:
+        return triage_pipeline().fit(features)
+    finally:
+        features.unpersist()
 
 
 def held_out_auc(labelled: DataFrame, train_share: float = 0.8, seed: int = 7) -> float:
