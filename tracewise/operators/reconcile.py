@@ -176,11 +176,6 @@ REPORT_LAYOUTS = {
                 ("traced_alias_last_name", "traced_alias_last_name")],
 }
 
-# Report name of each category, as written by the reconciliation job.
-REPORT_NAMES = {NHS_NUM_DIFF: "nhs_num_diff", DOB_DIFF: "dob_diff", DOD_DIFF: "dod_diff",
-                SEX_DIFF: "sex_diff", POSTCODE_DIFF: "postcode_diff", NAME_DIFF: "name_diff"}
-
-
 def category_report(in_context: DataFrame, category: str) -> DataFrame:
     """One category's findings laid out with patient context for review."""
     middle = [F.col(src).alias(dst) for src, dst in REPORT_LAYOUTS[category]]

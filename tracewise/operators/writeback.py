@@ -21,11 +21,6 @@ from tracewise.operators.reconcile import LATEST_SNAPSHOT_CTE, TRACED_CTE
 # Registry user recorded as the editor of tracing corrections.
 TRACE_USER_ID = 2518
 
-DEMOGRAPHICS_COLUMNS = ["patient_id", "first_name", "last_name", "date_of_birth",
-                        "date_of_death", "gender", "source_type", "modified_user_id",
-                        "modified_date"]
-
-
 def death_date_changes(traced: DataFrame) -> DataFrame:
     """Dates of death the service knows and the snapshot lacks, one per patient.
 

@@ -35,10 +35,6 @@ TRAILER_PATTERN = r"^TRL,"
 
 _FINDINGS = T.StructType([T.StructField("patient_id", T.LongType())]
                          + [T.StructField(c, T.StringType()) for c in rec.FINDING_COLUMNS[1:]])
-_REJECTS = T.StructType([T.StructField("file_name", T.StringType()),
-                         T.StructField("line_no", T.LongType()),
-                         T.StructField("field_count", T.IntegerType()),
-                         T.StructField("line", T.StringType())])
 _CHANGES = T.StructType([T.StructField("patient_id", T.LongType()),
                          T.StructField("date_of_death", T.DateType()),
                          T.StructField("applied_at", T.TimestampNTZType())])
