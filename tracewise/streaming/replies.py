@@ -116,7 +116,7 @@ def newly_complete_lines(batch: DataFrame, batch_id: int, tables: StreamTables,
     touched = batch.select("file_name").distinct()
     staged = (read_partitions(spark, tables.lines, schemas.TRACE_RESPONSE_LINES, batch_id)
               .join(touched, "file_name", "left_semi")
-              .dropDuplicates(["file_name", "line_no"]))
+              .select("file_name", "line_no", "line").distinct())
     status = staged.groupBy("file_name").agg(
         F.min("line_no").alias("first_line"),
         F.max(F.when(F.col("line").rlike(trailer_pattern), F.col("line_no"))).alias("trailer"),
