@@ -118,3 +118,35 @@ def test_stream_of_reply_text_files(spark, tmp_path):
     batch = rec.all_findings(rec.traced_data(
         responses.response_projection(responses.response_records(lines)), snap))
     assert got == sorted((tuple(r) for r in batch.collect()), key=repr)
+
+
+def test_streamed_writeback_restart_equals_batch_writeback(spark):
+    root = tempfile.mkdtemp(prefix="tracewise-stream-")
+    outbox = f"{root}/outbox"
+    rows = _reply_rows()
+    snap = snapshot(spark, [("1",), ("2",), ("4",)])
+    demographics = spark.createDataFrame(
+        [demo(1, "A", "B"), demo(1, "A", "B"), demo(4, "X", "Y"), demo(4, "X", "Y", source="PAS")],
+        schemas.PATIENT_DEMOGRAPHICS)
+
+    def run():
+        q = replies.streamed_death_date_writeback(
+            replies.reply_line_stream(spark, outbox, 1), snap, demographics,
+            f"{root}/out", f"{root}/ckpt", buckets=4)
+        q.awaitTermination()
+
+    _land(spark, [r for r in rows if r[0] == "b"], outbox)
+    run()
+    _land(spark, [r for r in rows if r[0] == "a"], outbox)
+    run()
+    final = replies.latest_registry_version(spark, f"{root}/out")
+    lines = spark.createDataFrame(rows, schemas.TRACE_RESPONSE_LINES)
+    traced = rec.traced_data(responses.response_projection(responses.response_records(lines)), snap)
+    batch = writeback.apply_death_dates(demographics, writeback.death_date_changes(traced),
+                                        now=T(2030, 1, 1))
+    cols = [c for c in demographics.columns if c != "modified_date"]
+    key = repr
+    assert sorted((tuple(r) for r in final.select(cols).collect()), key=key) == \
+        sorted((tuple(r) for r in batch.select(cols).collect()), key=key)
+    assert {r.date_of_death for r in final.collect() if r.patient_id == 1
+            and r.source_type == "MANUAL"} == {D(2018, 1, 1)}
