@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracewise.functions import AUTOFILL_DAY, AUTOFILL_MONTH_AND_DAY, strict_int
+from tracewise.functions import AUTOFILL_DAY, AUTOFILL_MONTH_AND_DAY
 from tracewise.operators.cohort import (COHORT_EXTRACT_SQL, IDENTIFIER_GROUPS, MANUAL,
                                         source_filter)
 from tracewise.operators.reconcile import FINDINGS_CTE, LATEST_SNAPSHOT_CTE
@@ -209,6 +209,10 @@ def trace_code_summary(projection: DataFrame, snapshot: DataFrame) -> DataFrame:
                 F.count_if(F.col("_known").isNotNull()).alias("matched")))
 
 
+def _strict_bigint(c: Column) -> Column:
+    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("bigint"))
+
+
 def response_file_stats(lines: DataFrame, records: DataFrame, snapshot: DataFrame,
                         min_fields: int = MIN_FIELDS) -> DataFrame:
     """Per reply file: lines, blanks, records, rejects, matches, repeats, trailer count.
@@ -223,8 +227,8 @@ def response_file_stats(lines: DataFrame, records: DataFrame, snapshot: DataFram
     line_stats = framed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(inner & is_blank(F.col("line"))).alias("blank_lines"),
-        F.max_by(strict_int(F.get(F.split(F.col("line"), ","), 1)), F.col("line_no"))
-        .cast("bigint").alias("trailer_count"))
+        F.max_by(_strict_bigint(F.get(F.split(F.col("line"), ","), 1)), F.col("line_no"))
+        .alias("trailer_count"))
 
     accepted = records.where(F.col("field_count") >= min_fields).select(
         "file_name", "line_no", F.get(F.col("fields"), 1).alias("record_id"))
@@ -378,7 +382,7 @@ l AS (SELECT l.file_name, count(*) AS lines,
              count(*) FILTER (WHERE l.line_no > b.lo AND l.line_no < b.hi
                               AND regexp_matches(l.line, '^\\s*$')) AS blank_lines,
              arg_max(CASE WHEN regexp_full_match(split_part(l.line, ',', 2), '[+-]?[0-9]+')
-                          THEN TRY_CAST(split_part(l.line, ',', 2) AS INTEGER) END, l.line_no)
+                          THEN TRY_CAST(split_part(l.line, ',', 2) AS BIGINT) END, l.line_no)
                AS trailer_count
       FROM lines l JOIN bounds b USING (file_name) GROUP BY l.file_name)
 SELECT l.file_name, l.lines, l.blank_lines, coalesce(r.records, 0) AS records,
