@@ -154,3 +154,18 @@ def test_identical_hot_rows_are_numbered_across_partitions(spark):
     by_position = [r.id for r in sorted(rows, key=lambda r: r.position)]
     assert by_position == sorted(ids)
     assert batched.where(F.col("id") == 5).select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_command_line_runs_both_stages(spark, small_dir, capsys):
+    from tracewise.plans.__main__ import main
+    root = _tmp()
+    assert main(["request", "--tables", small_dir, "--store", f"{root}/store",
+                 "--out", f"{root}/request", "--run-date", "2026-09-07",
+                 "--request-number", "12"]) == 0
+    assert main(["reconcile", "--tables", small_dir, "--store", f"{root}/store",
+                 "--out", f"{root}/run", "--registry-out", f"{root}/registry",
+                 "--now", "2026-09-21T09:00:00"]) == 0
+    out = capsys.readouterr().out
+    assert "request rows written:" in out and "findings written:" in out
+    assert jobs.read_corrected(spark, f"{root}/registry").count() == \
+        read_table(spark, small_dir, "patient_demographics").count()
