@@ -6,11 +6,7 @@ components of the sharing relation.
 
 The relation is never expanded into all pairs.  Each number instead links
 its patients to the number's smallest patient (a star, linear in size), and
-components are found by min-label propagation with pointer jumping over
-those stars: every round each patient takes the smallest label among
-itself and its neighbours, then the label of its label.  Each round is a
-few joins and grouped minimums; labels are checkpointed to the shared
-checkpoint folder every round to cut the lineage.
+:func:`tracewise.operators.components.connected_components` joins the stars.
 """
 
 from __future__ import annotations
@@ -19,11 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracewise.operators.cohort import IDENTIFIER_GROUPS
-from tracewise.session import ensure_checkpoint_dir
-
-
-class NoConvergence(RuntimeError):
-    """Label propagation did not settle within the allowed rounds."""
+from tracewise.operators.components import connected_components
 
 
 def number_links(numbers: DataFrame, group_id: int = IDENTIFIER_GROUPS["nhs_no"]) -> DataFrame:
@@ -39,34 +31,6 @@ def number_links(numbers: DataFrame, group_id: int = IDENTIFIER_GROUPS["nhs_no"]
             .distinct())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``(node, label)``: the smallest node id of each node's component.
-
-    Raises :class:`NoConvergence` rather than return unsettled labels.
-    """
-    ensure_checkpoint_dir(edges.sparkSession)
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).checkpoint()
-    labels = (both.groupBy(F.col("src").alias("node"))
-              .agg(F.least(F.min("dst"), F.first("src")).alias("label"))).checkpoint()
-    for _ in range(max_rounds):
-        from_neighbours = (both.join(labels.withColumnRenamed("node", "dst"), "dst")
-                           .groupBy(F.col("src").alias("node"))
-                           .agg(F.min("label").alias("nlabel")))
-        spread = (labels.join(from_neighbours, "node")
-                  .select("node", F.least("label", "nlabel").alias("label")))
-        parents = spread.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = (spread.join(parents, "label", "left")
-                  .select("node", F.least("label", F.coalesce("grand", "label")).alias("label"))
-                  .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise NoConvergence(f"labels still changing after {max_rounds} rounds")
-
-
 def identity_clusters(numbers: DataFrame, group_id: int = IDENTIFIER_GROUPS["nhs_no"]) -> DataFrame:
     """One row per patient in a cluster of two or more: its cluster and size."""
     labels = connected_components(number_links(numbers, group_id))
