@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracewise.llm import packing, quality, simhash
+from tracewise.llm import mixing, packing, quality, simhash, toxicity
 from tracewise.llm.common import bucket_of
 
 SEQUENCE_TOKENS = 2048
 SIMHASH_SHINGLE = 4
 SIMHASH_DISTANCE = 4
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -31,6 +32,15 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
             .withColumn("predicted", (F.col("score") >= quality.THRESHOLD).cast("int")))
 
 
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity score of every document; a third of the labels is held out."""
+    docs = _table(spark, base_dir, "documents")
+    held_out = bucket_of(F.col("doc_id"), 3, 1)
+    grammar = toxicity.learn_grammar(docs, _table(spark, base_dir, "labels"), ~held_out)
+    return (docs.select("doc_id", held_out.alias("held_out"), toxicity.scores(grammar, docs).alias("score"))
+            .withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int")))
+
+
 def simhash_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.simhash_groups(_table(spark, base_dir, "documents"), SIMHASH_SHINGLE, SIMHASH_DISTANCE)
@@ -42,3 +52,10 @@ def best_fit_packing(spark: SparkSession, base_dir: str) -> DataFrame:
                                   SEQUENCE_TOKENS)
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack(packing.staged(pieces, "pieces"), SEQUENCE_TOKENS, ("doc_id", "piece", "ids_crc32"))
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words the mix takes from each document."""
+    mixed = mixing.mix_sources(_table(spark, base_dir, "documents"), SOURCE_WEIGHTS)
+    taken = F.aggregate("parts", F.lit(0).cast("long"), lambda total, part: total + part["hi"] - part["lo"])
+    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
