@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracewise.llm import mixing, packing, quality, simhash, toxicity
+from tracewise.llm import licenses, mixing, nearest, packing, quality, simhash, toxicity, urls
 from tracewise.llm.common import bucket_of
 
 SEQUENCE_TOKENS = 2048
 SIMHASH_SHINGLE = 4
 SIMHASH_DISTANCE = 4
 SOURCE_WEIGHTS = (5, 2, 1)
+NEIGHBOURS = 5
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -59,3 +60,18 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     mixed = mixing.mix_sources(_table(spark, base_dir, "documents"), SOURCE_WEIGHTS)
     taken = F.aggregate("parts", F.lit(0).cast("long"), lambda total, part: total + part["hi"] - part["lo"])
     return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+
+
+def license_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence notices in every document."""
+    return licenses.scan_licenses(_table(spark, base_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The nearest vectors of every fiftieth vector."""
+    return nearest.nearest_neighbours(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0, NEIGHBOURS)
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each page's address is blocked, by rule or through its aliases."""
+    return urls.judge_urls(_table(spark, base_dir, "pages"))
