@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracewise.llm import licenses, mixing, nearest, packing, quality, simhash, toxicity, urls
+from tracewise.llm import lattice, licenses, mixing, nearest, packing, quality, simhash, toxicity, urls
 from tracewise.llm.common import bucket_of
 
 SEQUENCE_TOKENS = 2048
@@ -75,3 +75,8 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each page's address is blocked, by rule or through its aliases."""
     return urls.judge_urls(_table(spark, base_dir, "pages"))
+
+
+def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and groups of near-duplicate vectors."""
+    return lattice.near_duplicate_vectors(_table(spark, base_dir, "embeddings"))

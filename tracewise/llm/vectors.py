@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 
 def usable_vectors(table: DataFrame, id_column: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """``(vec_id, vector)`` with one usable vector per id, as doubles.
+    """``(vec_id, vector)`` with one usable vector per id.
 
     Vectors that are NULL, zero or hold NULL or non-finite numbers are left
     out, and so are those of another length than most.  Of several vectors
     with one id the smallest in array order stands for it.
     """
     finite = "forall(vector, x -> x is not null and abs(x) < double('Infinity')) and exists(vector, x -> x != 0)"
-    rows = (table.select(table[id_column].alias("vec_id"), table[vector].cast("array<double>").alias("vector"))
+    rows = (table.select(table[id_column].alias("vec_id"), table[vector].alias("vector"))
             .where("vec_id is not null and vector is not null").where(finite))
     usual = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     return (rows.where(F.size("vector") == (usual.n if usual else 0))
@@ -24,10 +24,10 @@ def usable_vectors(table: DataFrame, id_column: str = "vec_id", vector: str = "e
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """An Arrow column of equally long lists as a matrix, one row per list."""
+    """An Arrow column of equally long lists as a matrix of doubles, one row per list."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
 def lengths(rows: np.ndarray) -> np.ndarray:
