@@ -8,8 +8,9 @@ carriage return, with A-Z lower-cased; these are exactly the bytes that
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,3 +69,18 @@ def bucket_of(ids: Column, parts: int, remainder: int) -> Column:
     A NULL id is in no such part.
     """
     return F.coalesce(F.crc32(ids.cast("string").cast("binary")) % parts == remainder, F.lit(False))
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Rows sorted by ``key``, regrouped so that no key's rows are cut apart."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch[key].to_numpy()
+        before = np.flatnonzero(keys != keys[-1]) if len(keys) else keys
+        cut = int(before[-1]) + 1 if len(before) else 0
+        if cut:
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+        held.append(batch.slice(cut))
+    if sum(map(len, held)):
+        yield pa.Table.from_batches(held)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tracewise.llm.common import staged
+from tracewise.llm.common import staged, whole_groups
 from tracewise.llm.vectors import lengths, matrix, usable_vectors
 from tracewise.operators.components import connected_components
 
@@ -97,21 +97,6 @@ def in_blocks(rows: DataFrame, key: str) -> DataFrame:
             .repartition("task").sortWithinPartitions("task"))
 
 
-def whole_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows sorted by ``task``, regrouped so that no task is cut."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        tasks = batch["task"].to_numpy()
-        before = np.flatnonzero(tasks != tasks[-1]) if len(tasks) else tasks
-        cut = int(before[-1]) + 1 if len(before) else 0
-        if cut:
-            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
-            held = []
-        held.append(batch.slice(cut))
-    if sum(map(len, held)):
-        yield pa.Table.from_batches(held)
-
-
 def _joined(labels: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
     """Labels after linking each node of ``one`` with that of ``two``."""
     while (labels[one] != labels[two]).any():
@@ -124,7 +109,7 @@ def _joined(labels: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
 
 
 def _connect(tables: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    for table in whole_tasks(tables):
+    for table in whole_groups(tables, "task"):
         tasks, rows = table["task"].to_numpy(), matrix(table["vector"])
         rows /= lengths(rows)[:, None]
         ids, node = np.unique(table["vec_id"].to_numpy(), return_inverse=True)
@@ -142,7 +127,7 @@ def _connect(tables: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Reco
 
 
 def _count(tables: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    for table in whole_tasks(tables):
+    for table in whole_groups(tables, "task"):
         tasks, ids, rows = table["task"].to_numpy(), table["vec_id"].to_numpy(), matrix(table["vector"])
         rows /= lengths(rows)[:, None]
         side = table["side"].to_numpy().astype(float)

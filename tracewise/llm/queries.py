@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracewise.llm import lattice, licenses, mixing, nearest, packing, quality, simhash, toxicity, urls
+from tracewise.llm import context_tree, lattice, licenses, mixing, nearest, packing, quality, simhash, toxicity, urls
 from tracewise.llm.common import bucket_of
 
 SEQUENCE_TOKENS = 2048
@@ -80,3 +80,11 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Links and groups of near-duplicate vectors."""
     return lattice.near_duplicate_vectors(_table(spark, base_dir, "embeddings"))
+
+
+def text_probability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probability of every text; a seventh of the texts is not learned from."""
+    docs = _table(spark, base_dir, "documents")
+    held_out = bucket_of(F.col("doc_id"), 7, 2)
+    scored = context_tree.score_texts(docs, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
