@@ -1,16 +1,19 @@
 """Text probabilities by context-tree weighting over bytes.
 
 A text is coded as its lower-cased words, each closed by a space, and an end
-sign.  A byte is eight binary decisions; each decision is predicted from the
-bytes before it in the word, DEPTH of them at most.  For every context of
+sign.  A byte is eight binary decisions; each decision is predicted from its
+context, DEPTH bytes at most.  The nearest is the text's *mark*: the byte most
+frequent in its opening words besides plain letters, digits, commas and stops,
+which tells languages, scripts and styles apart (the opening itself is coded
+without a mark).  Behind it come the bytes before in the same word.  For every context of
 every length a Krichevsky-Trofimov estimator counts zeros and ones, and
 context-tree weighting mixes the estimators of all lengths: a node's weight
 against the longer contexts below it follows from how well either would have
 coded the training text.  These weights depend on the counts alone, so the
 tree is built from sums, whatever the order of the text.
 
-The probability of a word is a product over its bytes and does not depend on
-the words around it.  So the corpus is first reduced to its vocabulary, the
+The probability of a word is a product over its bytes and depends on the rest
+of the text by the mark alone.  So the corpus is first reduced to its vocabulary, the
 vocabulary to *grams* (a byte with its context), and the tree is evaluated
 once for each gram.  Subtrees that begin with the same two bytes are built
 in one task; only the two levels above them, of bounded size, pass through
@@ -30,8 +33,13 @@ from pyspark.sql import functions as F
 
 from tracewise.llm.common import staged, text_column, whole_groups, words
 
-DEPTH = 5
+DEPTH = 6
 END = b"\n"
+NO_MARK = b"\0"
+# Words before a text has a mark.
+OPENING_WORDS = 12
+# Bytes that are no mark; from 0xC0 on they only begin a letter.
+PLAIN = b"abcdefghijklmnopqrstuvwxyz0123456789.," + bytes(range(0xC0, 0x100))
 # Distinct words a task counts before it passes them on.
 COUNTED_WORDS = 400_000
 # The most frequent words, which every task holds; the rest is joined.
@@ -40,16 +48,27 @@ FREQUENT_WORDS = 300_000
 WORDS_PER_BATCH = 100_000
 
 
+def marked_words(text: bytes) -> list[bytes]:
+    """The words of a text and its end, each behind the mark it is coded with."""
+    found = [*words(text), END]
+    special = b"".join(found[:OPENING_WORDS]).translate(None, PLAIN + END)
+    # Of equally frequent bytes the smallest is taken.
+    mark = bytes([np.bincount(np.frombuffer(special, np.uint8)).argmax()]) if special else NO_MARK
+    return [NO_MARK + w for w in found[:OPENING_WORDS]] + [mark + w for w in found[OPENING_WORDS:]]
+
+
 def vocabulary(docs: DataFrame) -> DataFrame:
     """``(word, count)`` over the rows with ``learn``; words of the others count zero there.
 
+    Words are behind their mark.
+
     ``docs`` has ``text`` as bytes and the boolean ``learn``.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
         for batch in batches:
             for text, learn in zip(batch["text"], batch["learn"].to_pylist()):
-                found = [*words(text.as_py()), END]
+                found = marked_words(text.as_py())
                 seen.update(found if learn else dict.fromkeys(found, 0))
                 if len(seen) > COUNTED_WORDS:
                     yield pa.record_batch({"word": [*seen], "count": [*seen.values()]})
@@ -62,21 +81,23 @@ def vocabulary(docs: DataFrame) -> DataFrame:
 
 
 def grams(found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All grams of some words, as numbers, and where each word's begin.
+    """All grams of some marked words, as numbers, and where each word's begin.
 
-    The lowest byte is the one to predict, the next the one before it, and so
-    on; spaces stand before the word.
+    The lowest byte is the one to predict, the next is the mark, and then come
+    the bytes before it, the nearest first; spaces stand before the word.
     """
-    coded = [word if word == END else word + b" " for word in found]
+    back = DEPTH - 1
+    coded = [word[1:] if word[1:] == END else word[1:] + b" " for word in found]
     sizes = np.fromiter(map(len, coded), np.int64, len(coded))
-    line = np.frombuffer((b" " * DEPTH).join([b"", *coded]), np.uint8).astype(np.int64)
+    line = np.frombuffer((b" " * back).join([b"", *coded]), np.uint8).astype(np.int64)
     codes = line.copy()
-    for back in range(1, DEPTH + 1):
-        codes[back:] |= line[:-back] << 8 * back
+    for step in range(1, back + 1):
+        codes[step:] |= line[:-step] << 8 * (step + 1)
     starts = np.cumsum(sizes) - sizes
     keep = np.ones(len(line), bool)
-    keep[(starts + DEPTH * np.arange(len(coded)))[:, None] + np.arange(DEPTH)] = False
-    return codes[keep], starts
+    keep[(starts + back * np.arange(len(coded)))[:, None] + np.arange(back)] = False
+    marks = np.fromiter((word[0] for word in found), np.int64, len(found))
+    return codes[keep] | np.repeat(marks, sizes) << 8, starts
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -212,8 +233,11 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     rows get one result each; without training texts every decision is even.
     """
     inputs = docs.select("doc_id", text_column(docs).alias("text"), learn.alias("learn"))
-    known = staged(word_scores(staged(vocabulary(inputs), "vocabulary")), "word-scores")
-    totals = known.agg(F.sum("count").alias("tokens"), F.count_if(F.col("count") > 0).alias("words")).first()
+    scored = word_scores(staged(vocabulary(inputs), "vocabulary")).withColumn("plain", F.expr("substring(word, 2)"))
+    # The base counts a word whatever its mark.
+    counts = scored.groupBy("plain").agg(F.sum("count").alias("count"))
+    known = staged(scored.drop("count").join(counts, "plain"), "word-scores")
+    totals = known.dropDuplicates(["plain"]).agg(F.sum("count").alias("tokens"), F.count_if(F.col("count") > 0).alias("words")).first()
     tokens, kinds = totals.tokens or 0, totals.words or 0
     top = known.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).toArrow()
     frequent = docs.sparkSession.sparkContext.broadcast(
@@ -229,13 +253,13 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
                 part = batch.slice(at, 512)
                 rows, rare = [], []
                 for row, text in zip(part["row"].to_pylist(), part["text"]):
-                    found = [*words(text.as_py()), END]
+                    found = marked_words(text.as_py())
                     places = np.array([place.get(w, -1) for w in found])
-                    rows.append((len(found), sum(map(len, found)) + len(found) - 1, *table[:, places].sum(axis=1)))
+                    rows.append((len(found), sum(map(len, found)) - 1, *table[:, places].sum(axis=1)))
                     rare += [(row, found[i]) for i in np.flatnonzero(places < 0)]
                 columns = [np.array(c) for c in zip(*rows)]
                 # A word no text has marks the row that stands for the document.
-                own = [b" %d" % row for row in part["row"].to_pylist()]
+                own = [b"\n %d" % row for row in part["row"].to_pylist()]
                 yield pa.record_batch({
                     "row": part["row"], "word": pa.array(own, pa.binary()), "doc_id": part["doc_id"],
                     "n_tokens": columns[0], "n_bytes": columns[1], "n_known": columns[2].astype(np.int64),
