@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +44,7 @@ PLAIN = b"abcdefghijklmnopqrstuvwxyz0123456789.," + bytes(range(0xC0, 0x100))
 # Distinct words a task counts before it passes them on.
 COUNTED_WORDS = 400_000
 # The most frequent words, which every task holds; the rest is joined.
-FREQUENT_WORDS = 300_000
+FREQUENT_WORDS = 500_000
 # Words whose grams are looked up together.
 WORDS_PER_BATCH = 100_000
 
@@ -251,36 +252,31 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 512):
                 part = batch.slice(at, 512)
-                rows, rare = [], []
+                known_parts, rare = [], []
                 for row, text in zip(part["row"].to_pylist(), part["text"]):
                     found = marked_words(text.as_py())
-                    places = np.array([place.get(w, -1) for w in found])
-                    rows.append((len(found), sum(map(len, found)) - 1, *table[:, places].sum(axis=1)))
-                    rare += [(row, found[i]) for i in np.flatnonzero(places < 0)]
-                columns = [np.array(c) for c in zip(*rows)]
-                # A word no text has marks the row that stands for the document.
-                own = [b"\n %d" % row for row in part["row"].to_pylist()]
-                yield pa.record_batch({
-                    "row": part["row"], "word": pa.array(own, pa.binary()), "doc_id": part["doc_id"],
-                    "n_tokens": columns[0], "n_bytes": columns[1], "n_known": columns[2].astype(np.int64),
-                    "base": columns[3], "score": columns[4]})
-                if rare:
-                    nothing = {n: pa.nulls(len(rare), t) for n, t in (
-                        ("doc_id", part["doc_id"].type), ("n_tokens", pa.int64()), ("n_bytes", pa.int64()),
-                        ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()))}
-                    yield pa.record_batch({"row": pa.array([r for r, _ in rare], pa.int64()),
-                                           "word": pa.array([w for _, w in rare], pa.binary())} | nothing)
+                    places = np.fromiter(map(place.get, found, repeat(-1)), np.int64, len(found))
+                    known_parts.append((len(found), sum(map(len, found)) - 1, *table[:, places].sum(axis=1)))
+                    # A word that no text has comes first and stands for the document.
+                    rare.append([b"\n %d" % row, *compress(found, places < 0)])
+                columns = [np.array(c) for c in zip(*known_parts)]
+                own = pa.StructArray.from_arrays(
+                    [part["doc_id"], *(pa.array(c.astype(np.int64)) for c in columns[:3]), *map(pa.array, columns[3:])],
+                    ["doc_id", "n_tokens", "n_bytes", "n_known", "base", "score"])
+                yield pa.record_batch({"row": part["row"], "own": own, "words": pa.array(rare, pa.list_(pa.binary()))})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     split = (inputs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-             .mapInArrow(parts, f"row long, word binary, doc_id {kind}, n_tokens long, n_bytes long, "
-                                "n_known long, base double, score double"))
+             .mapInArrow(parts, f"row long, own struct<doc_id: {kind}, n_tokens: long, n_bytes: long, n_known: long, "
+                                "base: double, score: double>, words array<binary>")
+             .select("row", "own", F.posexplode("words").alias("pos", "word"))
+             .select("row", "word", F.when(F.col("pos") == 0, F.col("own")).alias("own")))
     rest = known.select("word", F.col("count").alias("c"), F.col("score").alias("s"))
     summed = (split.join(rest, "word", "left").groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), F.max("n_bytes").alias("n_bytes"),
-        F.sum(F.coalesce("n_known", (F.col("c") > 0).cast("long"), F.lit(0))).alias("n_known"),
-        F.sum(F.coalesce("base", F.log10(F.col("c") + 1), F.lit(0.0))).alias("base"),
-        F.sum(F.coalesce("score", "s")).alias("score")))
+        F.max("own.doc_id").alias("doc_id"), F.max("own.n_tokens").alias("n_tokens"), F.max("own.n_bytes").alias("n_bytes"),
+        F.sum(F.coalesce("own.n_known", (F.col("c") > 0).cast("long"), F.lit(0))).alias("n_known"),
+        F.sum(F.coalesce("own.base", F.log10(F.col("c") + 1), F.lit(0.0))).alias("base"),
+        F.sum(F.coalesce("own.score", "s")).alias("score")))
     return summed.select(
         "doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * F.log10(F.lit(float(tokens + kinds + 1)))).alias("base_score"),
