@@ -21,6 +21,7 @@ no words at all every target is zero.
 from __future__ import annotations
 
 import math
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -191,7 +192,6 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...], block_words: int =
 
 def passages(text: str, parts: list[dict]) -> list[str]:
     """The text of each unbroken run of words taken, white space inside as it was."""
-    import re
     spans = [m.span() for m in re.finditer(r"[^\x20\x09-\x0D]+", text)]
     found, last = [], None
     for nth, lo, hi in sorted((p["pass"], p["lo"], p["hi"]) for p in parts):

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -37,7 +38,10 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 END_ID = 0
 ID_BYTES = 4
 # Words whose ids a task remembers; when full, it starts anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
+# Whether a space follows white space, and the places where it does not.
+SPACED = re.compile(r"\s ").search
+AFTER_WORD = re.compile(r"(?<=\S) ").split
 # Tasks that number the pieces of one length.
 RANK_PARTS = 64
 
@@ -67,18 +71,10 @@ class WordIds(dict):
         """The ids of a whole text."""
         # A run of white space belongs together: only a space that follows
         # something else starts a word of its own.
-        first, *rest = text.split(" ") if not _SPACED(text) else _AFTER_WORD(text)
+        first, *rest = text.split(" ") if not SPACED(text) else AFTER_WORD(text)
         return self.ids(first) + b"".join(map(self.__getitem__, rest))
 
 
-def _spacing():
-    import re
-    return re.compile(r"\s ").search, re.compile(r"(?<=\S) ").split
-
-
-_SPACED, _AFTER_WORD = _spacing()
-
-
 @lru_cache(maxsize=1)
 def _word_ids(ranks: bytes) -> WordIds:
     return WordIds(ranks)

@@ -37,7 +37,7 @@ BATCH = 128
 RATE = 0.05
 DECAY = 1e-4
 THRESHOLD = 0.7
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 
 STATISTICS = ("bias", "upper", "digits", "symbols", "bars", "other_bytes", "distinct_words",
               "repeated_neighbours", "word_length", "length", "symbol_words", "no_words")
@@ -171,8 +171,9 @@ def train(sample: DataFrame, metadata: tuple[str, ...] = ()) -> FactorisationMac
     target = rows["target"].to_numpy().astype(float)
     width = len(STATISTICS) + 2 * len(metadata)
     if 0 < target.sum() < len(target):
-        return fit([np.array(s, np.int32) for s in rows["slots"].to_pylist()],
-                   np.array(rows["numbers"].to_pylist()), target)
+        slots = rows["slots"].combine_chunks()
+        numbers = rows["numbers"].combine_chunks().flatten().to_numpy().reshape(len(target), width)
+        return fit(np.split(slots.flatten().to_numpy(), slots.offsets.to_numpy()[1:-1]), numbers, target)
     model = FactorisationMachine(np.zeros(WORD_SLOTS + width), np.zeros((WORD_SLOTS + width, RANK)))
     share = (target.sum() + 1) / (len(target) + 2)
     model.weights[WORD_SLOTS] = np.log(share / (1 - share))  # the bias

@@ -67,7 +67,7 @@ LEAST_CONTEXTS = 4
 LEAST_SHARE = 0.01
 LEAST_RATIO = 20.0
 MOST_LEARNED = 5_000
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 
 
 def compose(parts: tuple[dict, ...]) -> tuple[dict[tuple[int, int], int], list[tuple[int, ...]]]:
