@@ -7,6 +7,7 @@ import datetime as dt
 from tracewise.operators import approximate, clusters
 from tracewise.plans import runs
 from tracewise.sources import schemas
+from tests.cohort_rows import cohort_rows
 from tests.support import duck
 
 
@@ -45,10 +46,8 @@ def test_frequent_values_on_skewed_rows(spark):
 def test_age_quartiles_within_rank_bounds(spark, small_dir):
     got = {r.hospital: r for r in runs.approx_cohort_age_quantiles(spark, small_dir).collect()}
     con = duck(small_dir)
-    from tracewise.operators.cohort import COHORT_EXTRACT_SQL
     ref = con.execute("SELECT max(run_date) FROM audit_snapshots").fetchone()[0]
-    people = con.execute(f"SELECT DISTINCT patient_id, hospital, birth_date FROM ({COHORT_EXTRACT_SQL}) "
-                         "WHERE birth_date IS NOT NULL").fetchall()
+    people = {(r[0], r[10], r[6]) for r in cohort_rows(small_dir) if r[6]}
     ages: dict = {}
     for _, hospital, born in people:
         age = ref.year - born.year - ((ref.month, ref.day) < (born.month, born.day))

@@ -24,9 +24,7 @@ CASES = {
     "latest_hospital": (runs.latest_hospital, cohort.LATEST_HOSPITAL_SQL),
     "distinct_rows": (runs.distinct_rows, cohort.DISTINCT_SNAPSHOT_ROWS_SQL),
     "strip_delimiters": (runs.strip_delimiters, cohort.STRIP_NAME_COMMAS_SQL),
-    "cohort_extract": (runs.cohort_extract, cohort.COHORT_EXTRACT_SQL),
     "snapshot_read": (runs.snapshot_read, audit.LATEST_SNAPSHOT_TEXT_SQL),
-    "snapshot_write": (runs.snapshot_write, snapshots.STORED_LATEST_RUN_SQL),
     "last_row_per_key": (runs.last_row_per_key, audit.GREATEST_ROW_PER_PATIENT_SQL),
     "request_projection": (runs.request_projection, audit.REQUEST_FIELDS_SQL),
     "request_batches": (runs.request_batches, audit.BATCH_SUMMARY_SQL),
@@ -58,15 +56,12 @@ CASES = {
     "pending_death_updates": (runs.pending_death_updates, writeback.PENDING_DEATH_UPDATES_SQL),
     "deaths_entered_since_snapshot": (runs.deaths_entered_since_snapshot,
                                       writeback.DEATHS_ENTERED_SINCE_SNAPSHOT_SQL),
-    "cohort_identifier_gaps": (runs.cohort_identifier_gaps, quality.IDENTIFIER_GAPS_SQL),
-    "cohort_duplicate_patients": (runs.cohort_duplicate_patients, quality.MULTIPLIED_PATIENTS_SQL),
     "shared_nhs_numbers": (runs.shared_nhs_numbers, quality.SHARED_NATIONAL_NUMBERS_SQL),
     "conflicting_manual_demographics": (runs.conflicting_manual_demographics,
                                         quality.CONFLICTING_MANUAL_ROWS_SQL),
     "cross_source_dob_mismatch": (runs.cross_source_dob_mismatch,
                                   quality.FEED_BIRTH_DATE_MISMATCH_SQL),
     "registry_integrity_check": (runs.registry_integrity_check, quality.REGISTRY_VIOLATIONS_SQL),
-    "cohort_by_postcode_area": (runs.cohort_by_postcode_area, quality.POSTCODE_AREA_COUNTS_SQL),
     "national_number_format_check": (runs.national_number_format_check,
                                      quality.NATIONAL_NUMBER_FORMAT_SQL),
     "findings_summary": (runs.findings_summary, quality.FINDINGS_PER_MESSAGE_SQL),
@@ -74,16 +69,15 @@ CASES = {
     "response_file_stats": (runs.response_file_stats, quality.REPLY_FILE_STATS_SQL),
     "unanswered_patients": (runs.unanswered_patients, quality.UNANSWERED_PATIENTS_SQL),
     "trace_code_summary": (runs.trace_code_summary, quality.TRACE_CODE_COUNTS_SQL),
-    "trace_request_job": (runs.trace_request_job, jobs.REQUEST_ROWS_SQL),
     "trace_reconcile_job": (runs.trace_reconcile_job, reconcile.ALL_FINDINGS_SQL),
     "report_write": (runs.report_write, jobs.REPORT_SIZES_SQL),
 }
 
 # The odd tables (NULLs, repeats, repeated keys) are checked for the
 # queries whose inputs they exercise most.
-ODD = ["cohort_extract", "latest_hospital", "all_findings", "apply_death_dates",
+ODD = ["latest_hospital", "all_findings", "apply_death_dates",
        "registry_integrity_check", "snapshot_run_diff", "response_file_stats",
-       "conflicting_manual_demographics", "shared_nhs_numbers", "cohort_duplicate_patients",
+       "conflicting_manual_demographics", "shared_nhs_numbers",
        "unanswered_patients"]
 
 

@@ -48,5 +48,5 @@ def strict_iso_date(c: Column) -> Column:
     Anything else, such as ``--``, ``1980-1-``, ``1980-13-45``, ``1980-02-30``
     or longer text, is NULL.
     """
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
                   F.try_to_date(c, "yyyy-MM-dd"))

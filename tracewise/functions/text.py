@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 # quotes inside) that ends at a comma or the end of the line, or else any
 # run of non-commas.  The line is prefixed with a comma so every field,
 # including an empty first one, is preceded by exactly one delimiter and no
-# match is empty.
-_CSV_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# match is empty.  Possessive repetition keeps long quoted fields off the stack.
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
 
 
 def blank_to_null(c: Column) -> Column:
@@ -52,4 +52,4 @@ def join_names(first: Column, last: Column) -> Column:
 
 def strict_int(c: Column) -> Column:
     """Text of an optionally signed decimal integer as INT, else NULL."""
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("int"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracewise.functions import AUTOFILL_DAY, AUTOFILL_MONTH_AND_DAY
-from tracewise.operators.cohort import (COHORT_EXTRACT_SQL, IDENTIFIER_GROUPS, MANUAL,
+from tracewise.operators.cohort import (IDENTIFIER_GROUPS, MANUAL,
                                         source_filter)
 from tracewise.operators.reconcile import FINDINGS_CTE, LATEST_SNAPSHOT_CTE
 from tracewise.operators.audit import last_row_per_key
@@ -210,7 +210,7 @@ def trace_code_summary(projection: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 
 def _strict_bigint(c: Column) -> Column:
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("bigint"))
 
 
 def response_file_stats(lines: DataFrame, records: DataFrame, snapshot: DataFrame,
@@ -259,25 +259,6 @@ def response_file_stats(lines: DataFrame, records: DataFrame, snapshot: DataFram
 # Expected-result SQL (DuckDB dialect, tables registered as views under their own
 # names) stating what each check returns, used to test the plans.
 
-IDENTIFIER_GAPS_SQL = f"""
-WITH ex AS ({COHORT_EXTRACT_SQL}),
-p AS (SELECT hospital, patient_id, bool_or(nhs_no IS NOT NULL) AS n,
-             bool_or(birth_date IS NOT NULL) AS b, bool_or(postcode IS NOT NULL) AS c
-      FROM ex GROUP BY hospital, patient_id)
-SELECT hospital, count(*) AS patients, count(*) FILTER (WHERE NOT n) AS missing_nhs,
-       count(*) FILTER (WHERE NOT b) AS missing_birth_date,
-       count(*) FILTER (WHERE NOT c) AS missing_postcode
-FROM p GROUP BY hospital
-"""
-
-MULTIPLIED_PATIENTS_SQL = f"""
-WITH ex AS ({COHORT_EXTRACT_SQL})
-SELECT patient_id, count(*) AS extract_rows, count(DISTINCT nhs_no) AS nhs_numbers,
-       count(DISTINCT postcode) AS postcodes,
-       count(DISTINCT {{'f': first_name, 'l': last_name}}) AS name_pairs
-FROM ex GROUP BY patient_id HAVING count(*) >= 2
-"""
-
 SHARED_NATIONAL_NUMBERS_SQL = """
 SELECT number, count(DISTINCT patient_id) AS patients,
        list_sort(list(DISTINCT patient_id)) AS patient_ids
@@ -330,16 +311,6 @@ UNION ALL SELECT 'repeated_number_rows',
   (SELECT count(*) FROM patient_numbers) - (SELECT count(*) FROM (SELECT DISTINCT * FROM patient_numbers))
 """
 
-POSTCODE_AREA_COUNTS_SQL = f"""
-WITH ex AS ({COHORT_EXTRACT_SQL}),
-n AS (SELECT patient_id, upper(regexp_replace(postcode, '^\\s+|\\s+$', '', 'g')) AS p
-      FROM ex WHERE postcode IS NOT NULL)
-SELECT CASE WHEN strpos(p, ' ') > 0 THEN split_part(p, ' ', 1)
-            WHEN length(p) <= 3 THEN p ELSE left(p, length(p) - 3) END AS area,
-       count(DISTINCT patient_id) AS patients
-FROM n GROUP BY 1
-"""
-
 NATIONAL_NUMBER_FORMAT_SQL = """
 SELECT patient_id, number, source_type,
        CASE WHEN regexp_full_match(replace(number, ' ', ''), '[0-9]{10}') THEN 'spaces'

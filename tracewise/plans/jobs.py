@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracewise.operators import audit, cohort, reconcile as rec, writeback
-from tracewise.operators.cohort import COHORT_EXTRACT_SQL
 from tracewise.operators.reconcile import FINDINGS_CTE
 from tracewise.sources import responses, schemas, snapshots as snap
 from tracewise.sources.tables import read_written, write_table
@@ -211,14 +210,6 @@ def read_corrected(spark: SparkSession, registry_out: str) -> DataFrame:
 
 # Expected-result SQL (DuckDB dialect, tables registered as views under their own
 # names) stating what the jobs return, used to test the plans.
-REQUEST_ROWS_SQL = f"""
-WITH ex AS ({COHORT_EXTRACT_SQL})
-SELECT patient_id AS id, nhs_no, first_name AS forename, last_name AS surname, birth_date,
-       death_date, gender AS sex, postcode, CAST(40305 AS BIGINT) AS request_number,
-       CAST((row_number() OVER (ORDER BY patient_id) - 1) // 450000 + 1 AS INTEGER) AS batch_no
-FROM ex
-"""
-
 REPORT_SIZES_SQL = f"""
 WITH {FINDINGS_CTE}
 SELECT 'TRACED DATA' AS report, (SELECT count(*) FROM traced) AS row_count, 28 AS column_count

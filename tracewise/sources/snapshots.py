@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracewise.functions import blank_to_null
-from tracewise.operators.cohort import COHORT_EXTRACT_SQL
 from tracewise.sources import schemas
 from tracewise.sources.tables import read_written
 
@@ -96,15 +95,3 @@ def open_store(spark: SparkSession, store_path: str, fmt: str = "parquet") -> Da
     """All runs of a snapshot store, with the declared snapshot schema."""
     return read_written(spark, store_path, schemas.AUDIT_SNAPSHOTS, fmt).select(
         *schemas.SNAPSHOT_COLUMNS, "run_date")
-
-
-# Expected-result SQL (DuckDB dialect, tables registered as views under their own
-# names) stating what saving the cohort as the latest run stores.
-STORED_LATEST_RUN_SQL = f"""
-WITH ex AS ({COHORT_EXTRACT_SQL})
-SELECT CAST(patient_id AS VARCHAR) AS patient_id, nhs_no, chi_no, hsc_no, first_name, last_name,
-       strftime(birth_date, '%Y-%m-%d') AS birth_date, strftime(death_date, '%Y-%m-%d') AS death_date,
-       CAST(gender AS VARCHAR) AS gender, postcode, hospital,
-       (SELECT max(run_date) FROM audit_snapshots) AS run_date
-FROM ex
-"""
