@@ -91,3 +91,15 @@ def test_blank_commas_names_ints(spark):
                      strict_int(F.col("g")).alias("g")).collect()
     assert [tuple(r) for r in rows] == [(None, "Lee Jr", "Ann", 12), (" ", "ab", None, None),
                                        (None, None, "Ann Lee", -3)]
+
+
+def test_very_long_quoted_fields(spark):
+    line = 'a,"' + 'x' * 1_000_000 + '","' + '""' * 300_000 + '",b'
+    got = spark.createDataFrame([(line,)], "line string").select(csv_fields(F.col("line"))).first()[0]
+    assert [len(f) for f in got] == [1, 1_000_000, 300_000, 1]
+
+
+def test_a_final_newline_is_not_a_number_or_date(spark):
+    row = spark.createDataFrame([("12\n", "2020-01-02\n")], "n string, d string").select(
+        strict_int(F.col("n")), strict_iso_date(F.col("d"))).first()
+    assert tuple(row) == (None, None)

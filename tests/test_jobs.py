@@ -9,6 +9,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from tracewise.operators import audit, reconcile as rec
 from tracewise.plans import jobs
 from tracewise.sources import schemas, snapshots as snap
@@ -118,6 +120,28 @@ def test_stage_two_rerun_skips_done_steps_and_equals_clean_run(spark, small_dir)
     assert not os.path.isdir(out.path("rejects"))
 
 
+def test_stage_two_refuses_a_folder_of_other_inputs(spark, small_dir):
+    root = _tmp()
+    _stage_two(spark, small_dir, root)
+    with pytest.raises(jobs.InputsChanged, match="reply"):
+        jobs.trace_reconcile_job(
+            read_table(spark, small_dir, "audit_snapshots"),
+            read_table(spark, small_dir, "trace_response_lines").where("line_no <> 5"),
+            read_table(spark, small_dir, "patient_demographics"),
+            root, f"{root}/registry", now=T(2026, 9, 21))
+    assert spark.read.parquet(f"{root}/death_date_changes").count() > 0
+
+
+def test_failed_report_leaves_the_registry_unpublished(spark, small_dir, monkeypatch):
+    def fail(*_):
+        raise OSError("no space")
+    monkeypatch.setattr(jobs.rec, "category_report", fail)
+    root = _tmp()
+    with pytest.raises(OSError):
+        _stage_two(spark, small_dir, root)
+    assert not os.path.isdir(f"{root}/registry")
+
+
 def test_empty_reply_gives_seven_empty_reports_with_columns(spark, small_dir):
     root = _tmp()
     lines = spark.createDataFrame([("f", 0, "HDR,1"), ("f", 1, "TRL,0,END")],

@@ -1,17 +1,24 @@
-"""The finding triage model: held-out quality and a complete ranking."""
+"""The finding triage model: quality on other patients and a complete ranking."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tracewise.operators import triage
 from tracewise.plans import runs
+from tracewise.sources.tables import read_table
 
 
-def test_model_beats_chance_on_held_out_findings(spark, mid_dir):
-    labelled = runs.triage_training_set(spark, mid_dir).cache()
-    assert labelled.select("label").distinct().count() == 2
-    assert triage.held_out_auc(labelled) > 0.8
+def test_model_beats_chance_on_other_patients(spark, mid_dir):
+    labelled = triage.reviewed_findings(read_table(spark, mid_dir, "review_outcomes"))
+    assert triage.held_out_auc(labelled) > 0.6
+
+
+def test_one_kind_of_decision_is_refused(spark, small_dir):
+    labelled = triage.reviewed_findings(read_table(spark, small_dir, "review_outcomes"))
+    with pytest.raises(ValueError, match="both kinds"):
+        triage.train_triage_models(labelled.where("label = 1"))
 
 
 def test_every_current_discrepancy_is_ranked_once(spark, small_dir):

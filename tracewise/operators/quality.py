@@ -149,7 +149,7 @@ def cohort_by_postcode_area(extract: DataFrame) -> DataFrame:
 
 def national_number_format_check(numbers: DataFrame) -> DataFrame:
     """National numbers not stored as exactly ten digits: spaced or malformed."""
-    ten_digits = r"^[0-9]{10}$"
+    ten_digits = r"^[0-9]{10}\z"
     national = numbers.where((F.col("number_group_id") == NATIONAL_GROUP)
                              & ~F.coalesce(F.col("number").rlike(ten_digits), F.lit(False)))
     spaced = F.translate(F.col("number"), " ", "").rlike(ten_digits)

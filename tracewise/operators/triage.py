@@ -1,21 +1,22 @@
 """Ranking findings by how likely they are genuine registry errors.
 
-For each discrepancy the registry team decides whether the registry or
-the tracing service is wrong.  Past decisions are visible in the data: when a
-finding raised against an earlier snapshot run is followed, in the next
-run, by a registry value equal to the traced one, the registry was
-corrected and the finding was genuine; when the registry kept its value it
-was a false alarm (or is still open).  Those outcomes label the findings
-of the earlier run; a logistic regression over features of each finding
-(its category and kind, how the two values differ) is trained on them
-with Spark MLlib and scores the latest run's findings.
-
-Autofill notices are not discrepancies and are neither labelled nor
-scored.
+Reviewers decide for each finding of a run whether the registry was wrong
+or the finding a false alarm.  A logistic regression learns from all of
+these decisions, by what a finding says and how its two values differ, and
+scores the findings of the latest run; open findings are never taken for
+false alarms.
+
+A patient's findings resemble each other from run to run.  So patients are
+split in two halves, each half is scored by the model trained on the other,
+and quality is measured the same way.
+
+Autofill notices are not discrepancies and are not scored.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -26,68 +27,54 @@ from pyspark.sql import functions as F
 
 from tracewise.functions import AUTOFILL_DAY, AUTOFILL_MONTH_AND_DAY
 from tracewise.operators import reconcile as rec
-from tracewise.operators.audit import last_row_per_key, number_rows
+from tracewise.operators.audit import number_rows
+
+CATEGORICAL = ["category", "message"]
+NUMERIC = ["registry_missing", "edit_share", "length_gap", "case_only", "spacing_only", "same_digits"]
+GENUINE, FALSE_ALARM = "genuine", "false alarm"
+MOST_ITERATIONS = 500
+
+
+class NotConverged(RuntimeError):
+    """The regression did not settle; its scores would mean little."""
+
+
+def _autofill() -> Column:
+    return F.col("message").isin(AUTOFILL_MONTH_AND_DAY, AUTOFILL_DAY)
 
-CATEGORICAL = ["category", "message", "trace_code"]
-NUMERIC = ["registry_missing", "edit_distance", "length_gap", "case_only", "spacing_only",
-           "same_digits", "has_hospital", "alias_present"]
 
-# Registry column a correction of each category would change.
-CORRECTED_COLUMN = {rec.NHS_NUM_DIFF: "nhs_no", rec.DOB_DIFF: "birth_date",
-                    rec.DOD_DIFF: "death_date", rec.SEX_DIFF: "gender",
-                    rec.POSTCODE_DIFF: "postcode"}
+def discrepancies(findings: DataFrame) -> DataFrame:
+    """Findings but for autofill notices."""
+    return findings.where(~_autofill()).select(*rec.FINDING_COLUMNS)
 
 
-def discrepancies(in_context: DataFrame) -> DataFrame:
-    """Findings with their traced row's columns, autofill notices left out."""
-    return in_context.where(~F.col("message").isin(AUTOFILL_MONTH_AND_DAY, AUTOFILL_DAY))
+def reviewed_findings(outcomes: DataFrame) -> DataFrame:
+    """Decided findings of past runs with ``label`` 1 if genuine, 0 if a false alarm.
+
+    A finding reviewed twice counts twice; undecided ones are left out.
+    """
+    decided = outcomes.where(F.col("decision").isin(GENUINE, FALSE_ALARM) & ~_autofill())
+    return decided.select(*rec.FINDING_COLUMNS, (F.col("decision") == GENUINE).cast("double").alias("label"))
 
 
 def _squash(c: Column) -> Column:
-    return F.regexp_replace(F.coalesce(c, F.lit("")), r"\s", "")
+    return F.regexp_replace(c, r"\s", "")
 
 
 def finding_features(findings: DataFrame) -> DataFrame:
-    """Numeric and categorical features describing how the two values differ."""
-    r, t = F.coalesce(F.col("registry_value"), F.lit("")), F.col("traced_value")
+    """What a finding says, how its values differ, and the half its patient is in."""
+    r, t = (F.coalesce(F.col(c), F.lit("")) for c in ("registry_value", "traced_value"))
+    longer = F.greatest(F.length(r), F.length(t), F.lit(1))
     return findings.select(
         "*",
         F.col("registry_value").isNull().cast("double").alias("registry_missing"),
-        F.least(F.levenshtein(r, t), F.lit(20)).cast("double").alias("edit_distance"),
-        F.abs(F.length(r) - F.length(t)).cast("double").alias("length_gap"),
+        (F.levenshtein(r, t) / longer).alias("edit_share"),
+        (F.abs(F.length(r) - F.length(t)) / longer).alias("length_gap"),
         ((F.upper(r) == F.upper(t)) & (r != t)).cast("double").alias("case_only"),
         ((_squash(r) == _squash(t)) & (r != t)).cast("double").alias("spacing_only"),
         (F.regexp_replace(r, "[^0-9]", "") == F.regexp_replace(t, "[^0-9]", ""))
         .cast("double").alias("same_digits"),
-        F.col("hospital").isNotNull().cast("double").alias("has_hospital"),
-        (F.col("traced_alias_first_name").isNotNull()
-         | F.col("traced_alias_last_name").isNotNull()).cast("double").alias("alias_present"),
-        F.coalesce(F.col("trace_code"), F.lit("")).alias("_trace_code"),
-    ).drop("trace_code").withColumnRenamed("_trace_code", "trace_code")
-
-
-def past_outcomes(earlier_findings: DataFrame, later_snapshot: DataFrame) -> DataFrame:
-    """Label findings of an earlier run by what the next run's registry holds.
-
-    ``label`` is 1 when the later registry value equals the traced value
-    (for names: when either later name equals its traced name, ignoring
-    case), 0 otherwise, including patients missing from the later run.
-    """
-    later = last_row_per_key(later_snapshot.where(F.col("patient_id").isNotNull()))
-    later = later.select(F.col("patient_id").try_cast("bigint").alias("patient_id"),
-                         *[F.col(c).alias(f"later_{c}") for c in later.columns if c != "patient_id"])
-    joined = earlier_findings.join(later, "patient_id", "left")
-    corrected = F.lit(False)
-    for category, column in CORRECTED_COLUMN.items():
-        corrected = F.when(F.col("category") == category,
-                           F.coalesce(F.col(f"later_{column}") == F.col("traced_value"),
-                                      F.lit(False))).otherwise(corrected)
-    names = (F.upper(F.col("later_first_name")) == F.upper(F.col("traced_first_name"))) | (
-        F.upper(F.col("later_last_name")) == F.upper(F.col("traced_last_name")))
-    corrected = F.when(F.col("category") == rec.NAME_DIFF,
-                       F.coalesce(names, F.lit(False))).otherwise(corrected)
-    return joined.withColumn("label", corrected.cast("double")).drop(
-        *[c for c in joined.columns if c.startswith("later_")])
+        F.pmod(F.xxhash64("patient_id"), F.lit(2)).alias("half"))
 
 
 def triage_pipeline() -> Pipeline:
@@ -98,38 +85,48 @@ def triage_pipeline() -> Pipeline:
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC,
                                 outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=MOST_ITERATIONS,
                                regParam=0.01, elasticNetParam=0.0)
     return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
-def train_triage_model(labelled: DataFrame) -> PipelineModel:
-    """Fit the pipeline; the training rows are persisted while the indexer
-    and the optimiser pass over them."""
+def train_triage_models(labelled: DataFrame) -> list[PipelineModel]:
+    """For each half of the patients, a model trained on the other half."""
     features = finding_features(labelled).persist()
     try:
-        return triage_pipeline().fit(features)
+        kinds = {(r.half, r.label) for r in features.select("half", "label").distinct().collect()}
+        if len(kinds) < 4:
+            raise ValueError("past runs need decided findings of both kinds in both halves of the patients")
+        models = [triage_pipeline().fit(features.where(F.col("half") != half)) for half in (0, 1)]
     finally:
         features.unpersist()
+    if any(m.stages[-1].summary.totalIterations >= MOST_ITERATIONS for m in models):
+        raise NotConverged(f"no stable weights after {MOST_ITERATIONS} iterations")
+    return models
+
+
+def score_findings(models: list[PipelineModel], findings: DataFrame) -> DataFrame:
+    """Findings with MLlib's prediction columns, each from the model that did not see the patient."""
+    features = finding_features(findings)
+    return reduce(DataFrame.unionByName, (
+        model.transform(features.where(F.col("half") == half)) for half, model in enumerate(models)))
 
 
-def held_out_auc(labelled: DataFrame, train_share: float = 0.8, seed: int = 7) -> float:
-    """Area under the ROC curve on findings held out of training."""
-    train, test = labelled.randomSplit([train_share, 1 - train_share], seed=seed)
-    model = train_triage_model(train)
-    scored = model.transform(finding_features(test))
+def held_out_auc(labelled: DataFrame) -> float:
+    """Area under the ROC curve, each patient scored by the model trained on others."""
+    scored = score_findings(train_triage_models(labelled), labelled)
     return BinaryClassificationEvaluator(labelCol="label",
                                          rawPredictionCol="rawPrediction").evaluate(scored)
 
 
-def rank_findings(model: PipelineModel, findings: DataFrame) -> DataFrame:
+def rank_findings(models: list[PipelineModel], findings: DataFrame) -> DataFrame:
     """Findings with ``score`` (probability the registry is wrong) and
     ``priority`` (1 = review first).
 
     Priorities come from the same range-partitioned numbering as request
     batches, so no single task sorts every finding.
     """
-    scored = model.transform(finding_features(findings)).select(
+    scored = score_findings(models, findings).select(
         *rec.FINDING_COLUMNS,
         vector_to_array(F.col("probability"))[1].alias("score"))
     order = scored.withColumn("_order", -F.col("score"))

@@ -95,6 +95,33 @@ def record_step(spark: SparkSession, outputs: ReconcileOutputs, name: str) -> No
      .option("partitionOverwriteMode", "dynamic").parquet(outputs.ledger))
 
 
+class InputsChanged(ValueError):
+    """The output folder holds steps of a run over other inputs or settings."""
+
+
+def claim_outputs(spark: SparkSession, outputs: ReconcileOutputs, snapshots: DataFrame,
+                  lines: DataFrame, **settings) -> None:
+    """Tie the output folder to this run's inputs; refuse it if tied to others.
+
+    Recorded are a row count and an order-free checksum of the latest
+    snapshot run and of the reply's lines, and the run's settings.
+    """
+    found = {name: str(value) for name, value in settings.items()}
+    for name, table in (("snapshot", snap.latest_run(snapshots)), ("reply", lines)):
+        found[name] = " ".join(map(str, table.agg(
+            F.count(F.lit(1)), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first()))
+    path = outputs.path("_inputs")
+    try:
+        known = {r.name: r.value for r in spark.read.parquet(path).collect()}
+    except AnalysisException:
+        spark.createDataFrame(sorted(found.items()), "name string, value string").coalesce(1).write.parquet(path)
+        return
+    changed = sorted(n for n in found if known.get(n) != found[n])
+    if changed:
+        raise InputsChanged(f"{outputs.root} belongs to a run with other inputs ({', '.join(changed)}); "
+                            "choose a new output folder")
+
+
 def _run_steps(spark: SparkSession, outputs: ReconcileOutputs, done: set[str],
                steps: dict[str, Callable[[], None]], parallelism: int) -> None:
     """Run the steps not yet in the ledger, as concurrent Spark jobs.
@@ -140,6 +167,8 @@ def trace_reconcile_job(snapshots: DataFrame, lines: DataFrame, demographics: Da
     """
     spark = lines.sparkSession
     out = ReconcileOutputs(out_dir)
+    claim_outputs(spark, out, snapshots, lines, user_id=user_id, now=now, only_if_null=only_if_null,
+                  report_format=report_format)
     done = _completed_steps(spark, out.ledger)
     latest = snap.snapshot_read(snapshots)
 
@@ -169,7 +198,10 @@ def trace_reconcile_job(snapshots: DataFrame, lines: DataFrame, demographics: Da
     _run_steps(spark, out, done, reports, parallelism)
     in_context.unpersist()
 
-    changes = writeback.death_date_changes(traced)
+    # The change set is an output of its own: all that a live registry needs to merge.
+    _run_steps(spark, out, done, {"changes": lambda: write_table(
+        writeback.death_date_changes(traced), out.path("death_date_changes"))}, 1)
+    changes = spark.read.parquet(out.path("death_date_changes"))
     corrected = writeback.apply_death_dates(demographics, changes, user_id, now, only_if_null)
     _run_steps(spark, out, done, {"writeback": lambda: write_table(corrected, registry_out)}, 1)
     return spark.read.parquet(out.path("findings"))

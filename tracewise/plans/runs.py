@@ -363,12 +363,13 @@ def trace_request_job(spark: SparkSession, base_dir: str, run_date=None,
                       max_rows: int = audit.MAX_REQUEST_ROWS) -> DataFrame:
     """Stage one into a new snapshot store; returns the request as written.
 
-    By default the run is dated by the run clock.  The request is built from
-    that run's partition alone, so earlier runs need not be in the store.
+    By default the run is dated by the run clock.  The store starts with the
+    runs saved so far; a run of the same day is replaced, the others stay.
     """
     t = _t(spark, base_dir)
     run_date = run_date or DEFAULT_RUN_TIME.date()
     store = work_dir(spark, "snapshot-store")
+    snap.import_snapshots(t["audit_snapshots"], store)
     return jobs.trace_request_job(t.registry(), store, work_dir(spark, "request"), run_date,
                                   request_number, max_rows)
 
@@ -418,26 +419,10 @@ def identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- triage ---------------------------------------------------------------
 
-def _runs_newest_first(t: TableSet) -> list:
-    return [r[0] for r in t["audit_snapshots"].select("run_date").distinct()
-            .orderBy(F.col("run_date").desc()).limit(2).collect()]
-
-
-def triage_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Findings of the previous snapshot run, labelled by the latest run's registry."""
-    t = _t(spark, base_dir)
-    latest_date, earlier_date = _runs_newest_first(t)
-    earlier = snap.snapshot_read(t["audit_snapshots"], earlier_date)
-    later = snap.snapshot_read(t["audit_snapshots"], latest_date)
-    earlier_findings = triage.discrepancies(
-        rec.findings_in_context(rec.traced_data(_projection(t), earlier)))
-    return triage.past_outcomes(earlier_findings, later)
-
-
 def finding_triage_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Latest-run findings ranked by how likely the registry is wrong, from a
-    model trained on the previous run's outcomes."""
+    """Latest-run findings ranked by how likely the registry is wrong, learned
+    from the reviewers' decisions on past runs."""
     t = _t(spark, base_dir)
-    model = triage.train_triage_model(triage_training_set(spark, base_dir))
+    models = triage.train_triage_models(triage.reviewed_findings(t["review_outcomes"]))
     current = triage.discrepancies(rec.findings_in_context(_traced(t)))
-    return triage.rank_findings(model, current)
+    return triage.rank_findings(models, current)
