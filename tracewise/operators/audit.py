@@ -30,7 +30,7 @@ SNAPSHOT_HEADINGS = {
 }
 
 
-def last_row_per_key(snapshot: DataFrame, key: str = "patient_id",
+def last_row_per_key(snapshot: DataFrame, key: str | list[str] = "patient_id",
                      order: list[str] | None = None) -> DataFrame:
     """One row per ``key``: the greatest by ``order`` (text, NULL lowest).
 
@@ -38,8 +38,9 @@ def last_row_per_key(snapshot: DataFrame, key: str = "patient_id",
     result does not depend on how rows were read.  A rank-1 window filter
     lets Spark keep only each task's leading row per key before the shuffle.
     """
-    order = order or [c for c in snapshot.columns if c != key]
-    greatest_first = Window.partitionBy(key).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    keys = [key] if isinstance(key, str) else key
+    order = order or [c for c in snapshot.columns if c not in keys]
+    greatest_first = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
     return (snapshot.withColumn("_rank", F.row_number().over(greatest_first))
             .where(F.col("_rank") == 1).drop("_rank"))
 

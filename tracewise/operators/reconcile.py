@@ -68,26 +68,25 @@ def unmatched_responses(projection: DataFrame, snapshot: DataFrame) -> DataFrame
 
 def repaired_dates(projection: DataFrame) -> DataFrame:
     """Long form of the date repair: one row per record and non-NULL traced date."""
-    parts = []
-    for field, column in (("birth", "traced_birth_date"), ("death", "traced_death_date")):
-        raw = F.col(column)
-        parts.append(projection.where(raw.isNotNull()).select(
-            "file_name", "line_no", F.lit(field).alias("field"), raw.alias("raw"),
-            repair_partial_date(raw).alias("repaired"),
-            partial_date_autofill(raw).alias("autofill")))
-    return parts[0].unionByName(parts[1])
+    dates = F.array(*(F.struct(F.lit(field).alias("field"), F.col(column).alias("raw"))
+                      for field, column in (("birth", "traced_birth_date"), ("death", "traced_death_date"))))
+    raw = F.col("raw")
+    return projection.select("file_name", "line_no", F.inline(dates)).where(raw.isNotNull()).select(
+        "*", repair_partial_date(raw).alias("repaired"), partial_date_autofill(raw).alias("autofill"))
 
 
-def traced_data(projection: DataFrame, snapshot: DataFrame) -> DataFrame:
+def traced_data(projection: DataFrame, snapshot: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Each accepted record joined to its patient's collapsed snapshot row.
 
     ``snapshot`` is one run's text rows (empty text as NULL); repeated ids
     are collapsed by :func:`last_row_per_key` first, so a record matches at
-    most one row.  Traced dates are repaired, with the fill noted.
+    most one row.  Traced dates are repaired, with the fill noted.  Columns in
+    ``by``, which both sides have, keep several runs apart.
     """
-    collapsed = last_row_per_key(snapshot.where(F.col("patient_id").isNotNull()))
-    joined = projection.join(collapsed, projection["record_id"] == collapsed["patient_id"])
+    collapsed = last_row_per_key(snapshot.where(F.col("patient_id").isNotNull()), ["patient_id", *by])
+    joined = projection.withColumn("patient_id", F.col("record_id")).join(collapsed, ["patient_id", *by])
     return joined.select(
+        *by,
         F.col("patient_id").try_cast("bigint").alias("patient_id"),
         *schemas.SNAPSHOT_COLUMNS[1:],
         *[repair_partial_date(F.col(c)).alias(c) if c in ("traced_birth_date", "traced_death_date")

@@ -21,20 +21,21 @@ from tracewise.operators.reconcile import LATEST_SNAPSHOT_CTE, TRACED_CTE
 # Registry user recorded as the editor of tracing corrections.
 TRACE_USER_ID = 2518
 
-def death_date_changes(traced: DataFrame) -> DataFrame:
+def death_date_changes(traced: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Dates of death the service knows and the snapshot lacks, one per patient.
 
     Only traced dates that are valid calendar days count.  A patient with
     several gets the earliest; its ``autofill`` is that of a row giving the
     date, no notice preferred, then the smaller notice.  The choice is one
-    ``min`` over a struct, combined map-side before the shuffle.
+    ``min`` over a struct, combined map-side before the shuffle.  Columns in
+    ``by`` keep several runs apart.
     """
     valid = strict_iso_date(F.col("traced_death_date"))
     candidates = traced.where(F.col("death_date").isNull() & valid.isNotNull()).select(
-        "patient_id", F.struct(valid.alias("d"), F.col("death_autofill").isNotNull().alias("k"),
+        *by, "patient_id", F.struct(valid.alias("d"), F.col("death_autofill").isNotNull().alias("k"),
                                F.col("death_autofill").alias("a")).alias("c"))
-    return candidates.groupBy("patient_id").agg(F.min("c").alias("c")).select(
-        "patient_id", F.col("c.d").alias("date_of_death"), F.col("c.a").alias("autofill"))
+    return candidates.groupBy(*by, "patient_id").agg(F.min("c").alias("c")).select(
+        *by, "patient_id", F.col("c.d").alias("date_of_death"), F.col("c.a").alias("autofill"))
 
 
 def _timestamp(now) -> F.Column:

@@ -15,11 +15,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracewise.operators import (approximate, audit, clusters, cohort, quality,
-                                 reconcile as rec, triage, writeback)
-from tracewise.plans import jobs
+from tracewise.operators import (approximate, audit, clusters, cohort, duplicates, quality,
+                                 reconcile as rec, recovery, request_layout, reviews, survival,
+                                 triage, writeback)
+from tracewise.plans import backlog, jobs
 from tracewise.session import work_dir
-from tracewise.sources import responses, schemas, snapshots as snap
+from tracewise.sources import reply_files, responses, schemas, snapshots as snap
 from tracewise.sources.tables import TableSet, read_written, registry_scan as scan_registry
 from tracewise.sources.tables import write_table
 
@@ -426,3 +427,57 @@ def finding_triage_model(spark: SparkSession, base_dir: str) -> DataFrame:
     models = triage.train_triage_models(triage.reviewed_findings(t["review_outcomes"]))
     current = triage.discrepancies(rec.findings_in_context(_traced(t)))
     return triage.rank_findings(models, current)
+
+
+# ---- raw reply files, and what to do about open findings ------------------
+
+def reply_files_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Numbered text lines of every raw reply file."""
+    return reply_files.file_lines(_t(spark, base_dir)["trace_response_files"])
+
+
+def reply_file_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records of every raw reply file, those over several lines in one piece."""
+    return reply_files.file_records(_t(spark, base_dir)["trace_response_files"])
+
+
+def reply_backlog_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dates of death that a backlog of raw reply files reveals, per run."""
+    t = _t(spark, base_dir)
+    return backlog.reply_backlog_job(t["trace_response_files"], t["audit_snapshots"], work_dir(spark, "backlog"))
+
+
+def request_file_layout(spark: SparkSession, base_dir: str, request_number: int = DEFAULT_REQUEST_NUMBER,
+                        max_rows: int = audit.MAX_REQUEST_ROWS) -> DataFrame:
+    """Write the latest snapshot's request as the service's text files; returns their lines."""
+    batched = audit.assign_batches(audit.request_projection(_latest_snapshot(_t(spark, base_dir))),
+                                   request_number, max_rows)
+    lines = request_layout.request_lines(batched)
+    request_layout.write_request_files(lines, work_dir(spark, "request-files"), max_rows)
+    return lines
+
+
+def findings_with_past_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Findings with earlier decisions; those without one are stored as a worklist."""
+    t = _t(spark, base_dir)
+    path = work_dir(spark, "reviews")
+    write_table(reviews.with_past_reviews(rec.all_findings(_traced(t)), t["review_outcomes"]), f"{path}/findings")
+    judged = spark.read.parquet(f"{path}/findings")
+    write_table(judged.where(F.col("decision").isNull()), f"{path}/worklist")
+    return judged
+
+
+def recover_unmatched_replies(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return recovery.recover_unmatched(_projection(t), _latest_snapshot(t))
+
+
+def probable_duplicate_patients(spark: SparkSession, base_dir: str) -> DataFrame:
+    return duplicates.probable_duplicates(_t(spark, base_dir)["patient_demographics"])
+
+
+def cohort_survival_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Survival by age and gender up to the latest run, deaths known from tracing included."""
+    t = _t(spark, base_dir)
+    run_date = t["audit_snapshots"].select(F.max("run_date")).scalar()
+    return survival.survival_curve(_latest_snapshot(t), run_date, writeback.death_date_changes(_traced(t)))

@@ -32,6 +32,8 @@ AUDIT_SNAPSHOTS = _struct(*[(c, _S) for c in SNAPSHOT_COLUMNS], ("run_date", _D)
 
 TRACE_RESPONSE_LINES = _struct(("file_name", _S), ("line_no", _L), ("line", _S))
 
+TRACE_RESPONSE_FILES = _struct(("file_name", _S), ("content", _S))
+
 REVIEW_OUTCOMES = _struct(("patient_id", _L), ("category", _S), ("message", _S), ("registry_value", _S),
                           ("traced_value", _S), ("run_date", _D), ("decision", _S))
 
@@ -49,6 +51,7 @@ ALL_TABLES = {
     **{name: schema for name, (schema, _) in REGISTRY.items()},
     "audit_snapshots": AUDIT_SNAPSHOTS,
     "trace_response_lines": TRACE_RESPONSE_LINES,
+    "trace_response_files": TRACE_RESPONSE_FILES,
     "review_outcomes": REVIEW_OUTCOMES,
 }
 
