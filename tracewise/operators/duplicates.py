@@ -17,23 +17,20 @@ from tracewise.operators.cohort import MANUAL
 MAX_DISTANCE = 2
 
 
-def _halves(name: Column) -> list[Column]:
+def _halves(name: Column) -> Column:
     """Values of which two names that differ by one character share at least one."""
-    out = []
-    for more in (0, 1):
+    def cut(length: Column) -> Column:
         # The longer of both names has this length; all but one character agree.
-        length = F.length(name) + more
         before = F.floor((length - 1) / 2).cast("int")
-        after = length - 1 - before
-        out += [F.struct(length.alias("n"), F.lit(0).alias("side"), F.substring(name, F.lit(1), before).alias("part")),
-                F.struct(length.alias("n"), F.lit(1).alias("side"), F.right(name, after).alias("part"))]
-    return out
+        return F.array(F.xxhash64(length, F.lit(0), F.substring(name, F.lit(1), before)),
+                       F.xxhash64(length, F.lit(1), F.right(name, length - 1 - before)))
+    return F.flatten(F.transform(F.array(F.length(name), F.length(name) + 1), cut))
 
 
-def _keys(first: Column, last: Column) -> Column:
-    return F.array_distinct(F.array(
-        F.xxhash64(F.lit("first"), first), F.xxhash64(F.lit("last"), last),
-        *(F.xxhash64(a, b) for a in _halves(first) for b in _halves(last))))
+def _keys(name: Column) -> Column:
+    first, last = name["first"], name["last"]
+    halves = F.transform(_halves(first), lambda a: F.transform(_halves(last), lambda b: F.xxhash64(a, b)))
+    return F.concat(F.array(F.xxhash64(F.lit("first"), first), F.xxhash64(F.lit("last"), last)), F.flatten(halves))
 
 
 def _distance(a: Column, b: Column) -> Column:
@@ -52,16 +49,14 @@ def probable_duplicates(demographics: DataFrame, source_type: str = MANUAL) -> D
             .select("patient_id", F.col("date_of_birth").alias("born"),
                     F.struct(first.alias("first"), last.alias("last")).alias("name")).distinct())
     names = rows.select("born", "name").distinct()
-    straight = _keys(F.col("name.first"), F.col("name.last"))
-    exchanged = _keys(F.col("name.last"), F.col("name.first"))
-    left = names.select("born", F.col("name").alias("a"), F.explode(straight).alias("key"))
-    right = names.select("born", F.col("name").alias("b"),
-                         F.explode(F.array_union(straight, exchanged)).alias("key"))
-    a, b = F.col("a"), F.col("b")
-    turned = F.struct(b["last"].alias("first"), b["first"].alias("last"))
-    close = (left.join(right, ["born", "key"]).where(a <= b)
-             .select("born", "a", "b", F.least(_distance(a, b), _distance(a, turned)).alias("distance"))
-             .where(F.col("distance") <= MAX_DISTANCE).distinct())
+    left = names.select("born", F.col("name").alias("a"), F.explode(_keys(F.col("name"))).alias("key"))
+    ways = F.array("name", F.struct(F.col("name.last").alias("first"), F.col("name.first").alias("last")))
+    right = (names.select("born", F.col("name").alias("b"), F.explode(ways).alias("way"))
+             .select("born", "b", "way", F.explode(_keys(F.col("way"))).alias("key")))
+    a, way = F.col("a"), F.col("way")
+    close = (left.join(right, ["born", "key"])
+             .where((a <= F.col("b")) & (_distance(a, way) <= MAX_DISTANCE))
+             .groupBy("born", "a", "b").agg(F.min(_distance(a, way)).alias("distance")))
     one = rows.select("born", F.col("name").alias("a"), F.col("patient_id").alias("p"))
     two = rows.select("born", F.col("name").alias("b"), F.col("patient_id").alias("q"))
     return (close.join(one, ["born", "a"]).join(two, ["born", "b"]).where(F.col("p") != F.col("q"))
