@@ -124,8 +124,10 @@ def simhash_groups(docs: DataFrame, shingle: int, max_distance: int, id_column:
     heads = owners.groupBy("label").agg(F.min("least").alias("component_id"))
     # One row per fingerprint, so a fingerprint with very many copies can be split.
     by_value = owners.join(heads, "label").select("fp", "component_id")
+    # F.lower first loads Unicode's case tables, seconds in every executor; six letters need none.
+    digits = F.translate(F.hex("fp"), "ABCDEF", "abcdef")
     return rows.join(by_value, "fp").select(
-        id_column, *keep, F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+        id_column, *keep, F.lpad(digits, 16, "0").alias("fingerprint"), "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int, max_distance: int) -> DataFrame:
