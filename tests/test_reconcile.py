@@ -57,7 +57,8 @@ def test_framing_blank_lines_and_widths(spark):
 
 def test_header_and_trailer_dropped_by_position(spark):
     rows = [("f", 7, "first"), ("f", 9, record("1")), ("f", 12, "last"), ("f", 9, record("1"))]
-    recs = responses.response_records(spark.createDataFrame(rows, schemas.TRACE_RESPONSE_LINES))
+    lines = responses.distinct_lines(spark.createDataFrame(rows, schemas.TRACE_RESPONSE_LINES))
+    recs = responses.response_records(lines)
     assert [r.line_no for r in recs.collect()] == [9]
 
 

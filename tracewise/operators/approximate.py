@@ -2,21 +2,18 @@
 
 Each answer is computed in one pass with a fixed-size summary per task, so
 the shuffle carries summaries rather than rows and a hot key costs no more
-than any other: HyperLogLog sketches for distinct patients, bounded
-heavy-hitter tables for frequent postcodes, and quantile sketches for ages.
+than any other: HyperLogLog sketches for distinct patients, frequent-items
+sketches for postcodes, and quantile sketches for ages.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracewise.operators.cohort import HOSPITAL_TYPE
-from tracewise.session import ensure_checkpoint_dir
 
 
 def approx_patients_per_hospital(numbers: DataFrame, care_groups: DataFrame,
@@ -38,61 +35,30 @@ def approx_patients_per_hospital(numbers: DataFrame, care_groups: DataFrame,
                  .cast("double").alias("approx_patients")))
 
 
-def _local_heavy_hitters(column: str, k: int):
-    """Per task: the ``k`` most frequent values with their counts, plus the row count."""
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
-        total = 0
-        for pdf in batches:
-            values = pdf[column].dropna()
-            total += len(values)
-            vc = values.value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None:
-            counts = pd.Series(dtype="int64")
-        top = counts.nlargest(k)
-        yield pd.DataFrame({
-            "value": list(top.index.astype(str)) + [None],
-            "n": [int(x) for x in top.to_numpy()] + [total],
-            "is_total": [False] * len(top) + [True],
-        })
-
-    return summarise
-
-
 def frequent_values(df: DataFrame, column: str, support: float = 0.01,
                     error: float = 0.0025) -> DataFrame:
     """Values of ``column`` held by at least ``support`` of the non-NULL rows.
 
-    Each task keeps its ``ceil(1/error)`` most frequent values; a value cut
-    from a task's list had at most ``n_task / (k + 1)`` rows there, so the
-    summed estimate ``approx_rows`` is at most ``error * N`` below the exact
-    count and never above it.  Values with an estimate of at least
-    ``(support - error) * N`` are reported, which keeps every value at
-    ``support`` and none below ``support - 2 * error``.  The per-task
-    summaries (at most ``k + 1`` rows each) are checkpointed, so the data
-    itself is read once.
+    One frequent-items sketch summarises all rows.  Its estimates are never
+    below the exact count and at most ``error`` of all rows above it, so every
+    value at ``support`` is reported and none below ``support - error``.
     """
-    k = math.ceil(1.0 / error)
-    ensure_checkpoint_dir(df.sparkSession)
-    summary = (df.select(column)
-               .mapInPandas(_local_heavy_hitters(column, k),
-                            "value string, n long, is_total boolean")
-               .checkpoint())
-    total = summary.where(F.col("is_total")).agg(F.sum("n")).scalar()
-    estimates = (summary.where(~F.col("is_total")).groupBy("value")
-                 .agg(F.sum("n").cast("double").alias("approx_rows")))
-    return (estimates.where(F.col("approx_rows") >= F.lit(support - error) * total)
-            .select(F.col("value").alias(column), "approx_rows",
-                    (F.col("approx_rows") / total).alias("share")))
+    # A sketch of m items errs by at most 2.7 / m of the rows.
+    tracked = math.ceil(3 / error)
+    most = math.ceil(1 / (support - error))
+    rows = df.where(F.col(column).isNotNull())
+    summary = rows.agg(F.count(F.lit(1)).alias("total"),
+                       F.call_function("approx_top_k", F.col(column), F.lit(most), F.lit(tracked)).alias("top"))
+    return (summary.select("total", F.inline("top"))
+            .where(F.col("count") >= F.lit(support) * F.col("total"))
+            .select(F.col("item").alias(column), F.col("count").cast("double").alias("approx_rows"),
+                    (F.col("count") / F.col("total")).alias("share")))
 
 
 def frequent_postcodes(addresses: DataFrame, support: float = 0.01,
                        error: float = 0.0025) -> DataFrame:
     """Postcodes on a suspicious share of address rows, such as placeholders."""
-    return frequent_values(addresses.where(F.col("postcode").isNotNull()), "postcode",
-                           support, error)
+    return frequent_values(addresses, "postcode", support, error)
 
 
 def full_years(born: F.Column, on: F.Column) -> F.Column:

@@ -10,16 +10,17 @@ task to the shuffle rather than all of its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracewise.functions import AUTOFILL_DAY, AUTOFILL_MONTH_AND_DAY
+from tracewise.functions import csv_fields
 from tracewise.operators.cohort import (IDENTIFIER_GROUPS, MANUAL,
                                         source_filter)
-from tracewise.operators.reconcile import FINDINGS_CTE, LATEST_SNAPSHOT_CTE
+from tracewise.operators.reconcile import (FIELD_RULES, FINDINGS_CTE, LATEST_SNAPSHOT_CTE, rules,
+                                           snapshot_ids)
 from tracewise.operators.audit import last_row_per_key
 from tracewise.sources.responses import (MIN_FIELDS, REPLY_FIELDS_CTE, REPLY_RECORDS_CTE,
-                                         file_bounds, is_blank)
+                                         file_edges, is_blank)
 
 NATIONAL_GROUP = IDENTIFIER_GROUPS["nhs_no"]
 
@@ -74,12 +75,15 @@ _DEMOGRAPHIC_FIELDS = ["first_name", "last_name", "date_of_birth", "date_of_deat
 
 def conflicting_manual_demographics(demographics: DataFrame,
                                     source_type: str = MANUAL) -> DataFrame:
-    """Patients whose manual rows disagree, with the columns that disagree."""
+    """Patients whose manual rows disagree, with the columns that disagree.
+
+    Values disagree when the least and the greatest differ; inside a struct a
+    NULL is a value like any other.
+    """
     counts = source_filter(demographics, source_type).groupBy("patient_id").agg(
         F.count(F.lit(1)).alias("manual_rows"),
-        *[_distinct_with_nulls(c).alias(f"_{c}") for c in _DEMOGRAPHIC_FIELDS])
-    differing = F.array_compact(F.array(*[
-        F.when(F.col(f"_{c}") > 1, F.lit(c)) for c in _DEMOGRAPHIC_FIELDS]))
+        *[(F.min(F.struct(c)) != F.max(F.struct(c))).alias(f"_{c}") for c in _DEMOGRAPHIC_FIELDS])
+    differing = F.array_compact(F.array(*[F.when(F.col(f"_{c}"), F.lit(c)) for c in _DEMOGRAPHIC_FIELDS]))
     return (counts.select("patient_id", "manual_rows", differing.alias("differing"))
             .where(F.size("differing") > 0))
 
@@ -100,13 +104,18 @@ def cross_source_dob_mismatch(demographics: DataFrame, source_type: str = MANUAL
 
 
 def registry_integrity_check(tables: dict[str, DataFrame]) -> DataFrame:
-    """Violations of the registry's references and row uniqueness, per check."""
+    """Violations of the registry's references and row uniqueness, per check.
+
+    Rows are counted per key before the keys are looked up, so a key with very
+    many rows is one row in the join.
+    """
     patient_ids = tables["patients"].select(F.col("id").alias("_key"))
     group_ids = tables["care_groups"].select(F.col("id").alias("_key"))
 
     def orphans(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
-        return df.join(keys, df[column] == keys["_key"], "left_anti").agg(
-            F.count(F.lit(1)).alias("violations"))
+        counted = df.groupBy(F.col(column).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+        return counted.join(keys, "_key", "left_anti").agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).alias("violations"))
 
     def repeats(df: DataFrame) -> DataFrame:
         return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).agg(
@@ -166,22 +175,18 @@ def findings_summary(findings: DataFrame) -> DataFrame:
         F.count_distinct("patient_id").alias("patients"))
 
 
-def hospital_finding_rates(traced: DataFrame, findings_in_context: DataFrame) -> DataFrame:
+def hospital_finding_rates(traced: DataFrame) -> DataFrame:
     """Per hospital, the share of traced patients with a real discrepancy.
 
     Autofill notices do not count; a NULL hospital is its own group.
     """
-    traced_per = traced.groupBy("hospital").agg(
-        F.count_distinct("patient_id").alias("traced_patients"))
-    real = findings_in_context.where(~F.col("message").isin(AUTOFILL_MONTH_AND_DAY, AUTOFILL_DAY))
-    found_per = real.groupBy("hospital").agg(
-        F.count_distinct("patient_id").alias("patients_with_findings"))
-    joined = traced_per.join(found_per, traced_per["hospital"].eqNullSafe(found_per["hospital"]),
-                             "left")
-    pwf = F.coalesce(F.col("patients_with_findings"), F.lit(0)).cast("bigint")
-    return joined.select(
-        traced_per["hospital"], "traced_patients", pwf.alias("patients_with_findings"),
-        (pwf / F.col("traced_patients")).cast("double").alias("rate"))
+    found = F.coalesce(*rules([*FIELD_RULES, "names"])).isNotNull()
+    patients = (traced.where(F.col("patient_id").isNotNull())
+                .groupBy("hospital", "patient_id").agg(F.max(found).alias("found")))
+    return patients.groupBy("hospital").agg(
+        F.count(F.lit(1)).alias("traced_patients"),
+        F.count_if("found").alias("patients_with_findings"),
+        F.avg(F.col("found").cast("int")).alias("rate"))
 
 
 def unanswered_patients(snapshot: DataFrame, projection: DataFrame) -> DataFrame:
@@ -213,47 +218,43 @@ def _strict_bigint(c: Column) -> Column:
     return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("bigint"))
 
 
-def response_file_stats(lines: DataFrame, records: DataFrame, snapshot: DataFrame,
+def response_file_stats(lines: DataFrame, snapshot: DataFrame,
                         min_fields: int = MIN_FIELDS) -> DataFrame:
     """Per reply file: lines, blanks, records, rejects, matches, repeats, trailer count.
 
-    ``records`` are the parsed records (see ``response_records``) and
-    ``snapshot`` the run's text rows.  Each line is classified once and one
-    grouped aggregation counts the classes.
+    ``snapshot`` is the run's text rows.  Each line is parsed once and counted
+    by its file and, if it is an accepted record, its id; only these counts
+    are matched to the snapshot and compared between files.
     """
-    lines = lines.select("file_name", "line_no", "line").distinct()
-    framed = lines.join(file_bounds(lines), "file_name")
-    inner = (F.col("line_no") > F.col("first_line")) & (F.col("line_no") < F.col("last_line"))
-    line_stats = framed.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(inner & is_blank(F.col("line"))).alias("blank_lines"),
-        F.max_by(_strict_bigint(F.get(F.split(F.col("line"), ","), 1)), F.col("line_no"))
-        .alias("trailer_count"))
-
-    accepted = records.where(F.col("field_count") >= min_fields).select(
-        "file_name", "line_no", F.get(F.col("fields"), 1).alias("record_id"))
-    ids = snapshot.select(F.col("patient_id").alias("record_id")).where(
-        F.col("record_id").isNotNull()).distinct().withColumn("_known", F.lit(True))
-    repeated_ids = (accepted.where(F.col("record_id").isNotNull())
-                    .groupBy("record_id").agg(F.count(F.lit(1)).alias("_n"))
-                    .where(F.col("_n") > 1).select("record_id", F.lit(True).alias("_repeated")))
-    classified = (accepted.join(ids, "record_id", "left").join(repeated_ids, "record_id", "left"))
-    accepted_stats = classified.groupBy("file_name").agg(
-        F.count_if(F.col("_known").isNotNull()).alias("matched"),
-        F.count_if(F.col("_known").isNull()).alias("unmatched"),
-        F.count_if(F.col("_repeated").isNotNull()).alias("repeated"))
-    record_stats = records.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("field_count") < min_fields).alias("rejected"))
-
-    out = (line_stats.join(record_stats, "file_name", "left")
-           .join(accepted_stats, "file_name", "left"))
-    zero = F.lit(0).cast("bigint")
-    return out.select(
-        "file_name", "lines", "blank_lines",
-        *[F.coalesce(F.col(c), zero).alias(c)
-          for c in ("records", "rejected", "matched", "unmatched", "repeated")],
-        "trailer_count")
+    line, inner = F.col("line"), F.col("is_last").isNull()
+    parsed = lines.join(file_edges(lines), ["file_name", "line_no"], "left").select(
+        "file_name",
+        (inner & is_blank(line)).alias("blank"),
+        F.when(inner & ~is_blank(line), csv_fields(line)).alias("fields"),
+        F.when(F.col("is_last"), _strict_bigint(F.get(F.split(line, ","), 1))).alias("trailer_count"))
+    accepted = F.col("fields").isNotNull() & (F.size("fields") >= min_fields)
+    per_id = (parsed.select("file_name", "blank", "trailer_count", F.col("fields").isNotNull().alias("record"),
+                            accepted.alias("accepted"), F.when(accepted, F.get("fields", 1)).alias("record_id"))
+              .groupBy("file_name", "record_id").agg(
+                  F.count(F.lit(1)).alias("lines"), F.count_if("blank").alias("blank_lines"),
+                  F.count_if("record").alias("records"), F.count_if("accepted").alias("accepted"),
+                  F.max("trailer_count").alias("trailer_count")))
+    ids = snapshot_ids(snapshot).select(F.col("patient_id").alias("record_id"), F.lit(True).alias("known"))
+    # Lines without an id share one window, which has one row per file.
+    in_reply = F.sum("accepted").over(Window.partitionBy("record_id"))
+    judged = per_id.join(ids, "record_id", "left").withColumn(
+        "repeated", F.col("record_id").isNotNull() & (in_reply > 1))
+
+    def accepted_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("accepted")).otherwise(0))
+
+    return judged.groupBy("file_name").agg(
+        F.sum("lines").alias("lines"), F.sum("blank_lines").alias("blank_lines"),
+        F.sum("records").alias("records"), (F.sum("records") - F.sum("accepted")).alias("rejected"),
+        accepted_where(F.col("known").isNotNull()).alias("matched"),
+        accepted_where(F.col("known").isNull()).alias("unmatched"),
+        accepted_where(F.col("repeated")).alias("repeated"),
+        F.max("trailer_count").alias("trailer_count"))
 
 
 # Expected-result SQL (DuckDB dialect, tables registered as views under their own

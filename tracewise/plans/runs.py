@@ -337,8 +337,7 @@ def findings_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hospital_finding_rates(spark: SparkSession, base_dir: str) -> DataFrame:
-    traced = _traced(_t(spark, base_dir))
-    return quality.hospital_finding_rates(traced, rec.findings_in_context(traced))
+    return quality.hospital_finding_rates(_traced(_t(spark, base_dir)))
 
 
 def unanswered_patients(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -353,8 +352,7 @@ def trace_code_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def response_file_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
-    return quality.response_file_stats(t["trace_response_lines"], _records(t),
-                                       _latest_snapshot(t))
+    return quality.response_file_stats(t["trace_response_lines"], _latest_snapshot(t))
 
 
 # ---- end-to-end jobs -----------------------------------------------------

@@ -80,14 +80,21 @@ def read_reply_files(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(text_lines(spark.read.text(path)))
 
 
-def file_bounds(lines: DataFrame) -> DataFrame:
-    """First and last ``line_no`` of each file (its header and trailer).
+def file_edges(lines: DataFrame) -> DataFrame:
+    """Header and trailer of each file: ``(file_name, line_no, is_last)``.
 
     A grouped min/max, combined map-side, so a file of any size costs one
-    small row per task in the shuffle.
+    small row per task in the shuffle.  A file of one line has one edge.
     """
-    return lines.groupBy("file_name").agg(
-        F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
+    bounds = lines.groupBy("file_name").agg(F.min("line_no").alias("_first"), F.max("line_no").alias("_last"))
+    edge = F.explode(F.array_distinct(F.array("_first", "_last"))).alias("line_no")
+    return bounds.select("file_name", "_last", edge).select(
+        "file_name", "line_no", (F.col("line_no") == F.col("_last")).alias("is_last"))
+
+
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each line once, for deliveries that may bring a line again."""
+    return lines.select("file_name", "line_no", "line").distinct()
 
 
 def is_blank(line) -> F.Column:
@@ -97,16 +104,13 @@ def is_blank(line) -> F.Column:
 def response_records(lines: DataFrame) -> DataFrame:
     """One row per record: header, trailer and blank lines removed, fields split.
 
-    Repeated copies of one ``(file_name, line_no)`` count once; copies are
-    whole-row equal, so a plain ``distinct`` (hash aggregation on the three
-    columns, combined map-side) removes them.  Returns
-    ``file_name, line_no, field_count, fields, line``.
+    ``lines`` has each line once (see :func:`distinct_lines`).  The edges of
+    the files are taken out by file and line number, so that a large file is
+    spread over many tasks.  Returns ``file_name, line_no, field_count,
+    fields, line``.
     """
-    lines = lines.select("file_name", "line_no", "line").distinct()
-    body = (lines.join(file_bounds(lines), "file_name")
-            .where((F.col("line_no") > F.col("first_line"))
-                   & (F.col("line_no") < F.col("last_line")))
-            .where(~is_blank(F.col("line"))))
+    body = (lines.where(~is_blank(F.col("line")))
+            .join(file_edges(lines), ["file_name", "line_no"], "left_anti"))
     fields = csv_fields(F.col("line"))
     return body.select(
         "file_name", "line_no",

@@ -115,8 +115,8 @@ def newly_complete_lines(batch: DataFrame, batch_id: int, tables: StreamTables,
     write_batch_partition(batch, tables.lines, batch_id)
     touched = batch.select("file_name").distinct()
     staged = (read_partitions(spark, tables.lines, schemas.TRACE_RESPONSE_LINES, batch_id)
-              .join(touched, "file_name", "left_semi")
-              .select("file_name", "line_no", "line").distinct())
+              .join(touched, "file_name", "left_semi"))
+    staged = responses.distinct_lines(staged)
     status = staged.groupBy("file_name").agg(
         F.min("line_no").alias("first_line"),
         F.max(F.when(F.col("line").rlike(trailer_pattern), F.col("line_no"))).alias("trailer"),
