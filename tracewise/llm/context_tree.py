@@ -195,12 +195,14 @@ def gram_scores(counted: DataFrame) -> DataFrame:
 
 
 def word_scores(counts: DataFrame) -> DataFrame:
-    """``(word, count, score)``: each word's log10 probability, learned from the counts.
+    """``(word, count, leads, score)``: each marked word's log10 probability, learned from the counts.
 
-    ``counts`` is a stored table of ``word`` and ``count``.
+    ``counts`` is a stored table of ``word`` and ``count``.  The count returned
+    is that of the plain word, all marks together; ``leads`` holds for one of
+    its marks, so that plain words can be added up.
     """
     batches = max(1, -(-counts.count() // WORDS_PER_BATCH))
-    dealt = counts.withColumn("batch", F.pmod(F.xxhash64("word"), F.lit(batches)))
+    dealt = counts.withColumn("batch", F.pmod(F.xxhash64(F.expr("substring(word, 2)")), F.lit(batches)))
 
     def needed(table: pa.Table) -> pa.Table:
         codes, starts = grams(table["word"].to_pylist())
@@ -214,14 +216,20 @@ def word_scores(counts: DataFrame) -> DataFrame:
     scored = gram_scores(staged(wanted.groupBy("gram").agg(F.sum("count").alias("count")), "gram-counts"))
 
     def total(table: pa.Table, known: pa.Table) -> pa.Table:
-        codes, starts = grams(table["word"].to_pylist())
+        found = table["word"].to_pylist()
+        codes, starts = grams(found)
+        # All marks of a plain word are in one batch.
+        _, lead, plain = np.unique(pa.array([word[1:] for word in found]).dictionary_encode().indices.to_numpy(),
+                                   return_index=True, return_inverse=True)
+        leads = np.zeros(len(found), bool)
+        leads[lead] = True
         order = np.argsort(known["gram"].to_numpy())
         at = np.searchsorted(known["gram"].to_numpy()[order], codes)
-        return pa.table({"word": table["word"], "count": table["count"],
-                         "score": np.add.reduceat(known["score"].to_numpy()[order][at], starts)})
+        return pa.table({"word": table["word"], "count": np.bincount(plain, table["count"].to_numpy())[plain].astype(np.int64),
+                         "leads": leads, "score": np.add.reduceat(known["score"].to_numpy()[order][at], starts)})
 
     return (dealt.groupBy("batch").cogroup(wanted.join(scored, "gram").select("batch", "gram", "score").groupBy("batch"))
-            .applyInArrow(total, "word binary, count long, score double"))
+            .applyInArrow(total, "word binary, count long, leads boolean, score double"))
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -234,11 +242,8 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     rows get one result each; without training texts every decision is even.
     """
     inputs = docs.select("doc_id", text_column(docs).alias("text"), learn.alias("learn"))
-    scored = word_scores(staged(vocabulary(inputs), "vocabulary")).withColumn("plain", F.expr("substring(word, 2)"))
-    # The base counts a word whatever its mark.
-    counts = scored.groupBy("plain").agg(F.sum("count").alias("count"))
-    known = staged(scored.drop("count").join(counts, "plain"), "word-scores")
-    totals = known.dropDuplicates(["plain"]).agg(F.sum("count").alias("tokens"), F.count_if(F.col("count") > 0).alias("words")).first()
+    known = staged(word_scores(staged(vocabulary(inputs), "vocabulary")), "word-scores")
+    totals = known.where("leads").agg(F.sum("count").alias("tokens"), F.count_if(F.col("count") > 0).alias("words")).first()
     tokens, kinds = totals.tokens or 0, totals.words or 0
     top = known.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).toArrow()
     frequent = docs.sparkSession.sparkContext.broadcast(
