@@ -206,12 +206,45 @@ def test_context_tree_is_a_distribution_and_counts_are_exact(spark):
         assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(found), sum(w in counts for w in found), total)
         assert rows[i].base_score == pytest.approx(base) and rows[i].score < 0
     # In any context the chances of all bytes add up to one.
-    context = context_tree.grams([b"\0w01"])[0][3] >> 8 << 8
-    grams = [(int(context) | byte, 0) for byte in range(256)]
-    grams += [(int(g), 3) for g in context_tree.grams([b"\0w012", b"\0w7"])[0]]
-    table = spark.createDataFrame(grams, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
+    codes = [int(code) for _, found, real in context_tree.grams([[b"w012", b"w7"], []])[1] for code in found[real]]
+    assert [code & 255 for code in codes] == [*b"w012 w7 \n\n"]
+    context = codes[6] >> 8 << 8
+    assert context.to_bytes(8, "big")[1:7] == b"w012 w"
+    table = spark.createDataFrame([(context | byte, 0, 1) for byte in range(256)] + [(code, 3, 3) for code in codes],
+                                  "gram long, count long, uses long")
+    table = table.groupBy("gram").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses"))
     scored = {r.gram: r.score for r in context_tree.gram_scores(table).collect()}
-    assert sum(10 ** scored[int(context) | byte] for byte in range(256)) == pytest.approx(1)
+    assert sum(10 ** scored[context | byte] for byte in range(256)) == pytest.approx(1)
+
+
+def test_text_probability_follows_word_order(spark, monkeypatch):
+    rng = random.Random(4)
+    cycle = ["ab", "cd", "ef", "gh", "ij", "kl", "mn"]
+    ordered = " ".join(cycle * 20)
+    opening, rest = cycle * 2, cycle * 18
+    rng.shuffle(rest)
+    docs = _docs(spark, [ordered] * 9 + [ordered, " ".join(opening + rest), None])
+
+    def scores():
+        return {r.doc_id: r.score for r in context_tree.score_texts(docs, F.col("doc_id") < 9).collect()}
+    whole = scores()
+    assert whole[10] < 3 * whole[9] < 0
+    # Joined counts give the same as the tables that tasks hold.
+    monkeypatch.setattr(context_tree, "FREQUENT_GRAMS", 20)
+    monkeypatch.setattr(context_tree, "FREQUENT_WORDS", 0)
+    assert scores() == pytest.approx(whole)
+
+
+def test_texts_cut_into_pieces_score_alike(monkeypatch):
+    texts = [words((text or "").encode()) for text in _odd_texts()[:7]]
+    codes = np.unique(np.concatenate([found[real] for _, found, real in context_tree.grams(texts)[1]]))
+    keys, scores = np.append(codes[::2], -1), np.append(np.arange(len(codes[::2])) + 1.0, 0)
+    total, others = context_tree.tree_scores(texts, keys, scores)
+    assert total[3] + total[5] > 0 and sum(map(len, others.to_pylist())) > 0
+    for size in (1, 5, 64):
+        monkeypatch.setattr(context_tree, "PIECE", size)
+        again = context_tree.tree_scores(texts, keys, scores)
+        assert again[0].tolist() == total.tolist() and again[1].equals(others)
 
 
 def test_license_phrases_and_changed_notices(spark):

@@ -2,23 +2,20 @@
 
 A text is coded as its lower-cased words, each closed by a space, and an end
 sign.  A byte is eight binary decisions; each decision is predicted from its
-context, DEPTH bytes at most.  The nearest is the text's *mark*: the byte most
-frequent in its opening words besides plain letters, digits, commas and stops,
-which tells languages, scripts and styles apart (the opening itself is coded
-without a mark).  Behind it come the bytes before in the same word.  For every context of
-every length a Krichevsky-Trofimov estimator counts zeros and ones, and
-context-tree weighting mixes the estimators of all lengths: a node's weight
-against the longer contexts below it follows from how well either would have
-coded the training text.  These weights depend on the counts alone, so the
-tree is built from sums, whatever the order of the text.
-
-The probability of a word is a product over its bytes and depends on the rest
-of the text by the mark alone.  So the corpus is first reduced to its vocabulary, the
-vocabulary to *grams* (a byte with its context), and the tree is evaluated
-once for each gram.  Subtrees that begin with the same two bytes are built
-in one task; only the two levels above them, of bounded size, pass through
-the driver.  Texts are then scored from the frequent words, a table of
-bounded size that every task holds, and a join for all others.
+context, the DEPTH bytes before it in the running text, whatever words they
+belong to; spaces stand before the text.  For every context of every length a
+Krichevsky-Trofimov estimator counts zeros and ones, and context-tree
+weighting mixes the estimators of all lengths: a node's weight against the
+longer contexts below it follows from how well either would have coded the
+training text.  These weights depend on the counts alone, so the tree is
+built from sums, whatever the order of the texts.
+
+The corpus is reduced to its *grams* (a byte with its context) and their
+counts, and the tree is evaluated once for each gram.  Subtrees that begin
+with the same two bytes are built in one task; only the two levels above
+them, of bounded size, pass through the driver.  Texts are then scored from
+the grams used most, a table of bounded size that every task holds, and a
+join for all others.  Word counts, for comparison, are looked up likewise.
 """
 
 from __future__ import annotations
@@ -36,76 +33,101 @@ from tracewise.llm.common import staged, text_column, whole_groups, words
 
 DEPTH = 6
 END = b"\n"
-NO_MARK = b"\0"
-# Words before a text has a mark.
-OPENING_WORDS = 12
-# Bytes that are no mark; from 0xC0 on they only begin a letter.
-PLAIN = b"abcdefghijklmnopqrstuvwxyz0123456789.," + bytes(range(0xC0, 0x100))
-# Distinct words a task counts before it passes them on.
+# Stands before each text, so that eight bytes end at any of its bytes.
+BEFORE = b" " * 7
+# Distinct words, and grams, that a task counts before it passes them on.
 COUNTED_WORDS = 400_000
-# The most frequent words, which every task holds; the rest is joined.
+COUNTED_GRAMS = 1 << 23
+# The words and grams used most, at most so many, which every task holds; the rest is joined.
 FREQUENT_WORDS = 500_000
-# Words whose grams are looked up together.
-WORDS_PER_BATCH = 100_000
-
-
-def marked_words(text: bytes) -> list[bytes]:
-    """The words of a text and its end, each behind the mark it is coded with."""
-    found = [*words(text), END]
-    special = b"".join(found[:OPENING_WORDS]).translate(None, PLAIN + END)
-    # Of equally frequent bytes the smallest is taken.
-    mark = bytes([np.bincount(np.frombuffer(special, np.uint8)).argmax()]) if special else NO_MARK
-    return [NO_MARK + w for w in found[:OPENING_WORDS]] + [mark + w for w in found[OPENING_WORDS:]]
+FREQUENT_GRAMS = 3_000_000
+# Texts, and bytes of them, handled together.
+TEXTS = 512
+PIECE = 1 << 21
 
 
 def vocabulary(docs: DataFrame) -> DataFrame:
-    """``(word, count)`` over the rows with ``learn``; words of the others count zero there.
-
-    Words are behind their mark.
+    """``(word, count, uses)``: how often the rows with ``learn``, and all rows, have each word.
 
     ``docs`` has ``text`` as bytes and the boolean ``learn``.
     """
+    def rows(seen: dict[bool, Counter]) -> Iterator[pa.RecordBatch]:
+        for learn, found in seen.items():
+            uses = np.fromiter(found.values(), np.int64, len(found))
+            yield pa.record_batch({"word": pa.array([*found], pa.binary()), "count": uses * learn, "uses": uses})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
+        seen = {True: Counter(), False: Counter()}
         for batch in batches:
             for text, learn in zip(batch["text"], batch["learn"].to_pylist()):
-                found = marked_words(text.as_py())
-                seen.update(found if learn else dict.fromkeys(found, 0))
-                if len(seen) > COUNTED_WORDS:
-                    yield pa.record_batch({"word": [*seen], "count": [*seen.values()]})
-                    seen = Counter()
-        if seen:
-            yield pa.record_batch({"word": [*seen], "count": [*seen.values()]})
+                seen[learn].update([*words(text.as_py()), END])
+                if sum(map(len, seen.values())) > COUNTED_WORDS:
+                    yield from rows(seen)
+                    seen = {True: Counter(), False: Counter()}
+        yield from rows(seen)
 
-    return (docs.select("text", "learn").mapInArrow(count, "word binary, count long")
-            .groupBy("word").agg(F.sum("count").alias("count")))
+    return (docs.select("text", "learn").mapInArrow(count, "word binary, count long, uses long")
+            .groupBy("word").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses")))
 
 
-def grams(found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All grams of some marked words, as numbers, and where each word's begin.
+def grams(texts: list[list[bytes]]) -> tuple[np.ndarray, Iterator[tuple[int, np.ndarray, np.ndarray]]]:
+    """Where each text, given as its words, begins, and the grams at all places, piece by piece.
 
-    The lowest byte is the one to predict, the next is the mark, and then come
-    the bytes before it, the nearest first; spaces stand before the word.
+    A piece is its first place, the grams as numbers, and which of them are of
+    a text and not of the spaces before one.  The lowest byte is the one to
+    predict; then come the bytes before it, the nearest first.
     """
-    back = DEPTH - 1
-    coded = [word[1:] if word[1:] == END else word[1:] + b" " for word in found]
+    coded = [BEFORE + b" ".join([*found, END]) for found in texts]
+    line = np.frombuffer(b"".join(coded), np.uint8)
     sizes = np.fromiter(map(len, coded), np.int64, len(coded))
-    line = np.frombuffer((b" " * back).join([b"", *coded]), np.uint8).astype(np.int64)
-    codes = line.copy()
-    for step in range(1, back + 1):
-        codes[step:] |= line[:-step] << 8 * (step + 1)
-    starts = np.cumsum(sizes) - sizes
-    keep = np.ones(len(line), bool)
-    keep[(starts + back * np.arange(len(coded)))[:, None] + np.arange(back)] = False
-    marks = np.fromiter((word[0] for word in found), np.int64, len(found))
-    return codes[keep] | np.repeat(marks, sizes) << 8, starts
+
+    def pieces() -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        for at in range(0, len(line) - len(BEFORE), PIECE):
+            part = line[at:at + PIECE + len(BEFORE)]
+            codes = np.ndarray(len(part) - len(BEFORE), ">i8", part, strides=(1,)).astype(np.int64)
+            byte, last = part[len(BEFORE):], part[len(BEFORE) - 1:-1]
+            # In a text a space only follows a word.
+            yield at, codes & (1 << 8 * (DEPTH + 1)) - 1, (byte != 32) | (last != 32) & (last != END[0])
+
+    # Places count from the end of the first spaces.
+    return np.maximum(np.cumsum(sizes) - sizes - len(BEFORE), 0), pieces()
+
+
+def gram_counts(docs: DataFrame) -> DataFrame:
+    """``(gram, count, uses)``, like ``vocabulary``."""
+    learned = 1 << 8 * (DEPTH + 1)
+
+    def rows(codes: np.ndarray) -> pa.RecordBatch:
+        codes.sort()
+        first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])[:len(codes)])
+        uses, found = np.diff(first, append=len(codes)), codes[first]
+        return pa.record_batch({"gram": found & learned - 1, "count": uses * (found >= learned), "uses": uses})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = np.empty(COUNTED_GRAMS, np.int64), 0
+        for batch in batches:
+            for at in range(0, len(batch), TEXTS):
+                part = batch.slice(at, TEXTS)
+                for learn in (True, False):
+                    texts = part.filter(pa.array([x == learn for x in part["learn"].to_pylist()]))["text"]
+                    for _, codes, real in grams([words(text.as_py()) for text in texts])[1]:
+                        codes = codes[real] | learned * learn
+                        if size + len(codes) > len(held):
+                            yield rows(held[:size])
+                            size = 0
+                        held[size:size + len(codes)] = codes
+                        size += len(codes)
+        yield rows(held[:size])
+
+    return (docs.select("text", "learn").mapInArrow(count, "gram long, count long, uses long")
+            .groupBy("gram").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses")))
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     """By Stirling's series, eight steps further up."""
     y = x + 8
     series = (y - 0.5) * np.log(y) - y + np.log(2 * np.pi) / 2 + 1 / (12 * y) - 1 / (360 * y ** 3) + 1 / (1260 * y ** 5)
-    return series - sum(np.log(x + i) for i in range(8))
+    return series - np.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5) * (x + 6) * (x + 7))
 
 
 def _estimator(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -158,9 +180,9 @@ def _subtree(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def gram_scores(counted: DataFrame) -> DataFrame:
-    """``(gram, score)``: log10 probability of each gram's byte in its context.
+    """``(gram, uses, score)``: log10 probability of each gram's byte in its context.
 
-    ``counted`` is a stored table of ``gram`` and its ``count``, which may be zero.
+    ``counted`` is a stored table of ``gram``, its ``count``, which may be zero, and ``uses``.
     """
     by_start = (counted.withColumn("start", F.expr("shiftright(gram, 8) & 65535"))
                 .repartition("start").sortWithinPartitions("start"))
@@ -189,47 +211,45 @@ def gram_scores(counted: DataFrame) -> DataFrame:
                 chance = np.where(seen, own * following + (1 - own) * chance, following)
                 seen = level.zeros[at] + level.ones[at] > 0
             logs = np.log10(np.where(bits == 1, chance, 1 - chance)).sum(axis=0)
-            yield pa.record_batch({"gram": table["gram"].combine_chunks(), "score": logs})
+            yield pa.record_batch({"gram": table["gram"].combine_chunks(), "uses": table["uses"].combine_chunks(),
+                                   "score": logs})
+
+    return by_start.mapInArrow(score, "gram long, uses long, score double")
+
 
-    return by_start.mapInArrow(score, "gram long, score double")
+def most_used(known: DataFrame, limit: int) -> pa.Table:
+    """The rows with the greatest ``uses``, ``limit`` at most; rows used about equally often come or stay together."""
+    level = F.floor(8 * F.log2("uses"))
+    least, total = None, 0
+    for row in known.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        total += row["count"]
+        if total > limit:
+            break
+        least = row.level
+    return known.where(F.lit(False) if least is None else level >= least).toArrow()
 
 
-def word_scores(counts: DataFrame) -> DataFrame:
-    """``(word, count, leads, score)``: each marked word's log10 probability, learned from the counts.
+def tree_scores(texts: list[list[bytes]], keys: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+    """Each text's score from the grams in ``keys``, and its other grams.
 
-    ``counts`` is a stored table of ``word`` and ``count``.  The count returned
-    is that of the plain word, all marks together; ``leads`` holds for one of
-    its marks, so that plain words can be added up.
+    ``keys`` is sorted, but for a last one that no gram equals.
     """
-    batches = max(1, -(-counts.count() // WORDS_PER_BATCH))
-    dealt = counts.withColumn("batch", F.pmod(F.xxhash64(F.expr("substring(word, 2)")), F.lit(batches)))
-
-    def needed(table: pa.Table) -> pa.Table:
-        codes, starts = grams(table["word"].to_pylist())
-        sizes = np.diff(starts, append=len(codes))
-        found, at = np.unique(codes, return_inverse=True)
-        total = np.bincount(at, np.repeat(table["count"].to_numpy(), sizes), len(found))
-        return pa.table({"batch": np.full(len(found), table["batch"][0].as_py()), "gram": found,
-                         "count": total.astype(np.int64)})
-
-    wanted = staged(dealt.groupBy("batch").applyInArrow(needed, "batch long, gram long, count long"), "grams")
-    scored = gram_scores(staged(wanted.groupBy("gram").agg(F.sum("count").alias("count")), "gram-counts"))
-
-    def total(table: pa.Table, known: pa.Table) -> pa.Table:
-        found = table["word"].to_pylist()
-        codes, starts = grams(found)
-        # All marks of a plain word are in one batch.
-        _, lead, plain = np.unique(pa.array([word[1:] for word in found]).dictionary_encode().indices.to_numpy(),
-                                   return_index=True, return_inverse=True)
-        leads = np.zeros(len(found), bool)
-        leads[lead] = True
-        order = np.argsort(known["gram"].to_numpy())
-        at = np.searchsorted(known["gram"].to_numpy()[order], codes)
-        return pa.table({"word": table["word"], "count": np.bincount(plain, table["count"].to_numpy())[plain].astype(np.int64),
-                         "leads": leads, "score": np.add.reduceat(known["score"].to_numpy()[order][at], starts)})
-
-    return (dealt.groupBy("batch").cogroup(wanted.join(scored, "gram").select("batch", "gram", "score").groupBy("batch"))
-            .applyInArrow(total, "word binary, count long, leads boolean, score double"))
+    starts, pieces = grams(texts)
+    total, places, others = np.zeros(len(texts)), [], []
+    for at, codes, real in pieces:
+        # Neighbouring keys are found faster one after the other.
+        order = np.argsort(codes)
+        near = np.empty(len(codes), np.int64)
+        near[order] = np.searchsorted(keys[:-1], codes[order])
+        known = keys[near] == codes
+        first, last = np.searchsorted(starts, [at, at + len(codes) - 1], "right")
+        total[first - 1:last] += np.add.reduceat(np.where(known & real, scores[near], 0),
+                                                 np.append(0, starts[first:last] - at))
+        other = np.flatnonzero(real & ~known)
+        places.append(other + at)
+        others.append(codes[other])
+    ends = np.searchsorted(np.concatenate(places), np.append(starts, np.iinfo(np.int64).max))
+    return total, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(others)))
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -241,47 +261,51 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     ``bits_per_byte``, the code length.  NULL texts count as empty; repeated
     rows get one result each; without training texts every decision is even.
     """
-    inputs = docs.select("doc_id", text_column(docs).alias("text"), learn.alias("learn"))
-    known = staged(word_scores(staged(vocabulary(inputs), "vocabulary")), "word-scores")
-    totals = known.where("leads").agg(F.sum("count").alias("tokens"), F.count_if(F.col("count") > 0).alias("words")).first()
+    inputs = docs.select("doc_id", text_column(docs).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    counted = staged(vocabulary(inputs), "vocabulary")
+    scored = staged(gram_scores(staged(gram_counts(inputs), "gram-counts")), "gram-scores")
+    totals = counted.agg(F.sum("count").alias("tokens"), F.count_if(F.col("count") > 0).alias("words")).first()
     tokens, kinds = totals.tokens or 0, totals.words or 0
-    top = known.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).toArrow()
+    top_words, top_grams = most_used(counted, FREQUENT_WORDS), most_used(scored, FREQUENT_GRAMS)
+    order = np.argsort(top_grams["gram"].to_numpy())
     frequent = docs.sparkSession.sparkContext.broadcast(
-        (top["word"].to_pylist(), top["count"].to_numpy(), top["score"].to_numpy()))
+        (top_words["word"].to_pylist(), top_words["count"].to_numpy(),
+         np.append(top_grams["gram"].to_numpy()[order], -1), np.append(top_grams["score"].to_numpy()[order], 0)))
+    del top_words, top_grams, order
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        listed, count, score = frequent.value
+        listed, count, keys, scores = frequent.value
         place = dict(zip(listed, range(len(listed))))
         # Place -1, for other words, adds nothing.
-        table = np.stack([np.append(count > 0, 0), np.append(np.log10(count + 1), 0), np.append(score, 0)])
+        table = np.stack([np.append(count > 0, 0), np.append(np.log10(count + 1), 0)])
         for batch in batches:
-            for at in range(0, len(batch), 512):
-                part = batch.slice(at, 512)
-                known_parts, rare = [], []
-                for row, text in zip(part["row"].to_pylist(), part["text"]):
-                    found = marked_words(text.as_py())
-                    places = np.fromiter(map(place.get, found, repeat(-1)), np.int64, len(found))
-                    known_parts.append((len(found), sum(map(len, found)) - 1, *table[:, places].sum(axis=1)))
-                    # A word that no text has comes first and stands for the document.
-                    rare.append([b"\n %d" % row, *compress(found, places < 0)])
-                columns = [np.array(c) for c in zip(*known_parts)]
-                own = pa.StructArray.from_arrays(
-                    [part["doc_id"], *(pa.array(c.astype(np.int64)) for c in columns[:3]), *map(pa.array, columns[3:])],
-                    ["doc_id", "n_tokens", "n_bytes", "n_known", "base", "score"])
-                yield pa.record_batch({"row": part["row"], "own": own, "words": pa.array(rare, pa.list_(pa.binary()))})
+            for at in range(0, len(batch), TEXTS):
+                part = batch.slice(at, TEXTS)
+                texts = [words(text.as_py()) for text in part["text"]]
+                sums, rare = [], []
+                for found in texts:
+                    tokens = [*found, END]
+                    places = np.fromiter(map(place.get, tokens, repeat(-1)), np.int64, len(tokens))
+                    sums.append((len(tokens), sum(map(len, tokens)) + len(found), *table[:, places].sum(axis=1)))
+                    rare.append([*compress(tokens, places < 0)])
+                n_tokens, n_bytes, n_known, base = map(np.array, zip(*sums))
+                score, others = tree_scores(texts, keys, scores)
+                yield pa.record_batch({
+                    "row": part["row"], "doc_id": part["doc_id"], "n_tokens": n_tokens, "n_bytes": n_bytes,
+                    "n_known": n_known.astype(np.int64), "base": base, "score": score,
+                    "words": pa.array(rare, pa.list_(pa.binary())), "grams": others})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    split = (inputs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-             .mapInArrow(parts, f"row long, own struct<doc_id: {kind}, n_tokens: long, n_bytes: long, n_known: long, "
-                                "base: double, score: double>, words array<binary>")
-             .select("row", "own", F.posexplode("words").alias("pos", "word"))
-             .select("row", "word", F.when(F.col("pos") == 0, F.col("own")).alias("own")))
-    rest = known.select("word", F.col("count").alias("c"), F.col("score").alias("s"))
-    summed = (split.join(rest, "word", "left").groupBy("row").agg(
-        F.max("own.doc_id").alias("doc_id"), F.max("own.n_tokens").alias("n_tokens"), F.max("own.n_bytes").alias("n_bytes"),
-        F.sum(F.coalesce("own.n_known", (F.col("c") > 0).cast("long"), F.lit(0))).alias("n_known"),
-        F.sum(F.coalesce("own.base", F.log10(F.col("c") + 1), F.lit(0.0))).alias("base"),
-        F.sum(F.coalesce("own.score", "s")).alias("score")))
+    split = staged(inputs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(
+        parts, f"row long, doc_id {kind}, n_tokens long, n_bytes long, n_known long, base double, score double, "
+               "words array<binary>, grams array<long>"), "text-parts")
+    rare_words = (split.select("row", F.explode("words").alias("word")).join(counted, "word")
+                  .select("row", (F.col("count") > 0).cast("long").alias("n_known"), F.log10(F.col("count") + 1).alias("base")))
+    rare_grams = split.select("row", F.explode("grams").alias("gram")).join(scored, "gram").select("row", "score")
+    summed = (split.drop("words", "grams").unionByName(rare_words, allowMissingColumns=True)
+              .unionByName(rare_grams, allowMissingColumns=True).groupBy("row").agg(
+                  *(F.max(c).alias(c) for c in ("doc_id", "n_tokens", "n_bytes")),
+                  *(F.sum(c).alias(c) for c in ("n_known", "base", "score"))))
     return summed.select(
         "doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * F.log10(F.lit(float(tokens + kinds + 1)))).alias("base_score"),
