@@ -260,6 +260,24 @@ def test_license_phrases_and_changed_notices(spark):
     assert all((got[i].n_base, got[i].first_word, got[i].labels, got[i].score) == (0, None, "", 0) for i in (3, 4, 5, 7))
 
 
+def test_every_notice_may_have_a_changed_or_an_added_word(spark):
+    texts, want = [], []
+    for line, label, keys in licenses.NOTICES:
+        found = line.split()
+        fixed = {word for key in keys for word in key.split()}
+        for at, word in enumerate(found):
+            if word not in fixed:
+                texts += [" ".join(["x", *found[:at], "other", *found[at + 1:], "y"]), " ".join(["x", *found[:at], "other", *found[at:], "y"])]
+                want += [label] * 2
+    # One word away from a notice, but another licence.
+    others = {"licensed under the gnu lesser general public license version 3": "lgpl", "licensed under cc by nc sa 4 0": "cc-by-nc",
+              "licensed under the gnu general public license version 1": "", "licensed under the apache license version 1 1": "",
+              "licensed under cc by nd 4 0": "", "released under the bsd license": ""}
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(_docs(spark, [*texts, *others])).collect()}
+    wrong = [(t, w, got[i]) for i, (t, w) in enumerate(zip([*texts, *others], [*want, *others.values()])) if got[i] != w]
+    assert wrong == []
+
+
 def test_empty_table(spark):
     none = _docs(spark, [])
     labels = _labels(spark, [], "quality").limit(0)
