@@ -1,7 +1,7 @@
 """Each training-data operator over a folder of tables.
 
 Every function takes a session and a folder that holds ``documents``,
-``embeddings``, ``pages`` and ``labels`` as Parquet, and returns the
+``embeddings``, ``pages``, ``benchmark`` and ``labels`` as Parquet, and returns the
 operator's result over the whole table.
 """
 
@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracewise.llm import context_tree, lattice, licenses, mixing, nearest, packing, quality, simhash, toxicity, urls
+from tracewise.llm import (context_tree, fill_middle, lattice, licenses, mixing, nearest, packing, quality, resampling,
+                           simhash, toxicity, urls)
 from tracewise.llm.common import bucket_of
 
 SEQUENCE_TOKENS = 2048
@@ -88,3 +89,16 @@ def text_probability(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = bucket_of(F.col("doc_id"), 7, 2)
     scored = context_tree.score_texts(docs, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark texts, and the tenth drawn by it, from single words."""
+    return resampling.resample(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"), longest=1)
+
+
+def fill_in_middle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle text, and of the text restored from it."""
+    made = fill_middle.fill_in_middle(_table(spark, base_dir, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
