@@ -46,25 +46,24 @@ _NOTHING = (1 << 32) - 1
 
 
 def shingles(text: bytes) -> np.ndarray:
-    """The text's different shingles as 64-bit numbers, in ascending order."""
+    """The text's different shingles as 32-bit numbers, in ascending order."""
     found = words(text)
     codes = np.fromiter(map(crc32, found), np.uint64, len(found)) + np.uint64(1)
     size = min(SHINGLE, len(codes))
     if not size:
-        return codes
+        return np.empty(0, np.uint32)
     mixed = np.zeros(len(codes) - size + 1, np.uint64)
     for i in range(size):
         mixed += codes[i:len(codes) - size + 1 + i] * _PLACES[i]
         mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed * _PLACES[0])
+    return np.unique((mixed * _PLACES[0] >> np.uint64(32)).astype(np.uint32))
 
 
 def signature(codes: np.ndarray) -> np.ndarray:
     """The smallest 32-bit number of the shingles in each order."""
     least = np.full(ORDERS, _NOTHING, np.uint64)
-    short = codes >> np.uint64(32)
-    for at in range(0, len(short), BLOCK):
-        ordered = _FACTORS * short[at:at + BLOCK] + _OFFSETS >> np.uint64(32)
+    for at in range(0, len(codes), BLOCK):
+        ordered = _FACTORS * codes[at:at + BLOCK].astype(np.uint64) + _OFFSETS >> np.uint64(32)
         np.minimum(least, ordered.min(axis=1), out=least)
     return least.astype(np.uint32)
 
@@ -103,9 +102,15 @@ def _describe(texts: pa.Array) -> pa.Array:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """The pairs ``(src, dst)`` of nodes whose shingles are similar enough."""
+    """The pairs ``(src, dst)`` of nodes whose shingles are similar enough.
+
+    The pairs are stored first, so that Spark knows their size and sends them
+    to the shingles where they are few.
+    """
+    pairs = staged(pairs, "minhash-pairs")
     left = sets.select(F.col("node").alias("src"), F.col("codes").alias("one"))
-    right = sets.select(F.col("node").alias("dst"), F.col("codes").alias("two"))
+    right = (sets.join(pairs.select(F.col("dst").alias("node")).distinct(), "node", "left_semi")
+             .select(F.col("node").alias("dst"), F.col("codes").alias("two")))
     common = F.size(F.array_intersect("one", "two"))
     return (pairs.join(left, "src").join(right, "dst")
             .where(common >= least * (F.size("one") + F.size("two") - common)).select("src", "dst"))
@@ -125,15 +130,15 @@ def near_copies(docs: DataFrame, least: float = LEAST_SIMILARITY, id_column: str
     # One node for all texts with equal shingles.
     nodes = staged(rows.groupBy("digest").agg(F.min("row").alias("node"), F.min(id_column).alias("least_id")), "minhash-nodes")
     entered = rows.join(nodes.select("node"), F.col("row") == F.col("node")).select("node", F.explode("bands").alias("band"))
-    shared = (entered.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-              .where("leader < last").select("band", "leader"))
+    shared = staged(entered.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
+                    .where("leader < last").select("band", "leader"), "minhash-shared")
     members = staged(entered.join(shared, "band"), "minhash-bands")
 
     # The shingles of the texts in question, found again by id and digest.
-    wanted = (members.select("node").distinct().join(nodes, "node")
-              .join(rows.select(F.col("row").alias("node"), F.col(id_column).alias("wanted_id")), "node")
-              .select("node", "digest", "wanted_id"))
-    codes = per_text(lambda texts: [shingles(t).view(np.int64) for t in texts], "array<long>", pa.list_(pa.int64()))
+    wanted = staged(members.select("node").distinct()
+                    .join(rows.select(F.col("row").alias("node"), F.col(id_column).alias("wanted_id"), "digest"), "node"),
+                    "minhash-wanted")
+    codes = per_text(lambda texts: [shingles(t).view(np.int32) for t in texts], "array<int>", pa.list_(pa.int32()))
     digest = F.arrow_udf(lambda sets: pa.array(
         [xxhash.xxh3_128_digest(s.values.to_numpy().tobytes()) for s in sets], pa.binary()), "binary")
     sets = staged(docs.select(docs[id_column].alias("found_id"), body.alias("body"))
