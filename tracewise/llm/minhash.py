@@ -101,6 +101,18 @@ def _describe(texts: pa.Array) -> pa.Array:
                                        pa.array(bands, pa.list_(pa.int64()))], ["fingerprint", "digest", "bands"])
 
 
+def _codes_of(texts: pa.Array, digests: pa.Array) -> pa.Array:
+    """The shingles of each text that has the given digest, else NULL.
+
+    Both are inputs, so that only texts that a join has found are read.
+    """
+    found = []
+    for text, digest in zip(texts, digests):
+        codes = shingles(text.as_py())
+        found.append(codes.view(np.int32) if xxhash.xxh3_128_digest(codes.tobytes()) == digest.as_py() else None)
+    return pa.array(found, pa.list_(pa.int32()))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """The pairs ``(src, dst)`` of nodes whose shingles are similar enough.
 
@@ -134,17 +146,14 @@ def near_copies(docs: DataFrame, least: float = LEAST_SIMILARITY, id_column: str
                     .where("leader < last").select("band", "leader"), "minhash-shared")
     members = staged(entered.join(shared, "band"), "minhash-bands")
 
-    # The shingles of the texts in question, found again by id and digest.
+    # The texts in question are found again by id and digest.
     wanted = staged(members.select("node").distinct()
                     .join(rows.select(F.col("row").alias("node"), F.col(id_column).alias("wanted_id"), "digest"), "node"),
                     "minhash-wanted")
-    codes = per_text(lambda texts: [shingles(t).view(np.int32) for t in texts], "array<int>", pa.list_(pa.int32()))
-    digest = F.arrow_udf(lambda sets: pa.array(
-        [xxhash.xxh3_128_digest(s.values.to_numpy().tobytes()) for s in sets], pa.binary()), "binary")
-    sets = staged(docs.select(docs[id_column].alias("found_id"), body.alias("body"))
-                  .join(wanted, F.col("found_id").eqNullSafe(F.col("wanted_id")))
-                  .select("node", "digest", codes("body").alias("codes"))
-                  .where(digest("codes") == F.col("digest")).select("node", "codes").dropDuplicates(["node"]), "minhash-shingles")
+    found = (docs.select(docs[id_column].alias("found_id"), body.alias("body"))
+             .join(wanted, F.col("found_id").eqNullSafe(F.col("wanted_id")))
+             .select("node", F.arrow_udf(_codes_of, "array<int>")("body", "digest").alias("codes")))
+    sets = staged(found.where("codes is not null").dropDuplicates(["node"]), "minhash-shingles")
 
     to_leader = members.where("node != leader").select(F.col("node").alias("src"), F.col("leader").alias("dst")).distinct()
     links = staged(_confirmed(to_leader, sets, least), "minhash-links")
