@@ -84,7 +84,6 @@ def test_packing_round_trip(spark):
     texts, capacity = _odd_texts(), 64
     rows = packing.pack_documents(_docs(spark, texts), capacity).orderBy("sequence_id", "offset").collect()
     model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    model.encode_special_tokens = True
     want = [model.encode(t or "", add_special_tokens=False).ids + [0] for t in texts]
     back = {}
     for r in sorted(rows, key=lambda r: (r.doc_id, r.piece)):
@@ -238,12 +237,12 @@ def test_text_probability_follows_word_order(spark, monkeypatch):
 def test_texts_cut_into_pieces_score_alike(monkeypatch):
     texts = [words((text or "").encode()) for text in _odd_texts()[:7]]
     codes = np.unique(np.concatenate([found[real] for _, found, real in context_tree.grams(texts)[1]]))
-    keys, scores = np.append(codes[::2], -1), np.append(np.arange(len(codes[::2])) + 1.0, 0)
-    total, others = context_tree.tree_scores(texts, keys, scores)
+    table = context_tree.GramTable(codes[::2], np.arange(len(codes[::2])) + 1.0)
+    total, others = context_tree.tree_scores(texts, table)
     assert total[3] + total[5] > 0 and sum(map(len, others.to_pylist())) > 0
     for size in (1, 5, 64):
         monkeypatch.setattr(context_tree, "PIECE", size)
-        again = context_tree.tree_scores(texts, keys, scores)
+        again = context_tree.tree_scores(texts, table)
         assert again[0].tolist() == total.tolist() and again[1].equals(others)
 
 
@@ -288,3 +287,20 @@ def test_empty_table(spark):
     assert context_tree.score_texts(none, F.lit(True)).count() == 0
     assert quality.keep_good(none, quality.quality_model(none, labels)).count() == 0
     assert toxicity.drop_toxic(none, toxicity.learn_grammar(none, labels.withColumnRenamed("quality", "toxic"))).count() == 0
+
+
+def test_mix_keeps_columns_whatever_their_names(spark):
+    rows = [(i, f"w{i} x y z", "ab"[i % 2], i, [i], f"k{i}") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, parts long, taken_parts array<int>, mix_key string")
+    mixed = mixing.mixed_documents(docs, (1, 1)).collect()
+    assert mixed and all((r.parts, r.taken_parts, r.mix_key) == (r.doc_id, [r.doc_id], f"k{r.doc_id}") for r in mixed)
+
+
+def test_gram_table_finds_all_and_only_its_grams():
+    rng = np.random.default_rng(3)
+    grams = rng.permutation(np.unique(rng.integers(0, 1 << 56, 5000)))
+    table = context_tree.GramTable(grams, np.arange(len(grams)) + 1.0)
+    known, scores = table.find(np.concatenate([grams, grams + 1]))
+    assert scores[:len(grams)].tolist() == [*range(1, len(grams) + 1)]
+    assert known.tolist() == [True] * len(grams) + np.isin(grams + 1, grams).tolist()
+    assert not context_tree.GramTable(grams[:0], np.empty(0)).find(grams)[0].any()

@@ -67,3 +67,23 @@ def test_rules_and_aliases(spark):
                    2: ("www.example.com", "example.com/de/", "block"), 3: ("x.org", None, "block"),
                    4: ("y.org", None, "block"), 5: ("z.org", None, "allow"), 6: ("z.org", None, "allow"),
                    7: ("", None, "allow"), 8: ("", None, "allow"), 9: ("anet", None, "allow"), 10: ("free.org", None, "allow")}
+
+
+def test_vectors_of_every_length_are_searched(spark):
+    rng = np.random.default_rng(9)
+    long, short = rng.normal(size=(60, 24)), rng.normal(size=(20, 8))
+    short[5] = short[3] * 2
+    rows = [(i, r.tolist()) for i, r in enumerate([*long, *short])]
+    table = spark.createDataFrame(rows + [(900, [1.0])], "vec_id long, embedding array<double>")
+    got = nearest.nearest_neighbours(table, F.col("vec_id") % 20 == 0, 3).collect()
+    assert {r.query_id: (r.vec_id < 60) for r in got} == {0: True, 20: True, 40: True, 60: False}
+    best = np.argsort(-np.delete(_cosines(short)[0], 0))[0] + 61
+    assert [r.vec_id for r in got if r.query_id == 60 and r["rank"] == 1] == [best]
+    linked = {r.vec_id: r for r in lattice.near_duplicate_vectors(table).collect()}
+    assert (linked[65].component_id, linked[65].n_links) == (63, 1) and linked[900].kept and len(linked) == 81
+
+
+def test_tables_without_vectors(spark):
+    none = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    assert nearest.nearest_neighbours(none, F.col("vec_id") % 20 == 0, 3).collect() == []
+    assert lattice.near_duplicate_vectors(none).collect() == []

@@ -229,22 +229,51 @@ def most_used(known: DataFrame, limit: int) -> pa.Table:
     return known.where(F.lit(False) if least is None else level >= least).toArrow()
 
 
-def tree_scores(texts: list[list[bytes]], keys: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
-    """Each text's score from the grams in ``keys``, and its other grams.
-
-    ``keys`` is sorted, but for a last one that no gram equals.
-    """
+class GramTable:
+    """Scores by gram: a hash table in arrays, searched for many grams at once."""
+
+    FREE = -1
+
+    def __init__(self, grams: np.ndarray, scores: np.ndarray):
+        self.grams = np.full(len(grams) * 5 // 3 + 1, self.FREE, np.int64)
+        self.scores = np.zeros(len(self.grams))
+        at, left = self._first(grams), np.arange(len(grams))
+        while len(left):
+            # Several may try one free place; the last written has it, and the others go on.
+            free = left[self.grams[at[left]] == self.FREE]
+            self.grams[at[free]] = grams[free]
+            left = left[self.grams[at[left]] != grams[left]]
+            at[left] = (at[left] + 1) % len(self.grams)
+        self.scores[at] = scores
+
+    def _first(self, grams: np.ndarray) -> np.ndarray:
+        """Where to look first for each gram."""
+        mixed = grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+        return (mixed * np.uint64(len(self.grams)) >> np.uint64(32)).astype(np.int64)
+
+    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which grams the table has, and their scores, 0 for others."""
+        at = self._first(grams)
+        found = self.grams[at]
+        known = found == grams
+        left = np.flatnonzero(~known & (found != self.FREE))
+        while len(left):
+            at[left] = (at[left] + 1) % len(self.grams)
+            found = self.grams[at[left]]
+            same = found == grams[left]
+            known[left[same]] = True
+            left = left[~same & (found != self.FREE)]
+        return known, np.where(known, self.scores[at], 0)
+
+
+def tree_scores(texts: list[list[bytes]], table: GramTable) -> tuple[np.ndarray, pa.ListArray]:
+    """Each text's score from the grams in ``table``, and its other grams."""
     starts, pieces = grams(texts)
     total, places, others = np.zeros(len(texts)), [], []
     for at, codes, real in pieces:
-        # Neighbouring keys are found faster one after the other.
-        order = np.argsort(codes)
-        near = np.empty(len(codes), np.int64)
-        near[order] = np.searchsorted(keys[:-1], codes[order])
-        known = keys[near] == codes
+        known, scores = table.find(codes)
         first, last = np.searchsorted(starts, [at, at + len(codes) - 1], "right")
-        total[first - 1:last] += np.add.reduceat(np.where(known & real, scores[near], 0),
-                                                 np.append(0, starts[first:last] - at))
+        total[first - 1:last] += np.add.reduceat(np.where(real, scores, 0), np.append(0, starts[first:last] - at))
         other = np.flatnonzero(real & ~known)
         places.append(other + at)
         others.append(codes[other])
@@ -267,14 +296,13 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     totals = counted.agg(F.sum("count").alias("tokens"), F.count_if(F.col("count") > 0).alias("words")).first()
     tokens, kinds = totals.tokens or 0, totals.words or 0
     top_words, top_grams = most_used(counted, FREQUENT_WORDS), most_used(scored, FREQUENT_GRAMS)
-    order = np.argsort(top_grams["gram"].to_numpy())
+    known_grams = GramTable(top_grams["gram"].to_numpy(), top_grams["score"].to_numpy())
     frequent = docs.sparkSession.sparkContext.broadcast(
-        (top_words["word"].to_pylist(), top_words["count"].to_numpy(),
-         np.append(top_grams["gram"].to_numpy()[order], -1), np.append(top_grams["score"].to_numpy()[order], 0)))
-    del top_words, top_grams, order
+        (top_words["word"].to_pylist(), top_words["count"].to_numpy(), known_grams))
+    del top_words, top_grams, known_grams
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        listed, count, keys, scores = frequent.value
+        listed, count, known_grams = frequent.value
         place = dict(zip(listed, range(len(listed))))
         # Place -1, for other words, adds nothing.
         table = np.stack([np.append(count > 0, 0), np.append(np.log10(count + 1), 0)])
@@ -289,7 +317,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
                     sums.append((len(tokens), sum(map(len, tokens)) + len(found), *table[:, places].sum(axis=1)))
                     rare.append([*compress(tokens, places < 0)])
                 n_tokens, n_bytes, n_known, base = map(np.array, zip(*sums))
-                score, others = tree_scores(texts, keys, scores)
+                score, others = tree_scores(texts, known_grams)
                 yield pa.record_batch({
                     "row": part["row"], "doc_id": part["doc_id"], "n_tokens": n_tokens, "n_bytes": n_bytes,
                     "n_known": n_known.astype(np.int64), "base": base, "score": score,

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tracewise.llm.common import staged, whole_groups
-from tracewise.llm.vectors import lengths, matrix, usable_vectors
+from tracewise.llm.vectors import for_each_length, lengths, matrix, usable_vectors
 from tracewise.operators.components import connected_components
 
 LEAST_COSINE = 0.9
@@ -145,12 +145,9 @@ def _count(tables: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Record
         yield pa.record_batch({"vec_id": ids, "n_links": links})
 
 
-def near_duplicate_vectors(table: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame:
-    """``(vec_id, n_links, component_id, kept)``, one row per id.
-
-    Unusable vectors (see :func:`usable_vectors`) link with nothing.
-    """
-    vectors = staged(usable_vectors(table), "vectors")
+def _linked(vectors: DataFrame, least_cosine: float) -> DataFrame:
+    """``(vec_id, n_links, label)`` of the vectors that have links; all vectors are of one length."""
+    vectors = staged(vectors, "vectors")
 
     def keys(column: pa.Array) -> pa.Array:
         return pa.array(list(cells(matrix(column))), pa.list_(pa.int64()))
@@ -163,7 +160,16 @@ def near_duplicate_vectors(table: DataFrame, least_cosine: float = LEAST_COSINE)
     links = (in_blocks(members, "label").select("task", "side", "vec_id", "vector")
              .mapInArrow(lambda batches: _count(batches, least_cosine), "vec_id long, n_links long")
              .groupBy("vec_id").agg(F.sum("n_links").alias("n_links")))
-    per_id = links.join(groups.withColumnRenamed("node", "vec_id"), "vec_id")
+    return links.join(groups.withColumnRenamed("node", "vec_id"), "vec_id")
+
+
+def near_duplicate_vectors(table: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame:
+    """``(vec_id, n_links, component_id, kept)``, one row per id.
+
+    Unusable vectors (see :func:`usable_vectors`) link with nothing, and
+    vectors of different lengths not with each other.
+    """
+    per_id = for_each_length(usable_vectors(table), lambda vectors: _linked(vectors, least_cosine))
     component = F.coalesce("label", "vec_id")
     return (table.select("vec_id").distinct().join(per_id, "vec_id", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tracewise.llm.common import per_text, staged, text_column
+from tracewise.llm.common import fresh, per_text, staged, text_column
 
 BLOCK_WORDS = 1024
 SHARD_SLOTS = 4096
@@ -207,15 +207,16 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...]) -> DataFrame:
 
     Other columns keep their values; ``n_chars`` is the new text's length.
     """
-    tagged = docs.withColumn("mix_key", F.xxhash64(*(docs[c] for c in docs.columns)))
-    mixed = mix_sources(tagged, weights, keep=("mix_key",)).where(F.size("parts") > 0).select("mix_key", "parts")
+    key, taken = fresh(docs, "mix_key"), fresh(docs, "taken_parts")
+    tagged = docs.withColumn(key, F.xxhash64(*(docs[c] for c in docs.columns)))
+    mixed = mix_sources(tagged, weights, keep=(key,)).where(F.size("parts") > 0).select(key, F.col("parts").alias(taken))
 
     def cut(texts: pa.Array, parts: pa.Array) -> pa.Array:
         return pa.array([passages(t, p) for t, p in zip(texts.to_pylist(), parts.to_pylist())],
                         pa.list_(pa.string()))
 
-    rows = (tagged.dropDuplicates(["mix_key"]).join(mixed, "mix_key")
-            .withColumn("text", F.explode(F.arrow_udf(cut, "array<string>")("text", "parts"))))
+    rows = (tagged.dropDuplicates([key]).join(mixed, key)
+            .withColumn("text", F.explode(F.arrow_udf(cut, "array<string>")("text", taken))))
     if "n_chars" in docs.columns:
         rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return rows.select(*docs.columns)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tracewise.llm.common import staged
-from tracewise.llm.vectors import lengths, matrix, usable_vectors
+from tracewise.llm.vectors import for_each_length, lengths, matrix, usable_vectors
 
 INDEX_BLOCK = 8192
 QUERY_BLOCK = 1024
@@ -74,10 +74,13 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest vectors of each query.
 
     ``is_query`` is a condition on ``vec_id``.  Ties go to the smaller id; a
-    query with fewer than ``k`` candidates gets all there are.
+    query with fewer than ``k`` candidates gets all there are.  Vectors of
+    different lengths are no candidates for each other.
     """
-    vectors = usable_vectors(table)
+    return for_each_length(usable_vectors(table), lambda vectors: _nearest(vectors, is_query, k))
 
+
+def _nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     def code(column: pa.Array) -> pa.Array:
         bits, own = encode(matrix(column))
         return pa.StructArray.from_arrays([pa.array([b.tobytes() for b in bits], pa.binary()), pa.array(own)],

@@ -36,6 +36,8 @@ from tracewise.llm.common import per_text, staged
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 END_ID = 0
+# The vocabulary's one special token, which texts may hold too.
+SPECIAL, SPECIAL_ID = "<|endoftext|>", 50256
 ID_BYTES = 4
 # Words whose ids a task remembers; when full, it starts anew.
 REMEMBERED_WORDS = 200_000
@@ -69,6 +71,8 @@ class WordIds(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""
+        if SPECIAL in text:
+            return np.array([SPECIAL_ID], dtype="<u4").tobytes().join(map(self.encode, text.split(SPECIAL)))
         # A run of white space belongs together: only a space that follows
         # something else starts a word of its own.
         first, *rest = text.split(" ") if not SPACED(text) else AFTER_WORD(text)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,15 +15,23 @@ def usable_vectors(table: DataFrame, id_column: str = "vec_id", vector: str = "e
     """``(vec_id, vector)`` with one usable vector per id.
 
     Vectors that are NULL, zero or hold NULL or non-finite numbers are left
-    out, and so are those of another length than most.  Of several vectors
-    with one id the smallest in array order stands for it.
+    out.  Of several vectors with one id the smallest in array order stands
+    for it.
     """
     finite = "forall(vector, x -> x is not null and abs(x) < double('Infinity')) and exists(vector, x -> x != 0)"
     rows = (table.select(table[id_column].alias("vec_id"), table[vector].alias("vector"))
             .where("vec_id is not null and vector is not null").where(finite))
-    usual = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return (rows.where(F.size("vector") == (usual.n if usual else 0))
-            .groupBy("vec_id").agg(F.min("vector").alias("vector")))
+    return rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+
+
+def for_each_length(vectors: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The results of ``search`` over the vectors of each length, which cannot be compared with others.
+
+    A table has one length for each model that made its vectors.
+    """
+    size = F.size("vector")
+    found = sorted(row.n for row in vectors.select(size.alias("n")).distinct().collect())
+    return reduce(DataFrame.unionByName, (search(vectors.where(size == n)) for n in found or [0]))
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
