@@ -15,7 +15,7 @@ from tracewise.operators import audit, reconcile as rec
 from tracewise.plans import jobs
 from tracewise.sources import schemas, snapshots as snap
 from tracewise.sources.tables import read_table
-from tests.registry_rows import T
+from tests.registry_rows import T, demo, tables
 
 
 def _tmp() -> str:
@@ -193,3 +193,14 @@ def test_command_line_runs_both_stages(spark, small_dir, capsys):
     assert "request rows written:" in out and "findings written:" in out
     assert jobs.read_corrected(spark, f"{root}/registry").count() == \
         read_table(spark, small_dir, "patient_demographics").count()
+
+
+def test_request_keeps_names_with_line_breaks_and_quotes_whole(spark):
+    names = ["Ann\nMarie", 'Bo "B"\r\nRay', " Cy ", "\\"]
+    registry = tables(spark, patients=[(i, False) for i in range(4)], group_patients=[(i, 123) for i in range(4)],
+                      demographics=[demo(i, name, "Lee") for i, name in enumerate(names)])
+    root = _tmp()
+    for fmt in ("parquet", "csv"):
+        request = jobs.trace_request_job(registry, f"{root}/{fmt}", f"{root}/{fmt}-request", "2026-09-07", 5, 2, fmt)
+        assert [(r.forename, r.batch_no) for r in request.orderBy("id").collect()] == [
+            (name, i // 2 + 1) for i, name in enumerate(names)]

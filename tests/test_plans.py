@@ -35,3 +35,8 @@ def test_reconciliation_has_no_python_and_no_products(spark, small_dir):
         plan = _plan(df)
         assert "Python" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_each_reply_line_is_split_once(spark, small_dir):
+    optimised = runs.reconcile(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert optimised.count("regexp_extract_all(") == 1

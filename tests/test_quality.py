@@ -27,6 +27,12 @@ def test_reply_file_statistics(spark):
     assert got == {"a": (7, 1, 4, 1, 2, 1, 3, 5), "b": (5, 0, 3, 0, 1, 2, 1, 3), "c": (2, 0, 0, 0, 0, 0, 0, 0)}
 
 
+def test_records_without_an_id_do_not_repeat_each_other(spark):
+    lines = reply(spark, ("a", [record(""), record(""), record("1")]), ("b", [record("")]))
+    got = quality.response_file_stats(lines, snapshot(spark, [("1",)])).collect()
+    assert {r.file_name: (r.matched, r.unmatched, r.repeated) for r in got} == {"a": (1, 2, 0), "b": (0, 1, 0)}
+
+
 def test_hospital_rates_count_patients_once_and_no_notices(spark):
     people = [(str(i), None, None, None, "A", "B", "1990-01-01", None, "1", None, hospital)
               for i, hospital in ((1, "H"), (2, "H"), (3, None))]

@@ -6,7 +6,9 @@ Every file, patient, name and decision here is made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import random
 from itertools import combinations
+from urllib.parse import unquote
 
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tracewise.operators import duplicates, recovery, reviews, survival
 from tracewise.operators.request_layout import request_lines
 from tracewise.plans import backlog
 from tracewise.sources import responses, schemas
-from tracewise.sources.reply_files import file_lines, file_records
+from tracewise.sources.reply_files import file_lines, file_records, open_after, read_records
 
 OLD, NEW = dt.date(2026, 3, 2), dt.date(2026, 9, 7)
 
@@ -44,6 +46,36 @@ def test_records_over_several_lines(spark):
                    ("blank trailer", 1): ["x"], ("never closed", 1): ["x"]}
 
 
+def test_open_fields_at_line_ends():
+    for line, outside, inside in (('a,b"c', False, False), ('"a', True, False), ('",x', True, False), ('a""b', False, True),
+                                  ('"a""', True, False), ('a,"b"c"d,"', True, False), ('""",', True, False), ("", False, True),
+                                  ('"a",b', False, False), ('x","y', True, True)):
+        assert (open_after(line, False), open_after(line, True)) == (outside, inside), line
+
+
+def test_large_files_are_read_in_blocks(spark, tmp_path):
+    rng = random.Random(7)
+    pieces = ["a", ",", ",", '"', '""', "\n", "\n", "\n", " ", ',"', '",', "long text without quotes"]
+    contents = {f"f{i}.csv": "H\n" + "".join(rng.choices(pieces, k=rng.choice((5, 60, 900)))) for i in range(25)}
+    contents |= {"quoted header.csv": '"H\na,b\nT', "open.csv": 'H\nx,"' + "y\n" * 300, "blank.csv": "H\na\n\n", "one.csv": "H"}
+    folder = tmp_path / "outbox"
+    folder.mkdir()
+    for name, content in contents.items():
+        (folder / name).write_text(content)
+    want = {(r.file_name, r.line_no): (r.field_count, r.fields) for r in file_records(_files(spark, *contents.items())).collect()}
+    limits = {"spark.sql.files.maxPartitionBytes": "97", "spark.sql.files.openCostInBytes": "0"}
+    before = {key: spark.conf.get(key) for key in limits}
+    try:
+        for key, value in limits.items():
+            spark.conf.set(key, value)
+        rows = read_records(spark, str(folder)).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    got = {(unquote(r.file_name.rsplit("/", 1)[-1]), r.line_no): (r.field_count, r.fields) for r in rows}
+    assert got == want and len(rows) == len(want) > 300
+
+
 def test_backlog_answers_each_run(spark, tmp_path):
     def content(*records):
         return "\n".join(["HDR", *records, "TRL"])

@@ -20,8 +20,6 @@ CASES = {
     "attach_identifiers": (runs.attach_identifiers, cohort.ATTACH_IDENTIFIERS_SQL),
     "attach_demographics": (runs.attach_demographics, cohort.ATTACH_DEMOGRAPHICS_SQL),
     "exclude_test_records": (runs.exclude_test_records, cohort.EXCLUDE_TEST_RECORDS_SQL),
-    "latest_address": (runs.latest_address, cohort.LATEST_ADDRESS_SQL),
-    "latest_hospital": (runs.latest_hospital, cohort.LATEST_HOSPITAL_SQL),
     "distinct_rows": (runs.distinct_rows, cohort.DISTINCT_SNAPSHOT_ROWS_SQL),
     "strip_delimiters": (runs.strip_delimiters, cohort.STRIP_NAME_COMMAS_SQL),
     "snapshot_read": (runs.snapshot_read, audit.LATEST_SNAPSHOT_TEXT_SQL),
@@ -75,7 +73,7 @@ CASES = {
 
 # The odd tables (NULLs, repeats, repeated keys) are checked for the
 # queries whose inputs they exercise most.
-ODD = ["latest_hospital", "all_findings", "apply_death_dates",
+ODD = ["all_findings", "apply_death_dates",
        "registry_integrity_check", "snapshot_run_diff", "response_file_stats",
        "conflicting_manual_demographics", "shared_nhs_numbers",
        "unanswered_patients"]

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracewise.functions import csv_fields
+from tracewise.functions import blank_to_null, csv_fields
 from tracewise.operators.cohort import (IDENTIFIER_GROUPS, MANUAL,
                                         source_filter)
 from tracewise.operators.reconcile import (FIELD_RULES, FINDINGS_CTE, LATEST_SNAPSHOT_CTE, rules,
@@ -234,7 +234,7 @@ def response_file_stats(lines: DataFrame, snapshot: DataFrame,
         F.when(F.col("is_last"), _strict_bigint(F.get(F.split(line, ","), 1))).alias("trailer_count"))
     accepted = F.col("fields").isNotNull() & (F.size("fields") >= min_fields)
     per_id = (parsed.select("file_name", "blank", "trailer_count", F.col("fields").isNotNull().alias("record"),
-                            accepted.alias("accepted"), F.when(accepted, F.get("fields", 1)).alias("record_id"))
+                            accepted.alias("accepted"), F.when(accepted, blank_to_null(F.get("fields", 1))).alias("record_id"))
               .groupBy("file_name", "record_id").agg(
                   F.count(F.lit(1)).alias("lines"), F.count_if("blank").alias("blank_lines"),
                   F.count_if("record").alias("records"), F.count_if("accepted").alias("accepted"),
@@ -338,7 +338,7 @@ FROM t LEFT JOIN f ON f.hospital IS NOT DISTINCT FROM t.hospital
 
 REPLY_FILE_STATS_SQL = f"""
 WITH {REPLY_RECORDS_CTE}, {LATEST_SNAPSHOT_CTE},
-acc AS (SELECT file_name, line_no, fields[2] AS record_id FROM records WHERE field_count >= 56),
+acc AS (SELECT file_name, line_no, nullif(fields[2], '') AS record_id FROM records WHERE field_count >= 56),
 rep AS (SELECT record_id FROM acc WHERE record_id IS NOT NULL
         GROUP BY record_id HAVING count(*) > 1),
 a AS (SELECT file_name,

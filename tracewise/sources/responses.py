@@ -47,7 +47,7 @@ def text_lines(text: DataFrame) -> DataFrame:
                        F.col("value").alias("line"))
 
 
-def number_lines(tagged: DataFrame) -> DataFrame:
+def number_lines(tagged: DataFrame, keep_block: bool = False) -> DataFrame:
     """``(file_name, line_no, line)`` from :func:`text_lines` output, ``line_no`` from 0.
 
     A large file is read in several blocks by several tasks.  Within a
@@ -55,7 +55,7 @@ def number_lines(tagged: DataFrame) -> DataFrame:
     numbers them consecutively; per-block line counts (one row per block)
     summed in block order give each block's first line number.  The tagged
     lines are checkpointed to the shared checkpoint folder first, so a lost
-    executor cannot renumber them.
+    executor cannot renumber them.  ``keep_block`` keeps the column ``_block``.
     """
     ensure_checkpoint_dir(tagged.sparkSession)
     seq = tagged.withColumn("_seq", F.monotonically_increasing_id()).checkpoint()
@@ -66,7 +66,7 @@ def number_lines(tagged: DataFrame) -> DataFrame:
     offsets = blocks.select("file_name", "_block", "_first_seq",
                             F.coalesce(F.sum("_n").over(in_file), F.lit(0)).alias("_offset"))
     return seq.join(offsets, ["file_name", "_block"]).select(
-        "file_name",
+        "file_name", *(["_block"] if keep_block else []),
         (F.col("_offset") + F.col("_seq") - F.col("_first_seq")).alias("line_no"),
         "line")
 
@@ -74,8 +74,9 @@ def number_lines(tagged: DataFrame) -> DataFrame:
 def read_reply_files(spark: SparkSession, path: str) -> DataFrame:
     """Reply files as text lines ``(file_name, line_no, line)``, ``line_no`` from 0.
 
-    Lines break at newlines; a quoted field holding a newline is not
-    supported.  See :func:`number_lines` for how lines are numbered.
+    Lines break at newlines, also inside a quoted field;
+    ``reply_files.read_records`` reads whole records.  See
+    :func:`number_lines` for how lines are numbered.
     """
     return number_lines(text_lines(spark.read.text(path)))
 
@@ -111,12 +112,9 @@ def response_records(lines: DataFrame) -> DataFrame:
     """
     body = (lines.where(~is_blank(F.col("line")))
             .join(file_edges(lines), ["file_name", "line_no"], "left_anti"))
-    fields = csv_fields(F.col("line"))
-    return body.select(
-        "file_name", "line_no",
-        F.size(fields).cast("int").alias("field_count"),
-        fields.alias("fields"),
-        "line")
+    # Filters on the fields stay above a generator, so each line is split once.
+    split = body.select("file_name", "line_no", "line", F.explode(F.array(csv_fields(F.col("line")))).alias("fields"))
+    return split.select("file_name", "line_no", F.size("fields").cast("int").alias("field_count"), "fields", "line")
 
 
 def response_scan(records: DataFrame) -> DataFrame:

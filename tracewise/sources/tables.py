@@ -123,10 +123,13 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
 
 def read_written(spark: SparkSession, path: str, schema: T.StructType,
                  fmt: str = "parquet") -> DataFrame:
-    """Read a table written by :func:`write_table` with its known schema."""
+    """Read a table written by :func:`write_table` with its known schema.
+
+    CSV values may hold line breaks, so a CSV file is read by one task.
+    """
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        return reader.options(header=True, escape='"',
+        return reader.options(header=True, escape='"', multiLine=True,
                               ignoreLeadingWhiteSpace=False,
                               ignoreTrailingWhiteSpace=False).csv(path)
     return reader.format(fmt).load(path)
