@@ -10,7 +10,7 @@ import duckdb
 
 PROJECT_TABLES = ["care_groups", "patients", "group_patients", "patient_numbers",
                   "patient_demographics", "patient_addresses", "audit_snapshots",
-                  "trace_response_lines"]
+                  "trace_response_lines", "trace_response_files", "review_outcomes"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

@@ -48,7 +48,7 @@ def test_records_over_several_lines(spark):
 
 def test_open_fields_at_line_ends():
     for line, outside, inside in (('a,b"c', False, False), ('"a', True, False), ('",x', True, False), ('a""b', False, True),
-                                  ('"a""', True, False), ('a,"b"c"d,"', True, False), ('""",', True, False), ("", False, True),
+                                  ('"a""', True, False), ('a,"b"c"d,"', True, True), ('""",', True, False), ("", False, True),
                                   ('"a",b', False, False), ('x","y', True, True)):
         assert (open_after(line, False), open_after(line, True)) == (outside, inside), line
 

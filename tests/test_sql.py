@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tracewise.operators import audit, cohort, quality, reconcile, writeback
+from tracewise.operators import audit, cohort, context, history, quality, reconcile, writeback
 from tracewise.plans import jobs, runs
 from tracewise.sources import responses, tables
 from tracewise.streaming import demographics
@@ -68,12 +68,14 @@ CASES = {
     "unanswered_patients": (runs.unanswered_patients, quality.UNANSWERED_PATIENTS_SQL),
     "trace_code_summary": (runs.trace_code_summary, quality.TRACE_CODE_COUNTS_SQL),
     "trace_reconcile_job": (runs.trace_reconcile_job, reconcile.ALL_FINDINGS_SQL),
+    "snapshot_history": (runs.snapshot_history, history.SNAPSHOT_STRETCHES_SQL),
+    "past_findings_in_context": (runs.past_findings_in_context, context.FINDINGS_IN_PAST_CONTEXT_SQL),
     "report_write": (runs.report_write, jobs.REPORT_SIZES_SQL),
 }
 
 # The odd tables (NULLs, repeats, repeated keys) are checked for the
 # queries whose inputs they exercise most.
-ODD = ["all_findings", "apply_death_dates",
+ODD = ["snapshot_history", "past_findings_in_context", "all_findings", "apply_death_dates",
        "registry_integrity_check", "snapshot_run_diff", "response_file_stats",
        "conflicting_manual_demographics", "shared_nhs_numbers",
        "unanswered_patients"]

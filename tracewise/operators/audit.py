@@ -45,11 +45,11 @@ def last_row_per_key(snapshot: DataFrame, key: str | list[str] = "patient_id",
             .where(F.col("_rank") == 1).drop("_rank"))
 
 
-def request_projection(snapshot: DataFrame) -> DataFrame:
+def request_projection(snapshot: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Snapshot rows as tracing-request fields.
 
     Dates must be valid ``yyyy-MM-dd`` text and sex an integer, else NULL.
-    CHI, HSC and hospital are not part of the request.
+    CHI, HSC and hospital are not part of the request.  Columns in ``keep`` follow.
     """
     return snapshot.select(
         F.col("patient_id").try_cast("bigint").alias("id"),
@@ -59,7 +59,7 @@ def request_projection(snapshot: DataFrame) -> DataFrame:
         strict_iso_date(F.col("birth_date")).alias("birth_date"),
         strict_iso_date(F.col("death_date")).alias("death_date"),
         strict_int(F.col("gender")).alias("sex"),
-        F.col("postcode"))
+        F.col("postcode"), *keep)
 
 
 def number_rows(df: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:

@@ -15,12 +15,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracewise.operators import (approximate, audit, clusters, cohort, duplicates, quality,
-                                 reconcile as rec, recovery, request_layout, reviews, survival,
-                                 triage, writeback)
-from tracewise.plans import backlog, jobs
+from tracewise.operators import (addresses, approximate, audit, clusters, cohort, context, duplicates, history,
+                                 quality, reconcile as rec, recovery, request_layout, reviews, survival,
+                                 sync, triage, writeback)
+from tracewise.plans import backlog, followups, jobs
 from tracewise.session import work_dir
-from tracewise.sources import reply_files, responses, schemas, snapshots as snap
+from tracewise.sources import reply_files, responses, schemas, snapshots as snap, versions
 from tracewise.sources.tables import TableSet, read_written, registry_scan as scan_registry
 from tracewise.sources.tables import write_table
 
@@ -479,3 +479,82 @@ def cohort_survival_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     run_date = t["audit_snapshots"].select(F.max("run_date")).scalar()
     return survival.survival_curve(_latest_snapshot(t), run_date, writeback.death_date_changes(_traced(t)))
+
+
+# ---- from one run to the next ---------------------------------------------
+
+def snapshot_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each snapshot row with the runs in which it held, from a history that stores changes only.
+
+    All runs but the latest start the history, and the latest is added to it.
+    """
+    snapshots, store = _t(spark, base_dir)["audit_snapshots"], work_dir(spark, "snapshot-history")
+    latest = _latest_run_date(_t(spark, base_dir))
+    history.record_runs(snapshots.where(F.col("run_date") < F.lit(latest)), store)
+    if latest:
+        history.add_run(spark, store, snapshots.where(F.col("run_date") == F.lit(latest)), latest)
+    return history.stretches(*history.read_history(spark, store))
+
+
+def past_findings_in_context(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviewed findings with the hospital and postcode that were current at their run."""
+    t = _t(spark, base_dir)
+    return context.findings_in_past_context(t["review_outcomes"], t["patient_numbers"], t["care_groups"], t["patient_addresses"])
+
+
+def registry_copy_sync(spark: SparkSession, base_dir: str, now=DEFAULT_RUN_TIME) -> DataFrame:
+    """What a copy of the demographics lacks after the latest dates of death have been written to the registry."""
+    t = _t(spark, base_dir)
+    copy = t["patient_demographics"]
+    current = writeback.apply_death_dates(copy, writeback.death_date_changes(_traced(t)), now=now)
+    path = work_dir(spark, "current-demographics")
+    write_table(current, path)
+    return sync.copy_changes(copy, read_written(spark, path, schemas.PATIENT_DEMOGRAPHICS), "patient_id")
+
+
+def same_address_patients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of patients with nearly the same traced address."""
+    return addresses.same_address_patients(_traced(_t(spark, base_dir)))
+
+
+def finding_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every finding over all traced runs, and whether it is new, open, gone or unanswered."""
+    t = _t(spark, base_dir)
+    return followups.finding_history(t["trace_response_files"], t["trace_response_lines"], t["audit_snapshots"],
+                                     work_dir(spark, "finding-history"))
+
+
+def retrace_request(spark: SparkSession, base_dir: str, run_date=None, request_number: int = DEFAULT_REQUEST_NUMBER,
+                    max_rows: int = audit.MAX_REQUEST_ROWS) -> DataFrame:
+    """A request for the patients who are new, changed since the latest snapshot, or were never answered."""
+    t = _t(spark, base_dir)
+    root = work_dir(spark, "retrace")
+    return followups.retrace_request(cohort.cohort_extract(t.registry()), t["audit_snapshots"], t["trace_response_lines"],
+                                     f"{root}/snapshots", f"{root}/request", run_date or DEFAULT_RUN_TIME.date(),
+                                     request_number, max_rows)
+
+
+def refresh_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest run's findings, brought up to date with the registry as it is now."""
+    t = _t(spark, base_dir)
+    return followups.refresh_findings_job(cohort.cohort_extract(t.registry()), t["audit_snapshots"],
+                                          t["trace_response_lines"], work_dir(spark, "refresh"))
+
+
+def withdraw_death_dates(spark: SparkSession, base_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Write every run's dates of death to the demographics, then take back those of one run.
+
+    By default that is the run before the latest.
+    """
+    t = _t(spark, base_dir)
+    root = work_dir(spark, "versions")
+    runs = [r.run_date for r in t["audit_snapshots"].select("run_date").distinct().orderBy("run_date").collect()]
+    earlier = backlog.reply_backlog_job(t["trace_response_files"], t["audit_snapshots"], f"{root}/backlog")
+    store = f"{root}/store"
+    versions.start(t["patient_demographics"], store)
+    for run in runs:
+        changes = (writeback.death_date_changes(_traced(t)) if run == runs[-1]
+                   else earlier.where(F.col("run_date") == F.lit(run)))
+        versions.write_run(changes, store, run)
+    versions.withdraw_run(spark, store, run_date or (runs[-2] if len(runs) > 1 else None))
+    return versions.read_version(spark, store)

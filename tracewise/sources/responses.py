@@ -136,10 +136,10 @@ def _field(i: int) -> F.Column:
     return blank_to_null(F.get(F.col("fields"), i))
 
 
-def response_projection(records: DataFrame, min_fields: int = MIN_FIELDS) -> DataFrame:
-    """Key and fifteen traced fields of each accepted record, empty text as NULL."""
+def response_projection(records: DataFrame, min_fields: int = MIN_FIELDS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Key and fifteen traced fields of each accepted record, empty text as NULL, after the columns in ``keep``."""
     return accepted_records(records, min_fields).select(
-        "file_name", "line_no",
+        *keep, "file_name", "line_no",
         _field(RECORD_ID_FIELD).alias("record_id"),
         *[_field(i).alias(name) for name, i in TRACED_FIELDS.items()])
 
