@@ -6,14 +6,16 @@ Reply lines, names and numbers are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import random
 import tempfile
 
-from pyspark.sql import functions as F
+import duckdb
 
 from tracewise.operators import reconcile as rec, writeback
 from tracewise.sources import responses, schemas
-from tracewise.streaming import demographics as demo_stream, replies
+from tracewise.streaming import arrivals, demographics as demo_stream, replies
 from tests.registry_rows import D, T, demo
+from tests.support import assert_same_rows
 from tests.test_reconcile import record, snapshot
 
 
@@ -57,7 +59,7 @@ def test_stream_equals_batch_and_survives_restart(spark):
     batch = rec.all_findings(rec.traced_data(
         responses.response_projection(responses.response_records(lines)), snap))
     assert got == sorted((tuple(r) for r in batch.collect()), key=repr)
-    rejects = spark.read.parquet(f"{out}/rejects").collect()
+    rejects = replies.stream_rejects(spark, out).collect()
     assert [(r.file_name, r.line_no) for r in rejects] == [("a", 3)]
 
 
@@ -132,7 +134,7 @@ def test_streamed_writeback_restart_equals_batch_writeback(spark):
     def run():
         q = replies.streamed_death_date_writeback(
             replies.reply_line_stream(spark, outbox, 1), snap, demographics,
-            f"{root}/out", f"{root}/ckpt", buckets=4)
+            f"{root}/out", f"{root}/ckpt")
         q.awaitTermination()
 
     _land(spark, [r for r in rows if r[0] == "b"], outbox)
@@ -150,3 +152,52 @@ def test_streamed_writeback_restart_equals_batch_writeback(spark):
         sorted((tuple(r) for r in batch.select(cols).collect()), key=key)
     assert {r.date_of_death for r in final.collect() if r.patient_id == 1
             and r.source_type == "MANUAL"} == {D(2018, 1, 1)}
+
+
+def _odd_files():
+    """Files without a tagged trailer, with gaps, with one inside, with a late first line, and of one line."""
+    rec_ = lambda i: record(str(i), nhs="T", dod=f"201{i}0101")
+    return {"untagged": {0: "HDR", 1: rec_(1), 2: "", 3: rec_(2), 4: "end"}, "gaps": {3: "HDR", 5: rec_(3), 900: rec_(1), 950: "TRL,x"},
+            "trailer inside": {0: "H", 1: rec_(4), 2: "TRL,1,END", 3: rec_(2), 4: rec_(3), 5: "TRL,4,END"},
+            "good": {0: "H", 1: rec_(2), 2: "TRL,1,END"}, "alone": {0: rec_(5)}, "short end": {0: "H", 1: rec_(5), 2: "a,b"}}
+
+
+def test_files_end_by_position_whatever_arrives_when(spark, tmp_path):
+    rows = [(name, i, line) for name, lines in _odd_files().items() for i, line in lines.items()]
+    snap = snapshot(spark, [(str(i),) for i in range(1, 6)])
+    people = spark.createDataFrame([demo(i, "A", "B") for i in range(1, 6)], schemas.PATIENT_DEMOGRAPHICS)
+    order = sorted(rows, key=lambda r: (r[0] != "good", r[1]))
+    random.Random(1).shuffle(rest := order[3:])
+    # The first three lines of one file close it early; a copy of a closed file's line comes late.
+    early = [r for r in rest if r[0] == "trailer inside" and r[1] < 3]
+    rest = [r for r in rest if r not in early]
+    parts = [order[:3] + early, rest[:5], [*rest[5:], order[1]]]
+    outbox, out, ckpt = (str(tmp_path / x) for x in ("outbox", "out", "ckpt"))
+    for i, part in enumerate(parts):
+        _land(spark, part, outbox)
+        replies.streamed_death_date_writeback(replies.reply_line_stream(spark, outbox, 1), snap, people, out, ckpt).awaitTermination()
+        if i != 1:
+            # An input that seemed to have ended may go on.
+            replies.finish(snap, out)
+    records = responses.response_records(spark.createDataFrame(rows, schemas.TRACE_RESPONSE_LINES))
+    traced = rec.traced_data(responses.response_projection(records), snap)
+    want = sorted((tuple(r) for r in rec.all_findings(traced).collect()), key=repr)
+    assert sorted((tuple(r) for r in replies.stream_findings(spark, out).collect()), key=repr) == want and len(want) > 10
+    dates = {r.patient_id: r.date_of_death for r in replies.latest_registry_version(spark, out).collect()}
+    assert dates == {**dict.fromkeys(range(1, 6)), **{r.patient_id: r.date_of_death for r in writeback.death_date_changes(traced).collect()}}
+    assert replies.stream_rejects(spark, out).isEmpty()
+
+
+def test_arrivals_over_a_restart(spark, tmp_path):
+    rows = [(name, i, line) for name, lines in _odd_files().items() for i, line in lines.items()]
+    random.Random(2).shuffle(rows)
+    outbox, out, ckpt = (str(tmp_path / x) for x in ("outbox", "out", "ckpt"))
+    for part in (rows[:9], rows[9:]):
+        _land(spark, part, outbox)
+        arrivals.track_arrivals(replies.reply_line_stream(spark, outbox, 1), out, ckpt).awaitTermination()
+    con = duckdb.connect()
+    con.register("trace_response_lines", spark.createDataFrame(rows, schemas.TRACE_RESPONSE_LINES).toArrow())
+    assert_same_rows(arrivals.arrivals(spark, out), con, arrivals.ARRIVED_FILES_SQL)
+    late = arrivals.overdue(spark, out, dt.timedelta(hours=1), dt.datetime.now() + dt.timedelta(days=2)).collect()
+    assert {r.file_name for r in late} == {"untagged", "gaps", "alone", "short end"}
+    assert arrivals.overdue(spark, out, dt.timedelta(days=1)).isEmpty()

@@ -75,18 +75,20 @@ def repaired_dates(projection: DataFrame) -> DataFrame:
         "*", repair_partial_date(raw).alias("repaired"), partial_date_autofill(raw).alias("autofill"))
 
 
-def traced_data(projection: DataFrame, snapshot: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def traced_data(projection: DataFrame, snapshot: DataFrame, by: tuple[str, ...] = (),
+                keep: tuple[str, ...] = ()) -> DataFrame:
     """Each accepted record joined to its patient's collapsed snapshot row.
 
     ``snapshot`` is one run's text rows (empty text as NULL); repeated ids
     are collapsed by :func:`last_row_per_key` first, so a record matches at
     most one row.  Traced dates are repaired, with the fill noted.  Columns in
-    ``by``, which both sides have, keep several runs apart.
+    ``by``, which both sides have, keep several runs apart; those in ``keep``
+    are carried along from the records.
     """
     collapsed = last_row_per_key(snapshot.where(F.col("patient_id").isNotNull()), ["patient_id", *by])
     joined = projection.withColumn("patient_id", F.col("record_id")).join(collapsed, ["patient_id", *by])
     return joined.select(
-        *by,
+        *by, *keep,
         F.col("patient_id").try_cast("bigint").alias("patient_id"),
         *schemas.SNAPSHOT_COLUMNS[1:],
         *[repair_partial_date(F.col(c)).alias(c) if c in ("traced_birth_date", "traced_death_date")

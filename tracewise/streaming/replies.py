@@ -1,29 +1,29 @@
 """Reconciling reply files, and writing back dates of death, as files land.
 
 Reply lines are read as a stream from the outbox folder.  Lines of one
-reply file may arrive in any order and across micro-batches, so each
-micro-batch quarantines the short records among its new lines, stages the
-lines, then looks for reply files that are now complete: the trailer
-record has arrived and so has every line before it.  Only complete files
-are matched and reconciled, each exactly once.
-
-Every table a micro-batch adds to goes to that batch's own partition
-(``batch_id=<n>``) with dynamic partition overwrite; the corrected
-demographics table is rewritten by patient hash bucket, again by dynamic
-partition overwrite, from inputs that do not include itself.  A batch
-retried after a failure therefore rewrites the same partitions rather than
-adding to them, and the stream's checkpoint makes a restarted query resume
-at the first uncommitted batch, so no output is lost or repeated.
+reply file may arrive in any order and across micro-batches.  A file is
+*closed*, and reconciled, once all lines up to a tagged trailer are there.
+Whether more lines follow is certain only when the input ends, so two cases
+are put right later: files that look unfinished until then are closed by
+:func:`finish`, their first and last line taken for header and trailer; and
+a file that gets further lines after it was closed is opened again, and its
+newer results replace the older ones.
+
+Each step, a micro-batch or the finish after one, writes its own folder of
+every table and reads the unfinished lines that the step before it has left,
+so its cost follows what is open and not what has ever arrived.  A step
+retried after a failure writes the same folders again, and the stream's
+checkpoint makes a restarted query resume at the first uncommitted batch, so
+no output is lost or repeated.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tracewise.functions import csv_fields
@@ -33,11 +33,11 @@ from tracewise.sources import responses, schemas
 # A reply file's trailer record, recognised by its leading tag.
 TRAILER_PATTERN = r"^TRL,"
 
-_FINDINGS = T.StructType([T.StructField("patient_id", T.LongType())]
-                         + [T.StructField(c, T.StringType()) for c in rec.FINDING_COLUMNS[1:]])
-_CHANGES = T.StructType([T.StructField("patient_id", T.LongType()),
-                         T.StructField("date_of_death", T.DateType()),
-                         T.StructField("applied_at", T.TimestampNTZType())])
+_LINES = "file_name string, line_no long, line string"
+_CLOSED = "file_name string, first_line long, last_line long"
+_REJECTS = "file_name string, line_no long, field_count int, line string"
+_FINDINGS = "file_name string, patient_id long, " + ", ".join(f"{c} string" for c in rec.FINDING_COLUMNS[1:])
+_CHANGES = "file_name string, patient_id long, date_of_death date, applied_at timestamp_ntz"
 
 
 def reply_line_stream(spark: SparkSession, outbox: str,
@@ -68,191 +68,175 @@ def _as_numbered_lines(batch: DataFrame) -> DataFrame:
     return responses.number_lines(batch)
 
 
-@dataclass
 class StreamTables:
-    """Tables a reply stream maintains under one root folder."""
-
-    root: str
-
-    def path(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}"
-
-    lines = property(lambda self: self.path("staged_lines"))
-    files_done = property(lambda self: self.path("files_done"))
-    findings = property(lambda self: self.path("findings"))
-    rejects = property(lambda self: self.path("rejects"))
-    changes = property(lambda self: self.path("death_date_changes"))
-    registry = property(lambda self: self.path("patient_demographics"))
-
-
-def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace this micro-batch's partition of a table."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
-
-
-def read_partitions(spark: SparkSession, path: str, schema: T.StructType,
-                    upto_batch: int | None = None, before: bool = False) -> DataFrame:
-    """Rows of a batch-partitioned table, optionally up to (or before) a batch."""
-    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    try:
-        df = spark.read.schema(full).parquet(path)
-    except AnalysisException:
-        df = spark.createDataFrame([], full)
-    if upto_batch is not None:
-        df = df.where(F.col("batch_id") < upto_batch if before else F.col("batch_id") <= upto_batch)
-    return df
-
-
-def newly_complete_lines(batch: DataFrame, batch_id: int, tables: StreamTables,
-                         trailer_pattern: str = TRAILER_PATTERN) -> DataFrame:
-    """Stage a micro-batch's lines and return all lines of reply files that
-    became complete with it and were not processed before."""
-    spark = batch.sparkSession
-    batch = _as_numbered_lines(batch)
-    quarantine_arrivals(batch, batch_id, tables, trailer_pattern)
-    write_batch_partition(batch, tables.lines, batch_id)
-    touched = batch.select("file_name").distinct()
-    staged = (read_partitions(spark, tables.lines, schemas.TRACE_RESPONSE_LINES, batch_id)
-              .join(touched, "file_name", "left_semi"))
-    staged = responses.distinct_lines(staged)
-    status = staged.groupBy("file_name").agg(
-        F.min("line_no").alias("first_line"),
-        F.max(F.when(F.col("line").rlike(trailer_pattern), F.col("line_no"))).alias("trailer"),
-        F.count(F.lit(1)).alias("seen"))
-    complete = status.where(F.col("trailer").isNotNull() & (F.col("first_line") == 0)
-                            & (F.col("seen") == F.col("trailer") + 1))
-    done = read_partitions(spark, tables.files_done, T.StructType(
-        [T.StructField("file_name", T.StringType())]), batch_id, before=True)
-    new_files = complete.select("file_name").join(done, "file_name", "left_anti")
-    return staged.join(new_files, "file_name", "left_semi").select("file_name", "line_no", "line")
-
-
-def quarantine_arrivals(batch: DataFrame, batch_id: int, tables: StreamTables,
-                        trailer_pattern: str = TRAILER_PATTERN) -> None:
-    """Quarantine short records among a micro-batch's newly arrived lines.
-
-    A record line is neither a file's first line (line 0, the header) nor
-    its trailer nor blank, so it can be judged the moment it arrives.
-    Copies of lines staged by earlier micro-batches are skipped.
+    """Tables a reply stream maintains below one folder, each with one folder for every step.
+
+    Micro-batch ``n`` is step ``2 * n``; the step after it is a finish, if there was one.
     """
-    spark = batch.sparkSession
-    earlier = read_partitions(spark, tables.lines, schemas.TRACE_RESPONSE_LINES, batch_id,
-                              before=True).select("file_name", "line_no")
-    arrived = (batch.select("file_name", "line_no", "line").distinct()
-               .join(earlier, ["file_name", "line_no"], "left_anti")
-               .where((F.col("line_no") > 0) & ~F.col("line").rlike(trailer_pattern)
-                      & ~responses.is_blank(F.col("line"))))
-    fields = csv_fields(F.col("line"))
-    records = arrived.select("file_name", "line_no", F.size(fields).cast("int").alias("field_count"),
-                             "line")
-    write_batch_partition(responses.response_rejects(records), tables.rejects, batch_id)
-
-
-def _reconcile_batch(lines: DataFrame, snapshot: DataFrame, tables: StreamTables,
-                     batch_id: int) -> DataFrame:
-    """Match and reconcile complete files; returns their traced rows."""
-    records = responses.response_records(lines)
-    traced = rec.traced_data(responses.response_projection(records), snapshot)
-    write_batch_partition(rec.all_findings(traced), tables.findings, batch_id)
-    return traced
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def write(self, df: DataFrame, name: str, step: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.root}/{name}/step={step}")
+
+    def read(self, name: str, schema: str, before: int | None = None) -> DataFrame:
+        """All rows of a table with their ``step``, or those of the steps before one."""
+        full = f"{schema}, step int"
+        try:
+            rows = self.spark.read.schema(full).parquet(f"{self.root}/{name}")
+        except AnalysisException:
+            rows = self.spark.createDataFrame([], full)
+        return rows if before is None else rows.where(F.col("step") < before)
+
+    def left_open(self, step: int) -> DataFrame:
+        """The unfinished files' lines as the last step before this one has left them."""
+        for last in (step - 1, step - 2):
+            try:
+                return self.spark.read.schema(_LINES).parquet(f"{self.root}/open_lines/step={last}")
+            except AnalysisException:
+                continue
+        return self.spark.createDataFrame([], _LINES)
+
+    def closings(self, before: int | None = None) -> DataFrame:
+        """Each closed file with the last step that closed it."""
+        return self.read("closed_files", _CLOSED, before).groupBy("file_name").agg(F.max("step").alias("step"))
+
+    def current(self, name: str, schema: str) -> DataFrame:
+        """The rows that come from each file's last closing."""
+        return self.read(name, schema).join(self.closings(), ["file_name", "step"], "left_semi").drop("step")
+
+
+def _with_reopened(arrived: DataFrame, tables: StreamTables, step: int) -> DataFrame:
+    """The new lines to look at: those of closed files only if they are no copies, and then with the file's other lines."""
+    closed = tables.closings(step)
+    late = arrived.join(closed, "file_name", "left_semi")
+    fresh = arrived.join(closed, "file_name", "left_anti")
+    if late.isEmpty():
+        return fresh
+    known = tables.read("lines", _LINES, step).drop("step").join(late.select("file_name").distinct(), "file_name", "left_semi")
+    more = late.join(known, ["file_name", "line_no"], "left_anti")
+    return fresh.unionByName(more).unionByName(known.join(more.select("file_name").distinct(), "file_name", "left_semi"))
+
+
+def _quarantine(arrived: DataFrame, tables: StreamTables, step: int, trailer_pattern: str) -> None:
+    """Set short records aside as they arrive; see :func:`stream_rejects`."""
+    judged = arrived.where((F.col("line_no") > 0) & ~F.col("line").rlike(trailer_pattern) & ~responses.is_blank(F.col("line")))
+    records = judged.select("file_name", "line_no", F.size(csv_fields(F.col("line"))).cast("int").alias("field_count"), "line")
+    tables.write(responses.response_rejects(records), "rejects", step)
+
+
+def _close_files(lines: DataFrame, snapshot: DataFrame, tables: StreamTables, step: int, trailer_pattern: str | None,
+                 also: Callable[[DataFrame], None] | None) -> None:
+    """Reconcile the files among ``lines`` that are complete, all if no trailer is asked for, and keep the others open."""
+    lines = lines.distinct().persist()
+    status = lines.groupBy("file_name").agg(
+        F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"), F.count(F.lit(1)).alias("n"),
+        F.max_by("line", "line_no").alias("last"))
+    if trailer_pattern is not None:
+        status = status.where((F.col("first_line") == 0) & (F.col("n") == F.col("last_line") + 1)
+                              & F.col("last").rlike(trailer_pattern))
+    complete = status.select("file_name", "first_line", "last_line").persist()
+    records = responses.response_records(lines.join(complete, "file_name", "left_semi"))
+    traced = rec.traced_data(responses.response_projection(records), snapshot, keep=("file_name",)).persist()
+    tables.write(rec.findings_in_context(traced).select("file_name", *rec.FINDING_COLUMNS), "findings", step)
+    if also:
+        also(traced)
+    tables.write(complete, "closed_files", step)
+    tables.write(lines.join(complete, "file_name", "left_anti"), "open_lines", step)
+    for df in (traced, complete, lines):
+        df.unpersist()
+
+
+def _start(line_stream: DataFrame, snapshot: DataFrame, out_dir: str, checkpoint_dir: str,
+           also: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    tables = StreamTables(line_stream.sparkSession, out_dir)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        step = 2 * batch_id
+        arrived = _as_numbered_lines(batch).distinct().persist()
+        _quarantine(arrived, tables, step, TRAILER_PATTERN)
+        lines = tables.left_open(step).unionByName(_with_reopened(arrived, tables, step))
+        _close_files(lines, snapshot, tables, step, TRAILER_PATTERN, also and (lambda traced: also(traced, step)))
+        tables.write(arrived, "lines", step)
+        arrived.unpersist()
+
+    return (line_stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True).start())
+
+
+def _last_step(tables: StreamTables) -> int | None:
+    return tables.read("lines", _LINES).agg(F.max("step")).first()[0]
 
 
 def streamed_response_reconcile(line_stream: DataFrame, snapshot: DataFrame, out_dir: str,
                                 checkpoint_dir: str) -> StreamingQuery:
-    """Start reconciling reply files as they complete; findings accumulate in
-    ``<out_dir>/findings``.  ``snapshot`` is the latest run's text rows."""
-    tables = StreamTables(out_dir)
+    """Start reconciling reply files as they complete; see :func:`stream_findings`.
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = newly_complete_lines(batch, batch_id, tables).persist()
-        _reconcile_batch(lines, snapshot, tables, batch_id)
-        write_batch_partition(lines.select("file_name").distinct(), tables.files_done, batch_id)
-        lines.unpersist()
+    ``snapshot`` is the latest run's text rows.  When the input has ended,
+    call :func:`finish`.
+    """
+    return _start(line_stream, snapshot, out_dir, checkpoint_dir)
 
-    return (line_stream.writeStream.foreachBatch(per_batch)
-            .option("checkpointLocation", checkpoint_dir)
-            .trigger(availableNow=True).start())
+
+def finish(snapshot: DataFrame, out_dir: str) -> None:
+    """Close all files that are still open, as no more lines will come.
+
+    The stream may go on afterwards all the same.
+    """
+    tables = StreamTables(snapshot.sparkSession, out_dir)
+    last = _last_step(tables)
+    if last is not None:
+        step = last + 1
+        _close_files(tables.left_open(step), snapshot, tables, step, None,
+                     lambda traced: _learn_dates(traced, tables, step))
 
 
 def stream_findings(spark: SparkSession, out_dir: str) -> DataFrame:
     """All findings a reply stream has produced so far."""
-    return read_partitions(spark, StreamTables(out_dir).findings, _FINDINGS).drop("batch_id")
+    return StreamTables(spark, out_dir).current("findings", _FINDINGS).drop("file_name")
+
 
+def stream_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Short records quarantined so far, without those that turned out to be a file's first or last line."""
+    tables = StreamTables(spark, out_dir)
+    edges = tables.current("closed_files", _CLOSED).select("file_name", F.explode(F.array("first_line", "last_line")).alias("line_no"))
+    return tables.read("rejects", _REJECTS).drop("step").distinct().join(edges, ["file_name", "line_no"], "left_anti")
 
-def patient_bucket(buckets: int) -> F.Column:
-    """Hash bucket of ``patient_id``, the unit the corrected table is rewritten in."""
-    return F.pmod(F.xxhash64(F.col("patient_id")), F.lit(buckets)).cast("int")
 
+def _learn_dates(traced: DataFrame, tables: StreamTables, step: int) -> None:
+    learned = writeback.death_date_changes(traced, ("file_name",))
+    tables.write(learned.select("file_name", "patient_id", "date_of_death", F.localtimestamp().alias("applied_at")),
+                 "death_date_changes", step)
 
-def streamed_death_date_writeback(line_stream: DataFrame, snapshot: DataFrame,
-                                  demographics: DataFrame, out_dir: str, checkpoint_dir: str,
-                                  user_id: int = writeback.TRACE_USER_ID,
-                                  buckets: int = 64) -> StreamingQuery:
+
+def streamed_death_date_writeback(line_stream: DataFrame, snapshot: DataFrame, demographics: DataFrame, out_dir: str,
+                                  checkpoint_dir: str) -> StreamingQuery:
     """Start applying learned dates of death as reply files complete.
 
-    The change set is upserted per micro-batch: a patient's entry changes
-    only when an earlier valid date arrives, stamped with that batch's
-    time.  The corrected table is ``demographics`` with the whole change
-    set applied to manual rows that have no date of death, so dates entered
-    by others are never replaced and a date this job wrote is replaced when
-    an earlier one arrives.  It is stored in ``buckets`` hash buckets of
-    ``patient_id``: the first batch writes every bucket and each later batch
-    rewrites only the buckets of patients whose change improved.  Every
-    version is computed from ``demographics`` and the change set, never from
-    the table being rewritten, so a retried batch writes the same rows.
+    The table is stored once, by the first batch; after that each batch only
+    writes the dates it has learned, and reading merges them; see
+    :func:`latest_registry_version`.  When the input has ended, call
+    :func:`finish`.
     """
-    tables = StreamTables(out_dir)
-    spark = line_stream.sparkSession
+    tables = StreamTables(line_stream.sparkSession, out_dir)
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = newly_complete_lines(batch, batch_id, tables).persist()
-        traced = _reconcile_batch(lines, snapshot, tables, batch_id)
-        learned = writeback.death_date_changes(traced)
-        before = current_changes(read_partitions(spark, tables.changes, _CHANGES, batch_id,
-                                                 before=True))
-        improved = (learned.join(before.select("patient_id", F.col("date_of_death").alias("_was")),
-                                 "patient_id", "left")
-                    .where(F.col("_was").isNull() | (F.col("date_of_death") < F.col("_was")))
-                    .select("patient_id", "date_of_death",
-                            F.localtimestamp().alias("applied_at")))
-        write_batch_partition(improved, tables.changes, batch_id)
-        changes = current_changes(read_partitions(spark, tables.changes, _CHANGES, batch_id))
-        corrected = writeback.apply_death_dates(demographics, changes, user_id,
-                                                stamp_column="applied_at")
-        corrected = corrected.withColumn("bucket", patient_bucket(buckets))
-        published = read_partitions(spark, tables.files_done, T.StructType(
-            [T.StructField("file_name", T.StringType())]), batch_id, before=True)
-        if batch_id == 0 or published.isEmpty():
-            to_write = corrected
-        else:
-            # One row per touched bucket at most: a bounded list.
-            touched = [r[0] for r in read_partitions(spark, tables.changes, _CHANGES, batch_id)
-                       .where(F.col("batch_id") == batch_id)
-                       .select(patient_bucket(buckets)).distinct().collect()]
-            to_write = corrected.where(F.col("bucket").isin(touched)) if touched else None
-        if to_write is not None:
-            (to_write.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket").parquet(tables.registry))
-        write_batch_partition(lines.select("file_name").distinct(), tables.files_done, batch_id)
-        lines.unpersist()
-
-    return (line_stream.writeStream.foreachBatch(per_batch)
-            .option("checkpointLocation", checkpoint_dir)
-            .trigger(availableNow=True).start())
+    def learn(traced: DataFrame, step: int) -> None:
+        if step == 0:
+            tables.write(demographics, "patient_demographics", step)
+        _learn_dates(traced, tables, step)
 
+    return _start(line_stream, snapshot, out_dir, checkpoint_dir, learn)
 
-def current_changes(change_rows: DataFrame) -> DataFrame:
-    """Per patient, the earliest date of death applied so far and when."""
-    best = change_rows.groupBy("patient_id").agg(
-        F.min(F.struct("date_of_death", "applied_at")).alias("_b"))
-    return best.select("patient_id", F.col("_b.date_of_death").alias("date_of_death"),
-                       F.col("_b.applied_at").alias("applied_at"))
 
+def latest_registry_version(spark: SparkSession, out_dir: str, user_id: int = writeback.TRACE_USER_ID) -> DataFrame:
+    """The demographics table with the dates of death that the stream has learned so far.
 
-def latest_registry_version(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The corrected demographics table as the stream has published it so far."""
-    full = T.StructType(schemas.PATIENT_DEMOGRAPHICS.fields
-                        + [T.StructField("bucket", T.IntegerType())])
-    return spark.read.schema(full).parquet(StreamTables(out_dir).registry).drop("bucket")
+    A patient's manual rows without a date get the earliest one learned, so a
+    date that this job wrote gives way to an earlier one and nobody else's does.
+    """
+    tables = StreamTables(spark, out_dir)
+    best = tables.current("death_date_changes", _CHANGES).groupBy("patient_id").agg(
+        F.min(F.struct("date_of_death", "applied_at")).alias("best")).select("patient_id", "best.*")
+    stored = spark.read.schema(schemas.PATIENT_DEMOGRAPHICS).parquet(f"{tables.root}/patient_demographics/step=0")
+    return writeback.apply_death_dates(stored, best, user_id, stamp_column="applied_at")
