@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracewise.operators import (addresses, approximate, audit, clusters, cohort, context, duplicates, history,
-                                 quality, reconcile as rec, recovery, request_layout, reviews, survival,
+                                 linkage, quality, reconcile as rec, recovery, request_layout, reviews, survival,
                                  sync, triage, writeback)
 from tracewise.plans import backlog, followups, jobs
 from tracewise.session import work_dir
@@ -558,3 +558,10 @@ def withdraw_death_dates(spark: SparkSession, base_dir: str, run_date: dt.date |
         versions.write_run(changes, store, run)
     versions.withdraw_run(spark, store, run_date or (runs[-2] if len(runs) > 1 else None))
     return versions.read_version(spark, store)
+
+
+def link_replies_without_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The patient whom each reply record describes, judged by its content alone."""
+    t = _t(spark, base_dir)
+    patients = audit.last_row_per_key(_latest_snapshot(t).where(F.col("patient_id").isNotNull()))
+    return linkage.link_by_content(_projection(t), patients, work_dir(spark, "linkage"))
