@@ -36,6 +36,8 @@ SHINGLE = 5
 LEAST_SIMILARITY = 0.8
 BANDS, BAND_ROWS = 20, 6
 ORDERS = BANDS * BAND_ROWS
+# Size in bits of the filter that finds texts to compare before they are joined.
+FILTER_BITS = 1 << 26
 # Shingles put into all orders together.
 BLOCK = 2048
 
@@ -88,17 +90,44 @@ def likeness(one: Column, two: Column) -> Column:
 
 
 def _describe(texts: pa.Array) -> pa.Array:
-    marks, digests, bands = [], [], []
+    marks, digests, bands, sizes = [], [], [], []
     for at in range(0, len(texts), SLICE_ROWS):
         for text in texts.slice(at, SLICE_ROWS).to_pylist():
             codes = shingles(text)
             least = signature(codes)
+            sizes.append(len(codes))
             marks.append(_fingerprint(least))
             digests.append(xxhash.xxh3_128_digest(codes.tobytes()))
             bands.append([xxhash.xxh3_64_intdigest(part.tobytes(), i) - (1 << 63)
                           for i, part in enumerate(least.reshape(BANDS, BAND_ROWS))] if len(codes) else [])
     return pa.StructArray.from_arrays([pa.array(marks, pa.binary()), pa.array(digests, pa.binary()),
-                                       pa.array(bands, pa.list_(pa.int64()))], ["fingerprint", "digest", "bands"])
+                                       pa.array(bands, pa.list_(pa.int64())), pa.array(sizes, pa.int32())],
+                                      ["fingerprint", "digest", "bands", "size"])
+
+
+def _listed(ids: DataFrame, column: Column) -> Column:
+    """Whether ``column`` may be among the ids in the only column of ``ids``; certain if it says no.
+
+    Every task gets one bit for each of FILTER_BITS hash values, whatever the
+    number of ids, so that other rows need not be sent to a join.  With very
+    many ids it lets more rows pass, and nothing else changes.
+    """
+    def place(c: Column) -> Column:
+        return F.pmod(F.xxhash64(c), F.lit(FILTER_BITS))
+
+    # At most one row for every 64 bits.
+    words = (ids.select(place(F.col(ids.columns[0])).alias("place"))
+             .selectExpr("shiftright(place, 6) AS word", "shiftleft(1L, int(place % 64)) AS bit")
+             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
+    shared = ids.sparkSession.sparkContext.broadcast(bits)
+
+    def find(places: pa.Array) -> pa.Array:
+        there = places.to_numpy()
+        return pa.array(shared.value[there >> 6] >> (there & 63) & 1 == 1)
+
+    return F.arrow_udf(find, "boolean")(place(column))
 
 
 def _codes_of(texts: pa.Array, digests: pa.Array) -> pa.Array:
@@ -136,35 +165,46 @@ def near_copies(docs: DataFrame, least: float = LEAST_SIMILARITY, id_column: str
     Jaccard similarity of ``least`` or more.
     """
     body = text_column(docs, text)
-    made = F.arrow_udf(_describe, "fingerprint binary, digest binary, bands array<long>")(body)
+    made = F.arrow_udf(_describe, "fingerprint binary, digest binary, bands array<long>, size int")(body)
     rows = staged(docs.select(docs[id_column].alias(id_column), made.alias("made"))
                   .select(id_column, "made.*", F.monotonically_increasing_id().alias("row")), "minhash")
     # One node for all texts with equal shingles.
-    nodes = staged(rows.groupBy("digest").agg(F.min("row").alias("node"), F.min(id_column).alias("least_id")), "minhash-nodes")
-    entered = rows.join(nodes.select("node"), F.col("row") == F.col("node")).select("node", F.explode("bands").alias("band"))
-    shared = staged(entered.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-                    .where("leader < last").select("band", "leader"), "minhash-shared")
+    nodes = staged(rows.groupBy("digest").agg(F.min("row").alias("node"), F.min(id_column).alias("least_id"),
+                                              F.any_value("bands").alias("bands"), F.any_value("size").alias("size")), "minhash-nodes")
+    entered = nodes.select("node", "size", F.explode("bands").alias("band"))
+    nodes = nodes.drop("bands", "size")
+    shared = staged(entered.groupBy("band").agg(F.min(F.struct("node", "size")).alias("first"), F.max("node").alias("last"))
+                    .where("first.node < last").select("band", F.col("first.node").alias("leader"), F.col("first.size").alias("leader_size")),
+                    "minhash-shared")
     members = staged(entered.join(shared, "band"), "minhash-bands")
 
+    def may_be_near(one: str, two: str) -> Column:
+        """Sets of too different sizes cannot be similar enough."""
+        return F.least(one, two) >= least * F.greatest(one, two)
+
     # The texts in question are found again by id and digest.
     wanted = staged(members.select("node").distinct()
                     .join(rows.select(F.col("row").alias("node"), F.col(id_column).alias("wanted_id"), "digest"), "node"),
                     "minhash-wanted")
     found = (docs.select(docs[id_column].alias("found_id"), body.alias("body"))
+             .where(_listed(wanted.select("wanted_id"), F.col("found_id")))
              .join(wanted, F.col("found_id").eqNullSafe(F.col("wanted_id")))
              .select("node", F.arrow_udf(_codes_of, "array<int>")("body", "digest").alias("codes")))
     sets = staged(found.where("codes is not null").dropDuplicates(["node"]), "minhash-shingles")
 
-    to_leader = members.where("node != leader").select(F.col("node").alias("src"), F.col("leader").alias("dst")).distinct()
+    to_leader = (members.where("node != leader").where(may_be_near("size", "leader_size"))
+                 .select(F.col("node").alias("src"), F.col("leader").alias("dst")).distinct())
     links = staged(_confirmed(to_leader, sets, least), "minhash-links")
     labels = connected_components(links)
     label = labels.select("node", "label")
     placed = (members.join(label, "node", "left")
               .join(label.select(F.col("node").alias("leader"), F.col("label").alias("leading")), "leader", "left")
-              .select("band", "node", "leader", F.coalesce("label", "node").alias("label"),
+              .select("band", "node", "size", "leader", F.coalesce("label", "node").alias("label"),
                       F.coalesce("leading", "leader").alias("leading")))
-    apart = placed.where("label != leading").select("band", F.col("node").alias("src"), F.col("label").alias("own"))
-    others = (apart.join(placed.where("node != leader"), "band").where((F.col("own") != F.col("label")))
+    apart = placed.where("label != leading").select(
+        "band", F.col("node").alias("src"), F.col("label").alias("own"), F.col("size").alias("own_size"))
+    others = (apart.join(placed.where("node != leader"), "band")
+              .where((F.col("own") != F.col("label")) & may_be_near("own_size", "size"))
               .select(F.greatest("src", "node").alias("src"), F.least("src", "node").alias("dst")).distinct())
     grouped = connected_components(links.unionByName(_confirmed(others, sets, least)))
 
