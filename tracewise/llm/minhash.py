@@ -3,8 +3,8 @@
 A text is the set of its word shingles, each reduced to a number.  Universal
 hash functions put these numbers into as many random orders, and the smallest
 number in each order makes up the signature: two texts agree in an order with
-a probability equal to their Jaccard similarity.  The fingerprint keeps one
-byte for each order, enough to estimate the similarity of any two texts.
+a probability equal to their Jaccard similarity.  The fingerprint keeps four
+bits for each order, enough to estimate the similarity of any two texts.
 
 For near copies the signature is cut into bands, and texts that agree on a
 whole band are candidates, which their shingles then confirm or reject.
@@ -71,20 +71,21 @@ def signature(codes: np.ndarray) -> np.ndarray:
 
 
 def _fingerprint(least: np.ndarray) -> bytes:
-    return (least & 255).astype(np.uint8).tobytes()
+    return ((least[::2] & 15) << 4 | least[1::2] & 15).astype(np.uint8).tobytes()
 
 
 def fingerprints(text: Column) -> Column:
-    """Fingerprints, one byte for each order, of a column of texts as bytes."""
+    """Fingerprints, one hex digit for each order, of a column of texts as bytes."""
     return per_text(lambda texts: [_fingerprint(signature(shingles(t))) for t in texts], "binary", pa.binary())(text)
 
 
 def likeness(one: Column, two: Column) -> Column:
     """Estimated Jaccard similarity, 0 to 1, of the texts of two fingerprint columns."""
     def run(left: pa.Array, right: pa.Array) -> pa.Array:
-        a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(len(x), ORDERS) for x in (left, right))
-        # One byte in 256 agrees by chance.
-        return pa.array(np.maximum(0, ((a == b).mean(axis=1) * 256 - 1) / 255))
+        a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(len(x), ORDERS // 2) for x in (left, right))
+        equal = ((a ^ b) >> 4 == 0).mean(axis=1) / 2 + ((a ^ b) & 15 == 0).mean(axis=1) / 2
+        # One in 16 agrees by chance.
+        return pa.array(np.maximum(0, (equal * 16 - 1) / 15))
 
     return F.arrow_udf(run, "double")(one, two)
 
@@ -169,14 +170,13 @@ def near_copies(docs: DataFrame, least: float = LEAST_SIMILARITY, id_column: str
     rows = staged(docs.select(docs[id_column].alias(id_column), made.alias("made"))
                   .select(id_column, "made.*", F.monotonically_increasing_id().alias("row")), "minhash")
     # One node for all texts with equal shingles.
-    nodes = staged(rows.groupBy("digest").agg(F.min("row").alias("node"), F.min(id_column).alias("least_id"),
-                                              F.any_value("bands").alias("bands"), F.any_value("size").alias("size")), "minhash-nodes")
-    entered = nodes.select("node", "size", F.explode("bands").alias("band"))
-    nodes = nodes.drop("bands", "size")
-    shared = staged(entered.groupBy("band").agg(F.min(F.struct("node", "size")).alias("first"), F.max("node").alias("last"))
-                    .where("first.node < last").select("band", F.col("first.node").alias("leader"), F.col("first.size").alias("leader_size")),
-                    "minhash-shared")
-    members = staged(entered.join(shared, "band"), "minhash-bands")
+    nodes = staged(rows.groupBy("digest").agg(F.min("row").alias("node"), F.min(id_column).alias("least_id")), "minhash-nodes")
+    # Should a copy pass the filter too, it is compared for nothing.
+    entered = rows.where(_listed(nodes.select("node"), F.col("row"))).select(
+        F.col("row").alias("node"), "size", F.explode("bands").alias("band"))
+    shared = staged(entered.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
+                    .where("leader < last").select("band", "leader"), "minhash-shared")
+    members = staged(entered.where(_listed(shared.select("band"), F.col("band"))).join(shared, "band"), "minhash-bands")
 
     def may_be_near(one: str, two: str) -> Column:
         """Sets of too different sizes cannot be similar enough."""
@@ -192,8 +192,7 @@ def near_copies(docs: DataFrame, least: float = LEAST_SIMILARITY, id_column: str
              .select("node", F.arrow_udf(_codes_of, "array<int>")("body", "digest").alias("codes")))
     sets = staged(found.where("codes is not null").dropDuplicates(["node"]), "minhash-shingles")
 
-    to_leader = (members.where("node != leader").where(may_be_near("size", "leader_size"))
-                 .select(F.col("node").alias("src"), F.col("leader").alias("dst")).distinct())
+    to_leader = members.where("node != leader").select(F.col("node").alias("src"), F.col("leader").alias("dst")).distinct()
     links = staged(_confirmed(to_leader, sets, least), "minhash-links")
     labels = connected_components(links)
     label = labels.select("node", "label")
