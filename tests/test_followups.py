@@ -14,11 +14,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
-from tests.registry_rows import D, T, demo, tables
+from tests.registry_rows import D, demo
 from tests.support import _norm, duck
 from tests.test_reconcile import record, reply, snapshot
-from tracewise.operators import addresses, audit, cohort, history, reconcile as rec, sync, writeback
-from tracewise.plans import backlog, followups, runs
+from tracewise.operators import addresses, cohort, history, reconcile as rec, sync, writeback
+from tracewise.plans import followups, runs
 from tracewise.sources import responses, schemas, snapshots as snap, versions
 from tracewise.sources.tables import TableSet
 
