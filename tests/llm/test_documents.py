@@ -109,6 +109,11 @@ def test_plan_uses_every_piece_once():
         assert used == counts
 
 
+@pytest.fixture
+def small_shards(monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_SLOTS", 16)
+
+
 def test_mix_meets_targets_and_keeps_words(spark):
     texts = _odd_texts() * 3
     sources = [("a", "b", "c", None)[i % 4] for i in range(len(texts))]
@@ -128,6 +133,37 @@ def test_mix_meets_targets_and_keeps_words(spark):
     assert sum(len(r.text.encode().split()) for r in mixed.collect()) == sum(taken.values())
 
 
+def test_shards_hold_the_drawn_blocks_of_each_source(spark, small_shards):
+    rng = random.Random(12)
+    # Made-up words that tell their source, document and place.
+    sizes = [(s, rng.randint(0, 60)) for s in "aaaabbbbbbccc" for _ in range(3)]
+    texts = [" ".join(f"{s}.{i}.{at}" for at in range(n)) for i, (s, n) in enumerate(sizes)]
+    docs = _docs(spark, texts, [s for s, _ in sizes])
+    docs = docs.unionByName(docs.where("doc_id < 2"))
+    target = {r.source: r.target for r in mixing.mix_sources(docs, (5, 2, 1), keep=("source",)).collect()}
+    counts = []
+    for seed in (1, 2):
+        rows = mixing.mixed_shards(docs, (5, 2, 1), block_words=8, seed=seed).collect()
+        assert len({(r.shard, r.slot) for r in rows}) == len(rows)
+        used, per_shard = Counter(), Counter()
+        for r in rows:
+            found = r.text.split()
+            assert 0 < len(found) <= 8 and {w[0] for w in found} == {r.source}
+            # Inside a slot the words of a document follow one another.
+            for piece in r.text.split("\n\n"):
+                places = [tuple(map(int, w.split(".")[1:])) for w in piece.split()]
+                assert places == [(places[0][0], places[0][1] + k) for k in range(len(places))]
+            used.update(found)
+            per_shard[r.shard, r.source] += 1
+        words_taken = Counter()
+        for word, times in used.items():
+            words_taken[word[0]] += times
+            assert times <= (6 if int(word.split(".")[1]) < 2 else 3)
+        assert all(abs(words_taken[s] - t) <= 1 for s, t in target.items())
+        counts.append(per_shard)
+    assert len({shard for shard, _ in counts[0]}) > 1 and counts[0] != counts[1]
+
+
 def test_targets_reshare_what_small_sources_cannot_take():
     assert mixing.source_targets([10, 100, 90], [5, 2, 1]) == pytest.approx([30, 340 / 3, 170 / 3])
     assert mixing.source_targets([0, 0], [5, 2]) == [0, 0]

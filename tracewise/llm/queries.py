@@ -57,10 +57,10 @@ def best_fit_packing(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How many words the mix takes from each document."""
+    """How many words the mix takes from each document, and the shards and slots where they go."""
     mixed = mixing.mix_sources(_table(spark, base_dir, "documents"), SOURCE_WEIGHTS)
     taken = F.aggregate("parts", F.lit(0).cast("long"), lambda total, part: total + part["hi"] - part["lo"])
-    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "parts")
 
 
 def license_scan(spark: SparkSession, base_dir: str) -> DataFrame:
