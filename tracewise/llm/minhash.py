@@ -74,9 +74,14 @@ def _fingerprint(least: np.ndarray) -> bytes:
     return ((least[::2] & 15) << 4 | least[1::2] & 15).astype(np.uint8).tobytes()
 
 
+def fingerprint(text: bytes) -> bytes:
+    """Fingerprint of one text, four bits for each order."""
+    return _fingerprint(signature(shingles(text)))
+
+
 def fingerprints(text: Column) -> Column:
     """Fingerprints, one hex digit for each order, of a column of texts as bytes."""
-    return per_text(lambda texts: [_fingerprint(signature(shingles(t))) for t in texts], "binary", pa.binary())(text)
+    return per_text(lambda texts: [*map(fingerprint, texts)], "binary", pa.binary())(text)
 
 
 def likeness(one: Column, two: Column) -> Column:
