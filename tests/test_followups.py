@@ -119,6 +119,13 @@ def test_similar_addresses_equal_brute_force(spark):
     assert got == {tuple(map(_norm, r)) for r in con.execute(addresses.SAME_ADDRESS_SQL).fetchall()} and len(got) > 50
 
 
+def test_addresses_of_few_words_meet_only_if_similar(spark):
+    sets = spark.range(6000).selectExpr(
+        "array_sort(filter(array('n' || id % 60, 's' || id div 60 % 10, 't' || id div 600 % 5, if(id >= 3000, 'county', null)), "
+        "x -> x is not null) || array('street')) AS words")
+    assert addresses.met(sets).count() == addresses.similar_sets(sets).count() == 3000
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_refreshed_findings_equal_a_full_run(spark, name):
     t = TableSet(spark, _folder(name))
