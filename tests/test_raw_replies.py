@@ -142,6 +142,12 @@ def test_probable_duplicates_equal_brute_force(spark):
     assert len(got) == len(want) and {(r[0], r[1]): r[2] for r in got} == want
 
 
+def test_names_meet_on_few_keys_in_either_order(spark):
+    row = spark.sql("SELECT named_struct('first', 'margaret', 'last', 'holloway') AS a, named_struct('first', 'holloway', 'last', 'margaret') AS b")
+    a, b = row.select(duplicates._keys(F.col("a")), duplicates._keys(F.col("b"))).first()
+    assert sorted(a) == sorted(b) and len(a) == 11
+
+
 def test_survival_by_hand(spark):
     def person(pid, born, died=None, gender="1"):
         return (pid, None, None, None, None, None, born, died, gender)
