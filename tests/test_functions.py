@@ -7,6 +7,9 @@ import datetime as dt
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
+import pytest
+
+from tracewise import session
 from tracewise.functions import (
     blank_to_null,
     csv_fields,
@@ -103,3 +106,14 @@ def test_a_final_newline_is_not_a_number_or_date(spark):
     row = spark.createDataFrame([("12\n", "2020-01-02\n")], "n string, d string").select(
         strict_int(F.col("n")), strict_iso_date(F.col("d"))).first()
     assert tuple(row) == (None, None)
+
+
+def test_shuffles_grow_with_the_tables(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    names = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    before = [spark.conf.get(name) for name in names]
+    with pytest.raises(KeyError), session.sized_shuffles(spark.range(95), spark.range(100)):
+        assert [spark.conf.get(name) for name in names] == ["20", session.TASK_SIZE]
+        raise KeyError
+    assert [spark.conf.get(name) for name in names] == before
+    assert session.partitions_for(spark.range(1)) == int(before[0])

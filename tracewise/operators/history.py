@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tracewise.session import partitions_for
 from tracewise.sources import schemas
 
 ROW = schemas.SNAPSHOT_COLUMNS
@@ -83,7 +84,7 @@ def stretches(changes: DataFrame, runs: DataFrame) -> DataFrame:
     # One date for each run, each with the one before.
     before = runs.select("run_date", F.lag("run_date").over(Window.orderBy("run_date")).alias("last_run"))
     until = F.lead("run_date").over(Window.partitionBy(*ROW).orderBy("run_date"))
-    spans = changes.withColumn("until", until).where("copies > 0").join(
+    spans = changes.repartition(partitions_for(changes), *ROW).withColumn("until", until).where("copies > 0").join(
         before.withColumnRenamed("run_date", "until"), "until", "left")
     latest = runs.select(F.max("run_date")).scalar()
     return spans.select(*ROW, F.col("run_date").alias("from_run"), F.coalesce("last_run", latest).alias("to_run"), "copies")
