@@ -17,6 +17,7 @@ from tests.conftest import data_root
 from tests.registry_rows import D, demo
 from tests.support import _norm, duck
 from tests.test_reconcile import record, reply, snapshot
+from tracewise import session
 from tracewise.operators import addresses, cohort, history, reconcile as rec, sync, writeback
 from tracewise.plans import followups, runs
 from tracewise.sources import responses, schemas, snapshots as snap, versions
@@ -178,3 +179,10 @@ def test_finding_history_states(spark, tmp_path):
                                   "patient_id long, category string, message string, registry_value string, traced_value string, run_date date")
     extended = followups.extend_history(spark.read.parquet(f"{tmp_path}/history"), later)
     assert [(r.first_run, r.last_run) for r in extended.where("patient_id = 1").collect()] == [(MID, D(2027, 1, 1))]
+
+
+def test_refresh_shuffles_follow_the_registry(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    name = "spark.sql.shuffle.partitions"
+    monkeypatch.setattr(followups, "refresh_findings_job", lambda *tables: spark.conf.get(name))
+    assert int(runs.refresh_findings(spark, _folder("sf0.001"))) > int(spark.conf.get(name))

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
-import pytest
-
 from tracewise import session
 from tracewise.functions import (
     blank_to_null,
