@@ -37,6 +37,19 @@ def _texts():
             *(fresh(rng.randrange(5, 80)) for _ in range(60)), fresh(30_000), base + " " + fresh(150)]
 
 
+def _groups(texts):
+    """The smallest position that each text is connected with."""
+    ids = [*range(len(texts))]
+    sets = [_set(t) for t in texts]
+    near = [[j for j in ids if _similarity(sets[i], sets[j]) >= 0.8] for i in ids]
+    label = ids
+    while True:
+        new = [min(label[j] for j in found) for found in near]
+        if new == label:
+            return label
+        label = new
+
+
 def test_groups_equal_brute_force(spark):
     texts = _texts()
     ids = [*range(len(texts))]
@@ -73,3 +86,31 @@ def test_rows_that_share_an_id_and_empty_tables(spark):
     got = minhash.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (0, 1), (1, 1), (1, 1), (2, 1), (3, 1)]
     assert minhash.near_copies(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_groups_too_large_for_one_block(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "CROWD_BLOCK", 1500)
+    texts = _texts()
+    got = minhash.near_copies(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert [r.component_id for r in sorted(got)] == _groups(texts)
+
+
+def test_no_table_grows_with_the_square_of_a_group(spark, monkeypatch):
+    """Copies that share bands, though no two of them are similar enough to be linked."""
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(150)]
+    texts = [" ".join(f"own{i}x{j}" if j in changed else word for j, word in enumerate(base))
+             for i in range(300) for changed in [{*rng.sample(range(5, 145), 5)}]]
+    rows = []
+
+    def counted(function):
+        def run(df, *label):
+            rows.append(df.count())
+            return function(df, *label)
+        return run
+
+    for name in ("staged", "connected_components"):
+        monkeypatch.setattr(minhash, name, counted(getattr(minhash, name)))
+    got = minhash.near_copies(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert [r.component_id for r in sorted(got)] == _groups(texts)
+    assert max(rows) <= minhash.BANDS * len(texts)

@@ -6,12 +6,13 @@ number in each order makes up the signature: two texts agree in an order with
 a probability equal to their Jaccard similarity.  The fingerprint keeps four
 bits for each order, enough to estimate the similarity of any two texts.
 
-For near copies the signature is cut into bands, and texts that agree on a
-whole band are candidates, which their shingles then confirm or reject.
-Texts with equal shingles are one node from the start.  Of those that share a
-band, all are first compared with one leader, a number of comparisons that
-grows with the group and not with its square; only texts that this leaves
-unconnected to the leader are compared with all others in the band.
+For near copies the signature is cut into bands.  Texts that agree on a whole
+band are candidates, and candidates of candidates form one crowd.  Texts with
+equal shingles are one node from the start.  The shingles of a crowd are
+brought together once and compared there; a text is compared only with those
+not yet connected to anything, and only the links that connect texts are
+returned, fewer than there are texts.  A crowd too large for one task is dealt
+into blocks, and every two blocks are compared.
 
 Defined results: texts with fewer words than a shingle have one shingle, all
 their words; texts without words (NULL, empty, blank) are equal to each other
@@ -38,6 +39,8 @@ BANDS, BAND_ROWS = 20, 6
 ORDERS = BANDS * BAND_ROWS
 # Size in bits of the filter that finds texts to compare before they are joined.
 FILTER_BITS = 1 << 26
+# Shingles and texts in a block that is compared in one task.
+CROWD_BLOCK, CROWD_TEXTS = 1 << 22, 1 << 13
 # Shingles put into all orders together.
 BLOCK = 2048
 
@@ -148,19 +151,57 @@ def _codes_of(texts: pa.Array, digests: pa.Array) -> pa.Array:
     return pa.array(found, pa.list_(pa.int32()))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """The pairs ``(src, dst)`` of nodes whose shingles are similar enough.
-
-    The pairs are stored first, so that Spark knows their size and sends them
-    to the shingles where they are few.
+def _connecting(sets: pa.ListArray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of similar sets, by position, that connect all sets which any similar sets connect."""
+    sizes = sets.value_lengths().to_numpy()
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    kinds, codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    order = np.argsort(codes, kind="stable")
+    owners, held = np.repeat(np.arange(len(sizes)), sizes)[order], codes[order]
+    unseen = np.ones(len(sizes), bool)
+    left = indexed = len(sizes)
+    bounds = np.searchsorted(held, np.arange(len(kinds) + 1))
+    one, two = [], []
+    for first in range(len(sizes)):
+        waiting = [first] if unseen[first] else []
+        left -= len(waiting)
+        unseen[first] = False
+        while waiting and left:
+            if left <= indexed // 2:
+                # Sets already connected need not be found again.
+                kept = unseen[owners]
+                owners, held, indexed = owners[kept], held[kept], left
+                bounds = np.searchsorted(held, np.arange(len(kinds) + 1))
+            at = waiting.pop()
+            own = codes[starts[at]:starts[at + 1]]
+            begin, end = bounds[own], bounds[own + 1]
+            there = end > begin
+            holders = [owners[i:j] for i, j in zip(begin[there].tolist(), end[there].tolist())]
+            common = np.bincount(np.concatenate(holders), minlength=len(sizes)) if holders else np.zeros(len(sizes), int)
+            near = np.flatnonzero(unseen & (common >= least * (sizes[at] + sizes - common)))
+            unseen[near] = False
+            left -= len(near)
+            waiting += near.tolist()
+            one.append(np.full(len(near), at))
+            two.append(near)
+    return tuple(np.concatenate(x) if x else np.empty(0, int) for x in (one, two))
+
+
+def _links(sets: DataFrame, least: float) -> DataFrame:
+    """``(src, dst)``: links between similar texts of a crowd, enough to connect all that are connected.
+
+    ``sets`` has ``node``, its ``codes``, its ``crowd``, the number of
+    ``blocks`` in the crowd and the node's own ``block``.
     """
-    pairs = staged(pairs, "minhash-pairs")
-    left = sets.select(F.col("node").alias("src"), F.col("codes").alias("one"))
-    right = (sets.join(pairs.select(F.col("dst").alias("node")).distinct(), "node", "left_semi")
-             .select(F.col("node").alias("dst"), F.col("codes").alias("two")))
-    common = F.size(F.array_intersect("one", "two"))
-    return (pairs.join(left, "src").join(right, "dst")
-            .where(common >= least * (F.size("one") + F.size("two") - common)).select("src", "dst"))
+    def compare(table: pa.Table) -> pa.Table:
+        nodes = table["node"].to_numpy()
+        one, two = _connecting(table["codes"].combine_chunks(), least)
+        return pa.table({"src": nodes[one], "dst": nodes[two]})
+
+    # Every block meets every other one; a single block meets itself.
+    return (sets.withColumn("other", F.explode(F.expr("filter(sequence(0L, blocks - 1), b -> b != block OR blocks = 1)")))
+            .select("crowd", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "codes")
+            .groupBy("crowd", "low", "high").applyInArrow(compare, "src long, dst long"))
 
 
 def near_copies(docs: DataFrame, least: float = LEAST_SIMILARITY, id_column: str = "doc_id",
@@ -181,36 +222,23 @@ def near_copies(docs: DataFrame, least: float = LEAST_SIMILARITY, id_column: str
         F.col("row").alias("node"), "size", F.explode("bands").alias("band"))
     shared = staged(entered.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
                     .where("leader < last").select("band", "leader"), "minhash-shared")
-    members = staged(entered.where(_listed(shared.select("band"), F.col("band"))).join(shared, "band"), "minhash-bands")
-
-    def may_be_near(one: str, two: str) -> Column:
-        """Sets of too different sizes cannot be similar enough."""
-        return F.least(one, two) >= least * F.greatest(one, two)
-
+    crowds = connected_components(entered.where(_listed(shared.select("band"), F.col("band"))).join(shared, "band")
+                                  .select(F.col("node").alias("src"), F.col("leader").alias("dst")))
     # The texts in question are found again by id and digest.
-    wanted = staged(members.select("node").distinct()
-                    .join(rows.select(F.col("row").alias("node"), F.col(id_column).alias("wanted_id"), "digest"), "node"),
-                    "minhash-wanted")
+    asked = staged(crowds.withColumnRenamed("label", "crowd")
+                   .join(rows.select(F.col("row").alias("node"), F.col(id_column).alias("wanted_id"), "digest", "size"), "node"),
+                   "minhash-crowds")
+    large = asked.groupBy("crowd").agg(F.ceil(F.greatest(F.sum("size") / CROWD_BLOCK, F.count("*") / CROWD_TEXTS)).alias("blocks")
+                                       ).where("blocks > 1")
+    wanted = staged(asked.join(large, "crowd", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+                    .select("node", "wanted_id", "digest", "crowd", "blocks",
+                            F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")), "minhash-wanted")
     found = (docs.select(docs[id_column].alias("found_id"), body.alias("body"))
              .where(_listed(wanted.select("wanted_id"), F.col("found_id")))
              .join(wanted, F.col("found_id").eqNullSafe(F.col("wanted_id")))
-             .select("node", F.arrow_udf(_codes_of, "array<int>")("body", "digest").alias("codes")))
-    sets = staged(found.where("codes is not null").dropDuplicates(["node"]), "minhash-shingles")
-
-    to_leader = members.where("node != leader").select(F.col("node").alias("src"), F.col("leader").alias("dst")).distinct()
-    links = staged(_confirmed(to_leader, sets, least), "minhash-links")
-    labels = connected_components(links)
-    label = labels.select("node", "label")
-    placed = (members.join(label, "node", "left")
-              .join(label.select(F.col("node").alias("leader"), F.col("label").alias("leading")), "leader", "left")
-              .select("band", "node", "size", "leader", F.coalesce("label", "node").alias("label"),
-                      F.coalesce("leading", "leader").alias("leading")))
-    apart = placed.where("label != leading").select(
-        "band", F.col("node").alias("src"), F.col("label").alias("own"), F.col("size").alias("own_size"))
-    others = (apart.join(placed.where("node != leader"), "band")
-              .where((F.col("own") != F.col("label")) & may_be_near("own_size", "size"))
-              .select(F.greatest("src", "node").alias("src"), F.least("src", "node").alias("dst")).distinct())
-    grouped = connected_components(links.unionByName(_confirmed(others, sets, least)))
+             .select("node", "crowd", "blocks", "block", F.arrow_udf(_codes_of, "array<int>")("body", "digest").alias("codes")))
+    sets = found.where("codes is not null").dropDuplicates(["node"])
+    grouped = connected_components(_links(sets, least))
 
     owners = nodes.join(grouped, "node", "left").select("digest", "least_id", F.coalesce("label", "node").alias("label"))
     heads = owners.groupBy("label").agg(F.min("least_id").alias("component_id"))
