@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tracewise.llm import minhash
@@ -114,3 +115,33 @@ def test_no_table_grows_with_the_square_of_a_group(spark, monkeypatch):
     got = minhash.near_copies(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
     assert [r.component_id for r in sorted(got)] == _groups(texts)
     assert max(rows) <= minhash.BANDS * len(texts)
+
+
+def test_a_task_keeps_few_python_workers(spark, monkeypatch, capsys):
+    """Every Python step of a task has a worker of its own: one for the ids, one for the shingles."""
+    plans = []
+
+    def explained(sets, least, links=minhash._links):
+        capsys.readouterr()
+        sets.explain()
+        plans.append(capsys.readouterr().out)
+        return links(sets, least)
+
+    monkeypatch.setattr(minhash, "_links", explained)
+    minhash.near_copies(spark.createDataFrame([*enumerate(_texts())], "doc_id long, text string"))
+    assert [plan.count("ArrowEvalPython") + plan.count("MapInArrow") for plan in plans] == [2]
+
+
+def test_texts_reach_python_in_small_batches(spark, monkeypatch):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, seen = spark.conf.get(setting), []
+
+    def noted(df, label, staged=minhash.staged):
+        size = F.arrow_udf(lambda texts: pa.array([texts.nbytes] * len(texts), pa.int64()), "long")
+        seen.append(spark.range(0, 9000, 1, 1).select(size(F.repeat(F.lit("x"), 2000)).alias("n")).agg(F.max("n")).first()[0])
+        return staged(df, label)
+
+    monkeypatch.setattr(minhash, "staged", noted)
+    minhash.near_copies(spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string"))
+    assert seen and max(seen) < 5_000_000
+    assert spark.conf.get(setting) == before

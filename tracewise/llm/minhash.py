@@ -22,6 +22,7 @@ is its smallest document id, NULL only if it has none.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
@@ -30,7 +31,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracewise.llm.common import SLICE_ROWS, per_text, staged, text_column, words
+from tracewise.llm.common import SLICE_ROWS, per_text, small_batches, staged, text_column, words
 from tracewise.operators.components import connected_components
 
 SHINGLE = 5
@@ -48,6 +49,8 @@ _random = np.random.default_rng(13)
 _FACTORS, _OFFSETS = (_random.integers(0, 1 << 64, (ORDERS, 1), np.uint64, endpoint=False) for _ in range(2))
 _PLACES = _random.integers(1 << 62, 1 << 63, SHINGLE, np.uint64) | np.uint64(1)
 _NOTHING = (1 << 32) - 1
+# Where a text is compared.
+_PLACED = ["node", "crowd", "blocks", "block"]
 
 
 def shingles(text: bytes) -> np.ndarray:
@@ -139,28 +142,38 @@ def _listed(ids: DataFrame, column: Column) -> Column:
     return F.arrow_udf(find, "boolean")(place(column))
 
 
-def _codes_of(texts: pa.Array, digests: pa.Array) -> pa.Array:
-    """The shingles of each text that has the given digest, else NULL.
+def _codes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows with the shingles of their ``body`` as ``codes``, without those whose shingles do not have the ``digest``."""
+    for batch in batches:
+        kept, found = [], []
+        for i, (text, digest) in enumerate(zip(batch["body"], batch["digest"])):
+            codes = shingles(text.as_py())
+            if xxhash.xxh3_128_digest(codes.tobytes()) == digest.as_py():
+                kept.append(i)
+                found.append(codes.view(np.int32))
+        rows = batch.select(_PLACED).take(pa.array(kept, pa.int64()))
+        yield pa.record_batch([*rows.columns, pa.array(found, pa.list_(pa.int32()))], [*_PLACED, "codes"])
 
-    Both are inputs, so that only texts that a join has found are read.
-    """
-    found = []
-    for text, digest in zip(texts, digests):
-        codes = shingles(text.as_py())
-        found.append(codes.view(np.int32) if xxhash.xxh3_128_digest(codes.tobytes()) == digest.as_py() else None)
-    return pa.array(found, pa.list_(pa.int32()))
+
+def _holders(sets: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All sets' members numbered from 0; and, in ascending order of these numbers, the sets and the numbers they hold."""
+    members = sets.flatten().to_numpy()
+    order = np.argsort(members, kind="stable")
+    held = np.cumsum(np.diff(members[order], prepend=members[order[:1]]) != 0, dtype=np.int32)
+    codes = np.empty_like(held)
+    codes[order] = held
+    return codes, np.repeat(np.arange(len(sets), dtype=np.int32), sets.value_lengths())[order], held
 
 
 def _connecting(sets: pa.ListArray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of similar sets, by position, that connect all sets which any similar sets connect."""
     sizes = sets.value_lengths().to_numpy()
     starts = np.concatenate([[0], np.cumsum(sizes)])
-    kinds, codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
-    order = np.argsort(codes, kind="stable")
-    owners, held = np.repeat(np.arange(len(sizes)), sizes)[order], codes[order]
+    codes, owners, held = _holders(sets)
+    kinds = np.arange(held.max(initial=-1) + 2, dtype=np.int32)
     unseen = np.ones(len(sizes), bool)
     left = indexed = len(sizes)
-    bounds = np.searchsorted(held, np.arange(len(kinds) + 1))
+    bounds = np.searchsorted(held, kinds)
     one, two = [], []
     for first in range(len(sizes)):
         waiting = [first] if unseen[first] else []
@@ -171,7 +184,7 @@ def _connecting(sets: pa.ListArray, least: float) -> tuple[np.ndarray, np.ndarra
                 # Sets already connected need not be found again.
                 kept = unseen[owners]
                 owners, held, indexed = owners[kept], held[kept], left
-                bounds = np.searchsorted(held, np.arange(len(kinds) + 1))
+                bounds = np.searchsorted(held, kinds)
             at = waiting.pop()
             own = codes[starts[at]:starts[at + 1]]
             begin, end = bounds[own], bounds[own + 1]
@@ -211,34 +224,37 @@ def near_copies(docs: DataFrame, least: float = LEAST_SIMILARITY, id_column: str
     Groups are the connected components of pairs whose shingles have a
     Jaccard similarity of ``least`` or more.
     """
-    body = text_column(docs, text)
-    made = F.arrow_udf(_describe, "fingerprint binary, digest binary, bands array<long>, size int")(body)
-    rows = staged(docs.select(docs[id_column].alias(id_column), made.alias("made"))
-                  .select(id_column, "made.*", F.monotonically_increasing_id().alias("row")), "minhash")
-    # One node for all texts with equal shingles.
-    nodes = staged(rows.groupBy("digest").agg(F.min("row").alias("node"), F.min(id_column).alias("least_id")), "minhash-nodes")
-    # Should a copy pass the filter too, it is compared for nothing.
-    entered = rows.where(_listed(nodes.select("node"), F.col("row"))).select(
-        F.col("row").alias("node"), "size", F.explode("bands").alias("band"))
-    shared = staged(entered.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-                    .where("leader < last").select("band", "leader"), "minhash-shared")
-    crowds = connected_components(entered.where(_listed(shared.select("band"), F.col("band"))).join(shared, "band")
-                                  .select(F.col("node").alias("src"), F.col("leader").alias("dst")))
-    # The texts in question are found again by id and digest.
-    asked = staged(crowds.withColumnRenamed("label", "crowd")
-                   .join(rows.select(F.col("row").alias("node"), F.col(id_column).alias("wanted_id"), "digest", "size"), "node"),
-                   "minhash-crowds")
-    large = asked.groupBy("crowd").agg(F.ceil(F.greatest(F.sum("size") / CROWD_BLOCK, F.count("*") / CROWD_TEXTS)).alias("blocks")
-                                       ).where("blocks > 1")
-    wanted = staged(asked.join(large, "crowd", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
-                    .select("node", "wanted_id", "digest", "crowd", "blocks",
-                            F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")), "minhash-wanted")
-    found = (docs.select(docs[id_column].alias("found_id"), body.alias("body"))
-             .where(_listed(wanted.select("wanted_id"), F.col("found_id")))
-             .join(wanted, F.col("found_id").eqNullSafe(F.col("wanted_id")))
-             .select("node", "crowd", "blocks", "block", F.arrow_udf(_codes_of, "array<int>")("body", "digest").alias("codes")))
-    sets = found.where("codes is not null").dropDuplicates(["node"])
-    grouped = connected_components(_links(sets, least))
+    with small_batches(docs.sparkSession):
+        body = text_column(docs, text)
+        made = F.arrow_udf(_describe, "fingerprint binary, digest binary, bands array<long>, size int")(body)
+        rows = staged(docs.select(docs[id_column].alias(id_column), made.alias("made"))
+                      .select(id_column, "made.*", F.monotonically_increasing_id().alias("row")), "minhash")
+        # One node for all texts with equal shingles.
+        nodes = staged(rows.groupBy("digest").agg(F.min("row").alias("node"), F.min(id_column).alias("least_id")), "minhash-nodes")
+        # Should a copy pass the filter too, it is compared for nothing.
+        entered = rows.where(_listed(nodes.select("node"), F.col("row"))).select(
+            F.col("row").alias("node"), "size", F.explode("bands").alias("band"))
+        shared = staged(entered.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
+                        .where("leader < last").select("band", "leader"), "minhash-shared")
+        crowds = connected_components(entered.where(_listed(shared.select("band"), F.col("band"))).join(shared, "band")
+                                      .select(F.col("node").alias("src"), F.col("leader").alias("dst")))
+        # The texts in question are found again by id and digest.
+        asked = staged(crowds.withColumnRenamed("label", "crowd")
+                       .join(rows.select(F.col("row").alias("node"), F.col(id_column).alias("wanted_id"), "digest", "size"), "node"),
+                       "minhash-crowds")
+        large = asked.groupBy("crowd").agg(F.ceil(F.greatest(F.sum("size") / CROWD_BLOCK, F.count("*") / CROWD_TEXTS)).alias("blocks")
+                                           ).where("blocks > 1")
+        wanted = staged(asked.join(large, "crowd", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+                        .select("node", "wanted_id", "digest", "crowd", "blocks",
+                                F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")), "minhash-wanted")
+        found = (docs.select(docs[id_column].alias("found_id"), body.alias("body"))
+                 .where(_listed(wanted.select("wanted_id"), F.col("found_id")))
+                 .join(wanted, F.col("found_id").eqNullSafe(F.col("wanted_id")))
+                 .select(*_PLACED, "digest", "body"))
+        # One step reads and filters: a condition on a function's result would have it run twice, in a worker of its own.
+        sets = (found.mapInArrow(_codes_of, "node long, crowd long, blocks long, block long, codes array<int>")
+                .dropDuplicates(["node"]))
+        grouped = connected_components(_links(sets, least))
 
     owners = nodes.join(grouped, "node", "left").select("digest", "least_id", F.coalesce("label", "node").alias("label"))
     heads = owners.groupBy("label").agg(F.min("least_id").alias("component_id"))
