@@ -270,6 +270,32 @@ def test_text_probability_follows_word_order(spark, monkeypatch):
     assert scores() == pytest.approx(whole)
 
 
+def test_gram_counts_travel_in_few_rows(spark, monkeypatch, capsys):
+    texts = [text.encode() for text in _odd_texts()[:14] if text]
+    docs = spark.createDataFrame([*zip(map(bytearray, texts), [True, True, False] * 5)], "text binary, learn boolean")
+    want = {True: Counter(), False: Counter()}
+    for text, learn in zip(texts, [True, True, False] * 5):
+        for _, found, real in context_tree.grams([words(text)])[1]:
+            want[learn].update(found[real].tolist())
+    monkeypatch.setattr(context_tree, "COUNTED_GRAMS", max(map(len, texts)) * 14 + 200)
+    counted = context_tree.gram_counts(docs)
+    assert sorted(map(tuple, counted.collect())) == sorted(
+        (gram, want[True][gram], uses) for gram, uses in (want[True] + want[False]).items())
+    # No row for each gram is sorted or grouped.
+    counted.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+
+
+def test_grams_used_most_are_found_first():
+    codes = np.arange(1, 5001) * 977
+    uses = np.random.default_rng(3).permutation(5000)
+    table = context_tree.GramTable(codes, codes / 2, uses)
+    known, scores = table.find(np.append(codes, 5))
+    assert known.tolist() == [True] * 5000 + [False] and scores.tolist() == [*codes / 2, 0]
+    at_once = table.rows["gram"][table._first(codes)] == codes
+    assert at_once[uses >= 4500].mean() > 0.9 > at_once.mean()
+
+
 def test_texts_cut_into_pieces_score_alike(monkeypatch):
     texts = [words((text or "").encode()) for text in _odd_texts()[:7]]
     codes = np.unique(np.concatenate([found[real] for _, found, real in context_tree.grams(texts)[1]]))

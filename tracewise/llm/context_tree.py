@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracewise.llm.common import staged, text_column, whole_groups, words
+from tracewise.llm.common import small_batches, staged, text_column, whole_groups, words
 
 DEPTH = 6
 END = b"\n"
@@ -38,6 +38,11 @@ BEFORE = b" " * 7
 # Distinct words, and grams, that a task counts before it passes them on.
 COUNTED_WORDS = 400_000
 COUNTED_GRAMS = 1 << 23
+# A gram's counts in one task, and the number of parts that grams are dealt to.
+COUNTED = np.dtype([("gram", "<i8"), ("count", "<i4"), ("uses", "<i4")])
+GRAM_PARTS = 4096
+# Parts that a task passes on together.
+SENT_PARTS = 512
 # The words and grams used most, at most so many, which every task holds; the rest is joined.
 FREQUENT_WORDS = 500_000
 FREQUENT_GRAMS = 3_000_000
@@ -93,15 +98,39 @@ def grams(texts: list[list[bytes]]) -> tuple[np.ndarray, Iterator[tuple[int, np.
     return np.maximum(np.cumsum(sizes) - sizes - len(BEFORE), 0), pieces()
 
 
+def _scattered(grams: np.ndarray) -> np.ndarray:
+    """A pseudorandom 32-bit number for each gram."""
+    return grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+
+
+def _firsts(grams: np.ndarray) -> np.ndarray:
+    """Where each gram of a sorted array first stands."""
+    return np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[:len(grams)])
+
+
 def gram_counts(docs: DataFrame) -> DataFrame:
-    """``(gram, count, uses)``, like ``vocabulary``."""
+    """``(gram, count, uses)``, like ``vocabulary``.
+
+    Tasks count the grams of their texts and deal them by a hash to
+    GRAM_PARTS parts.  A part's counts travel as one value, as there are
+    nearly as many grams as bytes, and are added up where they meet.
+    """
     learned = 1 << 8 * (DEPTH + 1)
 
-    def rows(codes: np.ndarray) -> pa.RecordBatch:
+    def parts(codes: np.ndarray) -> Iterator[pa.RecordBatch]:
         codes.sort()
-        first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])[:len(codes)])
+        first = _firsts(codes)
         uses, found = np.diff(first, append=len(codes)), codes[first]
-        return pa.record_batch({"gram": found & learned - 1, "count": uses * (found >= learned), "uses": uses})
+        made = np.empty(len(found), COUNTED)
+        made["gram"], made["count"], made["uses"] = found & learned - 1, uses * (found >= learned), uses
+        part = (_scattered(found & learned - 1) % GRAM_PARTS).astype(np.uint16)
+        order = np.argsort(part, kind="stable")
+        numbers, starts = np.unique(part[order], return_index=True)
+        ends = (np.append(starts, len(found)) * COUNTED.itemsize).astype(np.int32)
+        table = pa.record_batch({"part": numbers.astype(np.int32), "counts": pa.Array.from_buffers(
+            pa.binary(), len(numbers), [None, pa.py_buffer(ends), pa.py_buffer(made[order].view(np.uint8))])})
+        # Spark holds whole batches, and keeps that memory.
+        yield from (table.slice(at, SENT_PARTS) for at in range(0, len(table), SENT_PARTS))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = np.empty(COUNTED_GRAMS, np.int64), 0
@@ -113,14 +142,24 @@ def gram_counts(docs: DataFrame) -> DataFrame:
                     for _, codes, real in grams([words(text.as_py()) for text in texts])[1]:
                         codes = codes[real] | learned * learn
                         if size + len(codes) > len(held):
-                            yield rows(held[:size])
+                            yield from parts(held[:size])
                             size = 0
                         held[size:size + len(codes)] = codes
                         size += len(codes)
-        yield rows(held[:size])
+        yield from parts(held[:size])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "part"):
+            found = np.frombuffer(b"".join(table["counts"].to_pylist()), COUNTED)
+            order = np.argsort(found["gram"])
+            codes = found["gram"][order]
+            first = _firsts(codes)
+            yield pa.record_batch({"gram": codes[first]} | {
+                name: np.add.reduceat(found[name][order], first, dtype=np.int64) for name in ("count", "uses")})
 
-    return (docs.select("text", "learn").mapInArrow(count, "gram long, count long, uses long")
-            .groupBy("gram").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses")))
+    return (docs.select("text", "learn").mapInArrow(count, "part int, counts binary")
+            .repartition("part").sortWithinPartitions("part")
+            .mapInArrow(add_up, "gram long, count long, uses long"))
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -230,40 +269,42 @@ def most_used(known: DataFrame, limit: int) -> pa.Table:
 
 
 class GramTable:
-    """Scores by gram: a hash table in arrays, searched for many grams at once."""
+    """Scores by gram: a hash table in an array, searched for many grams at once."""
 
     FREE = -1
 
-    def __init__(self, grams: np.ndarray, scores: np.ndarray):
-        self.grams = np.full(len(grams) * 5 // 3 + 1, self.FREE, np.int64)
-        self.scores = np.zeros(len(self.grams))
-        at, left = self._first(grams), np.arange(len(grams))
+    def __init__(self, grams: np.ndarray, scores: np.ndarray, uses: np.ndarray | None = None):
+        """With ``uses``, the grams used most lie where they are looked for first."""
+        self.rows = np.zeros(len(grams) * 5 // 3 + 1, [("gram", np.int64), ("score", np.float64)])
+        held = self.rows["gram"]
+        held[:] = self.FREE
+        at, left = self._first(grams), np.arange(len(grams)) if uses is None else np.argsort(uses)
         while len(left):
             # Several may try one free place; the last written has it, and the others go on.
-            free = left[self.grams[at[left]] == self.FREE]
-            self.grams[at[free]] = grams[free]
-            left = left[self.grams[at[left]] != grams[left]]
-            at[left] = (at[left] + 1) % len(self.grams)
-        self.scores[at] = scores
+            free = left[held[at[left]] == self.FREE]
+            held[at[free]] = grams[free]
+            left = left[held[at[left]] != grams[left]]
+            at[left] = (at[left] + 1) % len(held)
+        self.rows["score"][at] = scores
 
     def _first(self, grams: np.ndarray) -> np.ndarray:
         """Where to look first for each gram."""
-        mixed = grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
-        return (mixed * np.uint64(len(self.grams)) >> np.uint64(32)).astype(np.int64)
+        return (_scattered(grams) * np.uint64(len(self.rows)) >> np.uint64(32)).view(np.int64)
 
     def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which grams the table has, and their scores, 0 for others."""
         at = self._first(grams)
-        found = self.grams[at]
-        known = found == grams
-        left = np.flatnonzero(~known & (found != self.FREE))
+        found = self.rows.take(at)
+        known = found["gram"] == grams
+        scores = np.where(known, found["score"], 0)
+        left = np.flatnonzero(~known & (found["gram"] != self.FREE))
         while len(left):
-            at[left] = (at[left] + 1) % len(self.grams)
-            found = self.grams[at[left]]
-            same = found == grams[left]
-            known[left[same]] = True
-            left = left[~same & (found != self.FREE)]
-        return known, np.where(known, self.scores[at], 0)
+            at[left] = (at[left] + 1) % len(self.rows)
+            found = self.rows.take(at[left])
+            same = found["gram"] == grams[left]
+            known[left[same]], scores[left[same]] = True, found["score"][same]
+            left = left[~same & (found["gram"] != self.FREE)]
+        return known, scores
 
 
 def tree_scores(texts: list[list[bytes]], table: GramTable) -> tuple[np.ndarray, pa.ListArray]:
@@ -291,12 +332,14 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     rows get one result each; without training texts every decision is even.
     """
     inputs = docs.select("doc_id", text_column(docs).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    counted = staged(vocabulary(inputs), "vocabulary")
-    scored = staged(gram_scores(staged(gram_counts(inputs), "gram-counts")), "gram-scores")
+    with small_batches(docs.sparkSession):
+        counted = staged(vocabulary(inputs), "vocabulary")
+        gram_table = staged(gram_counts(inputs), "gram-counts")
+    scored = staged(gram_scores(gram_table), "gram-scores")
     totals = counted.agg(F.sum("count").alias("tokens"), F.count_if(F.col("count") > 0).alias("words")).first()
     tokens, kinds = totals.tokens or 0, totals.words or 0
     top_words, top_grams = most_used(counted, FREQUENT_WORDS), most_used(scored, FREQUENT_GRAMS)
-    known_grams = GramTable(top_grams["gram"].to_numpy(), top_grams["score"].to_numpy())
+    known_grams = GramTable(*(top_grams[c].to_numpy() for c in ("gram", "score", "uses")))
     frequent = docs.sparkSession.sparkContext.broadcast(
         (top_words["word"].to_pylist(), top_words["count"].to_numpy(), known_grams))
     del top_words, top_grams, known_grams
@@ -324,9 +367,10 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
                     "words": pa.array(rare, pa.list_(pa.binary())), "grams": others})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    split = staged(inputs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(
-        parts, f"row long, doc_id {kind}, n_tokens long, n_bytes long, n_known long, base double, score double, "
-               "words array<binary>, grams array<long>"), "text-parts")
+    with small_batches(docs.sparkSession):
+        split = staged(inputs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(
+            parts, f"row long, doc_id {kind}, n_tokens long, n_bytes long, n_known long, base double, score double, "
+                   "words array<binary>, grams array<long>"), "text-parts")
     rare_words = (split.select("row", F.explode("words").alias("word")).join(counted, "word")
                   .select("row", (F.col("count") > 0).cast("long").alias("n_known"), F.log10(F.col("count") + 1).alias("base")))
     rare_grams = split.select("row", F.explode("grams").alias("gram")).join(scored, "gram").select("row", "score")
